@@ -10,6 +10,7 @@ checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from coachlens.plans import quality as qa
 from coachlens.plans import reports as rp
 from coachlens.plans import rosters as rs
 from coachlens.session import shared_path
+from coachlens.streaming import meetings as st
 from coachlens.sources.tables import load_table
 
 
@@ -317,3 +319,49 @@ def noncanonical_picklist_values(spark, folder):
 
 def approx_customers_by_coach(spark, folder):
     return ap.approx_customers_by_coach(_clean(spark, folder))
+
+
+# Streaming ---------------------------------------------------------------
+
+def _stream_paths(spark, name: str, folder: str) -> tuple[str, str]:
+    tag = hashlib.sha1(folder.encode()).hexdigest()[:12]
+    base = shared_path(spark, "streams", f"{name}_{tag}")
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def _finish(query) -> None:
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+
+
+def streaming_clean_meetings(spark, folder):
+    customers, coaches = _load(spark, folder, "crm_customers", "coaches")
+    output, checkpoint = _stream_paths(spark, "clean_meetings", folder)
+    stream = st.record_stream(spark, f"{folder.rstrip('/')}/crm_meetings*.parquet", "crm_meetings")
+    _finish(st.clean_meetings(stream, customers, coaches, output, checkpoint))
+    return spark.read.parquet(output)
+
+
+def streaming_coach_scorecard(spark, folder):
+    customers, coaches = _load(spark, folder, "crm_customers", "coaches")
+    output, checkpoint = _stream_paths(spark, "coach_scorecard", folder)
+    stream = st.record_stream(spark, f"{folder.rstrip('/')}/crm_meetings*.parquet", "crm_meetings")
+    _finish(st.coach_scorecard(stream, customers, coaches, output, checkpoint))
+    return spark.read.parquet(output)
+
+
+def streaming_daily_meetings_by_coach(spark, folder):
+    customers, coaches = _load(spark, folder, "crm_customers", "coaches")
+    output, checkpoint = _stream_paths(spark, "daily_meetings_by_coach", folder)
+    stream = st.record_stream(spark, f"{folder.rstrip('/')}/crm_meetings*.parquet", "crm_meetings")
+    _finish(st.daily_meetings_by_coach(stream, customers, coaches, output, checkpoint))
+    return spark.read.parquet(output)
+
+
+def streaming_last_pull(spark, folder, p: RunParameters = DEFAULTS):
+    coaches = load_table(spark, folder, "coaches")
+    output, checkpoint = _stream_paths(spark, "last_pull", folder)
+    stream = st.record_stream(spark, f"{folder.rstrip('/')}/touchpoints*.parquet", "touchpoints")
+    _finish(st.last_pull(stream, coaches, p.as_of, output, checkpoint))
+    return spark.read.parquet(output)

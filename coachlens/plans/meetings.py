@@ -218,6 +218,34 @@ def scorecard(clean: DataFrame, semantics: str = REFERENCE, start: dt.date | Non
         *[F.sum(F.when(in_window, F.col(o))).alias(f"win_{o}") for o in OUTCOMES],
         F.count(F.when(in_window, F.col("id"))).alias("win_meetings"),
     )
+    return scorecard_from_pairs(pairs, semantics, [period_name] if period is not None else [])
+
+
+def customer_coach_totals(clean: DataFrame) -> DataFrame:
+    """One row per (customer, coach): outcome sums and meeting count.
+
+    This is the pre-aggregated form the scorecard is computed from; with no
+    date window the all-time and in-window measures coincide.
+    """
+    sums = [F.sum(o) for o in OUTCOMES]
+    return clean.groupBy("customer_c", "coach").agg(
+        *[s.alias(f"all_{o}") for s, o in zip(sums, OUTCOMES)],
+        *[F.sum(o).alias(f"win_{o}") for o in OUTCOMES],
+        F.count("id").alias("win_meetings"),
+    )
+
+
+def scorecard_from_pairs(pairs: DataFrame, semantics: str = REFERENCE,
+                         extra_keys: list[str] | None = None) -> DataFrame:
+    """Coach totals from per-(customer, coach[, period]) rows.
+
+    ``pairs`` holds ``all_<outcome>`` (the customer's all-time sums at this
+    key, used for the mission flags), ``win_<outcome>`` and ``win_meetings``
+    (the part inside the report window).  Flags come from a window over the
+    customer's rows of this small table.
+    """
+    _check(semantics)
+    extra_keys = extra_keys or []
     by_customer = Window.partitionBy("customer_c")
     customer_sums = {o: F.coalesce(F.sum(f"all_{o}").over(by_customer), F.lit(0)) for o in OUTCOMES}
     achieved = _flag_exprs(customer_sums, semantics)["achieved"]
@@ -226,8 +254,7 @@ def scorecard(clean: DataFrame, semantics: str = REFERENCE, start: dt.date | Non
         achieving = F.sum(F.when(F.col("achieved"), F.col("win_meetings")).otherwise(F.lit(0)))
     else:
         achieving = F.count_if(F.col("achieved"))
-    keys = ["coach"] + ([period_name] if period is not None else [])
-    totals = flagged.groupBy(*keys).agg(
+    totals = flagged.groupBy("coach", *extra_keys).agg(
         *[F.coalesce(F.sum(f"win_{o}"), F.lit(0)).cast("long").alias(o) for o in OUTCOMES],
         achieving.cast("long").alias("achieving_mission"),
         F.count(F.lit(1)).alias("total_customers"),
@@ -235,7 +262,7 @@ def scorecard(clean: DataFrame, semantics: str = REFERENCE, start: dt.date | Non
     )
     total = sum((F.col(o) for o in OUTCOMES[1:]), F.col(OUTCOMES[0]))
     out = totals.withColumn("total_outcomes", total)
-    return out.select(*SCORECARD_COLUMNS, *([period_name] if period is not None else []))
+    return out.select(*SCORECARD_COLUMNS, *extra_keys)
 
 
 def coach_scorecard(clean: DataFrame, semantics: str = REFERENCE) -> DataFrame:
