@@ -2,7 +2,8 @@
 
 The system exports workbooks; here they arrive as a folder of CSV files
 (first row is the header) or as Parquet.  Raw headers such as
-``Date Taken_135`` are mapped to library column names on read.
+``Date Taken_135`` are mapped to library column names on read.  As with any
+CSV, an empty field reads as null, so empty text and null are not told apart.
 """
 
 from __future__ import annotations
