@@ -365,3 +365,9 @@ def streaming_last_pull(spark, folder, p: RunParameters = DEFAULTS):
     stream = st.record_stream(spark, f"{folder.rstrip('/')}/touchpoints*.parquet", "touchpoints")
     _finish(st.last_pull(stream, coaches, p.as_of, output, checkpoint))
     return spark.read.parquet(output)
+
+
+def credit_outcome_propensity(spark, folder):
+    from coachlens.plans import propensity
+    customers, meetings = _load(spark, folder, "crm_customers", "crm_meetings")
+    return propensity.credit_outcome_propensity(customers, meetings)

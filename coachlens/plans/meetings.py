@@ -153,6 +153,28 @@ def _cleaned(joined: DataFrame) -> DataFrame:
     )
 
 
+def with_goal_outcomes(clean: DataFrame, goals: DataFrame, meeting_key: str = "meeting_id",
+                       count_col: str = "goal_outcomes") -> DataFrame:
+    """Replace the 0 goals placeholder with goal outcomes from a goals source.
+
+    ``goals`` holds goal records keyed by meeting id with a count of goal
+    outcomes reached; several records of one meeting add up.  A meeting's
+    ``goals`` becomes 1 when its total is at least 1 (null and NaN count as
+    0), else 0, like the debt and taxes columns.  The goal records are
+    reduced to one row per meeting before the join, so the join never
+    multiplies meetings.
+    """
+    per_meeting = (goals.where(F.col(meeting_key).isNotNull())
+                   .groupBy(F.col(meeting_key).alias("__goal_meeting"))
+                   .agg(F.sum(F.nanvl(F.col(count_col).cast("double"),
+                                      F.lit(None).cast("double"))).alias("__goal_total")))
+    joined = clean.join(per_meeting, F.col("id") == F.col("__goal_meeting"), "left")
+    return joined.select(
+        *[c for c in CLEAN_COLUMNS if c != "goals"],
+        threshold_flag("__goal_total").alias("goals"),
+    ).select(*CLEAN_COLUMNS)
+
+
 def _flag_exprs(sums: dict[str, Column], semantics: str) -> dict[str, Column]:
     def hit(c: Column) -> Column:
         return (c == 1) if semantics == REFERENCE else (c >= 1)
