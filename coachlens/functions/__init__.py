@@ -8,6 +8,7 @@ from coachlens.functions.columns import (
     days_since,
     progress,
     prorated_fraction,
+    prorated_target,
     recode,
     row_total,
     status_in,
@@ -22,6 +23,7 @@ __all__ = [
     "days_since",
     "progress",
     "prorated_fraction",
+    "prorated_target",
     "recode",
     "row_total",
     "status_in",

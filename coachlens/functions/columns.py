@@ -83,6 +83,11 @@ def prorated_fraction(year_start: dt.date | str, as_of: dt.date | str) -> Column
     return F.datediff(end, start) / F.lit(365)
 
 
+def prorated_target(target: float, year_start: dt.date | str, as_of: dt.date | str) -> Column:
+    """Annual ``target`` times whole days elapsed over 365: the expected total by ``as_of``."""
+    return prorated_fraction(year_start, as_of) * F.lit(float(target))
+
+
 def progress(actual: Column | str, fraction: Column, target: float) -> Column:
     """actual / (fraction * target); null when the expected value is 0."""
     expected = fraction * F.lit(float(target))

@@ -175,6 +175,17 @@ def with_goal_outcomes(clean: DataFrame, goals: DataFrame, meeting_key: str = "m
     ).select(*CLEAN_COLUMNS)
 
 
+def category_flags(df: DataFrame, semantics: str = REFERENCE, prefix: str = "sum_") -> DataFrame:
+    """Add deficit_oriented, asset_oriented and achieved from per-outcome sums.
+
+    ``df`` holds one column ``{prefix}{outcome}`` per outcome.  Reference
+    semantics test ``== 1``, corrected ``>= 1``; a null sum counts as 0.
+    """
+    _check(semantics)
+    sums = {o: F.coalesce(F.col(f"{prefix}{o}"), F.lit(0)) for o in OUTCOMES}
+    return df.withColumns(_flag_exprs(sums, semantics))
+
+
 def _flag_exprs(sums: dict[str, Column], semantics: str) -> dict[str, Column]:
     def hit(c: Column) -> Column:
         return (c == 1) if semantics == REFERENCE else (c >= 1)

@@ -18,7 +18,7 @@ from coachlens.plans import meetings as mt
 from coachlens.plans import outcomes as oc
 from coachlens.plans import rosters as rs
 from coachlens.sources.exports import CSV_READ_OPTIONS
-from coachlens.sources.sinks import dated_path, snapshot, write_csv
+from coachlens.sources.sinks import dated_path, snapshot, write_csv, write_dated
 
 
 def service_delivery_report(meetings: DataFrame, customers: DataFrame, coaches: DataFrame,
@@ -88,7 +88,7 @@ def credit_pull_report(touchpoints: DataFrame, coaches: DataFrame, out_base: str
     """Every credit pull with its participant's last pull age, written as
     CSV named after the run date (no row number)."""
     pulls = cp.credit_pull_recency(touchpoints, coaches, as_of)
-    write_csv(pulls, dated_path(out_base, "credit_pulls", as_of))
+    write_dated(pulls, out_base, "credit_pulls", as_of)
     return pulls
 
 

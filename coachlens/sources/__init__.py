@@ -8,6 +8,7 @@ from coachlens.sources.sinks import (
     write_bundle,
     write_csv,
     write_csv_indexed,
+    write_dated,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "write_bundle",
     "write_csv",
     "write_csv_indexed",
+    "write_dated",
 ]

@@ -54,6 +54,14 @@ def dated_path(base: str, name: str, as_of: dt.date | str) -> str:
     return f"{base.rstrip('/')}/{name}_{day}"
 
 
+def write_dated(df: DataFrame, base: str, name: str, as_of: dt.date | str,
+                order_by: list[str] | None = None) -> str:
+    """Write CSV to ``{base}/{name}_{as_of}``, replacing that day's earlier output."""
+    path = dated_path(base, name, as_of)
+    write_csv(df, path, order_by)
+    return path
+
+
 def snapshot(df: DataFrame, base: str, stage: str) -> DataFrame:
     """Save an intermediate table as Parquet and continue from the saved copy.
 
