@@ -13,20 +13,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 100_000
-
-
-def _q(name: str) -> Column:
-    return F.col(f"`{name}`")
+DEFAULT_BROADCAST_ROWS = 10_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The count reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unchanged and joins by shuffle.
+    The check fetches at most ``max_rows + 1`` one-column rows in a single
+    job without a shuffle.  A larger side is returned unchanged and joins by
+    shuffle, with adaptive execution free to choose its strategy.
     """
-    n = df.limit(max_rows + 1).count()
+    n = len(df.select(F.lit(1)).take(max_rows + 1))
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -91,11 +91,16 @@ def customers_shared_across_coaches(clean: DataFrame) -> DataFrame:
 
 def customers_without_eligible_meetings(customers: DataFrame, coaches: DataFrame,
                                         clean: DataFrame) -> DataFrame:
-    """Real customers of roster coaches with no cleaned meeting at all."""
+    """Real customers of roster coaches with no cleaned meeting at all.
+
+    The customers seen in the cleaned meetings are deduplicated (map-side)
+    before the anti-join, so a customer with a huge number of meetings does
+    not pile up in one task.
+    """
     roster = checked_broadcast(roster_map(coaches))
     real = customers.where(F.col("fake_customer_c") == F.lit(False))
     mine = real.join(roster, F.col("primary_coach_c") == F.col("coach_id"), "inner")
-    seen = clean.select(F.col("customer_c").alias("__seen"))
+    seen = clean.select(F.col("customer_c").alias("__seen")).distinct()
     return (mine.join(seen, F.col("id") == F.col("__seen"), "left_anti")
             .select("id", "name", F.col("coach").alias("primary_coach")))
 

@@ -13,6 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
+from coachlens import labels
+from coachlens.labels import labelled
 from coachlens.plans import credit_pulls as cp
 from coachlens.plans import meetings as mt
 from coachlens.plans import outcomes as oc
@@ -24,15 +26,18 @@ from coachlens.sources.sinks import dated_path, snapshot, write_csv, write_dated
 def service_delivery_report(meetings: DataFrame, customers: DataFrame, coaches: DataFrame,
                             out_base: str, as_of: dt.date, year_start: dt.date,
                             meetings_target: float = 640, outcomes_target: float = 235,
-                            days: int = 14) -> dict[str, DataFrame]:
+                            days: int = 14, headers: bool = False) -> dict[str, DataFrame]:
     """The biweekly coach report, reference semantics throughout.
 
     Writes under ``{out_base}/service_delivery_{as_of}``: Parquet snapshots
     ``raw``, ``cleaned`` and ``master``; CSV ``table1`` (all-time scorecard),
     ``date_filtered`` (trailing master rows), ``table2`` (trailing
     scorecard) and ``table3`` (pacing), with the coach first and scorecards
-    ordered by coach.  Returns every stage by name; ``pacing`` is the result.
+    ordered by coach.  With ``headers`` the CSV files carry the established
+    report headers (``Mgr. of SD`` and so on).  Returns every stage by name;
+    ``pacing`` is the result.
     """
+    names = labels.SERVICE_DELIVERY if headers else None
     base = dated_path(out_base, "service_delivery", as_of)
     raw = snapshot(mt.eligible_meetings(meetings, customers), base, "raw")
     cleaned = snapshot(mt.clean_from_eligible(raw, coaches), base, "cleaned")
@@ -41,10 +46,10 @@ def service_delivery_report(meetings: DataFrame, customers: DataFrame, coaches:
     trailing_rows = mt.trailing_master_rows(master, as_of, days)
     table2 = mt.trailing_scorecard(cleaned, as_of, days)
     table3 = mt.pacing(table1, as_of, year_start, meetings_target, outcomes_target)
-    write_csv(table1, f"{base}/table1", order_by=["coach"])
-    write_csv(trailing_rows, f"{base}/date_filtered", order_by=["date_time_c", "id"])
-    write_csv(table2, f"{base}/table2", order_by=["coach"])
-    write_csv(table3, f"{base}/table3", order_by=["coach"])
+    write_csv(labelled(table1.orderBy("coach"), names), f"{base}/table1")
+    write_csv(labelled(trailing_rows.orderBy("date_time_c", "id"), names), f"{base}/date_filtered")
+    write_csv(labelled(table2.orderBy("coach"), names), f"{base}/table2")
+    write_csv(labelled(table3.orderBy("coach"), names), f"{base}/table3")
     return {"eligible_meetings_raw": raw, "clean_meetings": cleaned, "mission_master": master,
             "coach_scorecard": table1, "trailing_master_rows": trailing_rows,
             "trailing_scorecard": table2, "pacing": table3}
@@ -84,25 +89,28 @@ def _read(spark, path: str, fmt: str, schema) -> DataFrame:
 
 
 def credit_pull_report(touchpoints: DataFrame, coaches: DataFrame, out_base: str,
-                       as_of: dt.date) -> DataFrame:
+                       as_of: dt.date, headers: bool = False) -> DataFrame:
     """Every credit pull with its participant's last pull age, written as
     CSV named after the run date (no row number)."""
     pulls = cp.credit_pull_recency(touchpoints, coaches, as_of)
-    write_dated(pulls, out_base, "credit_pulls", as_of)
+    write_dated(labelled(pulls, labels.CREDIT_PULLS if headers else None), out_base,
+                "credit_pulls", as_of)
     return pulls
 
 
 def credit_baseline_roster_report(customers: DataFrame, coaches: DataFrame, coach_id: str,
-                                  out_base: str) -> DataFrame:
+                                  out_base: str, headers: bool = False) -> DataFrame:
     """The baseline roster of one coach, written as CSV with a leading row number."""
     roster = rs.credit_baseline_roster(customers, coaches, coach_id)
-    write_csv(roster, f"{out_base.rstrip('/')}/credit_baseline_roster_{coach_id}")
+    write_csv(labelled(roster, labels.CREDIT_ROSTERS if headers else None),
+              f"{out_base.rstrip('/')}/credit_baseline_roster_{coach_id}")
     return roster
 
 
 def credit_outcome_roster_report(customers: DataFrame, coaches: DataFrame, coach_id: str,
-                                 out_base: str) -> DataFrame:
+                                 out_base: str, headers: bool = False) -> DataFrame:
     """The credit outcome roster of one coach, written as CSV with a leading row number."""
     roster = rs.credit_outcome_roster(customers, coaches, coach_id)
-    write_csv(roster, f"{out_base.rstrip('/')}/credit_outcome_roster_{coach_id}")
+    write_csv(labelled(roster, labels.CREDIT_ROSTERS if headers else None),
+              f"{out_base.rstrip('/')}/credit_outcome_roster_{coach_id}")
     return roster

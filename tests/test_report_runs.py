@@ -83,3 +83,18 @@ def test_reference_and_corrected_differ_as_documented(spark):
     assert any(r.achieving_mission > r.total_customers for r in ref.values()) or ref.keys() == cor.keys()
     assert dt.date(2019, 6, 21) == jobs.DEFAULTS.as_of
     assert mt.REFERENCE != mt.CORRECTED and oc.FLAG_SOURCES
+
+
+def test_report_headers_on_request(spark, scratch_dir):
+    from coachlens.plans import reports
+    folder = os.path.join(data_root(), FOLDER)
+    tables = [load_table(spark, folder, n) for n in ("crm_meetings", "crm_customers", "coaches")]
+    p = jobs.DEFAULTS
+    reports.service_delivery_report(*tables, scratch_dir, p.as_of, p.year_start, headers=True)
+    base = os.path.join(scratch_dir, f"service_delivery_{p.as_of.isoformat()}")
+    header, rows = _header_and_rows(os.path.join(base, "table1"))
+    assert header.startswith("Mgr. of SD,Debt,Credit")
+    assert [r.split(",")[0] for r in rows] == sorted(r.split(",")[0] for r in rows)
+    header, _ = _header_and_rows(os.path.join(base, "table3"))
+    assert header == ("Mgr. of SD,Total Meetings,Meetings Progress,Meetings Delta,Total Outcomes,"
+                      "Outcomes Progress,Outcomes Delta")
