@@ -13,15 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coachlens.functions.columns import as_midnight
 from coachlens.operators.aggregates import first_per_key
 from coachlens.operators.joins import checked_broadcast
 from coachlens.plans.meetings import (
     ASSET_OUTCOMES,
     CLEAN_COLUMNS,
     DEFICIT_OUTCOMES,
+    OUTCOMES,
     REFERENCE,
-    customer_mission_flags,
+    category_flags,
     roster_map,
 )
 
@@ -33,14 +33,15 @@ def achieving_customers(clean: DataFrame, customers: DataFrame,
     """Customers flagged as achieving mission, with record details and breadth.
 
     ``meetings`` counts the customer's cleaned meetings, ``coaches`` the
-    distinct coach names among them.
+    distinct coach names among them.  Outcome sums, meeting count and coach
+    breadth come from one aggregation over the cleaned meetings.
     """
-    flags = customer_mission_flags(clean, semantics).where(F.col("achieved"))
-    breadth = clean.groupBy("customer_c").agg(
+    per = clean.groupBy("customer_c").agg(
+        *[F.coalesce(F.sum(o), F.lit(0)).alias(f"sum_{o}") for o in OUTCOMES],
         F.count(F.lit(1)).alias("meetings"), F.count_distinct("coach").alias("coaches"))
+    achievers = category_flags(per, semantics).where(F.col("achieved"))
     details = customers.select(F.col("id").alias("customer_c"), "name", "primary_coach_c")
-    return (flags.select("customer_c").join(breadth, "customer_c")
-            .join(details, "customer_c")
+    return (achievers.join(details, "customer_c")
             .select("customer_c", "name", "primary_coach_c", "meetings", "coaches"))
 
 
@@ -111,26 +112,31 @@ def rolling_meetings(clean: DataFrame, year_start: dt.date, as_of: dt.date,
     customers in the ``days`` days ending that day; days without meetings
     give zero rows for every coach that appears in ``clean``.
 
-    Each meeting is expanded to the at most ``days`` report days it falls in
-    (a bounded, linear expansion), then counted per (coach, day).  The grid
-    of coaches and days is built by exploding a day sequence per coach, not
-    by a cross join.
+    One pass over the meetings: each dated meeting is expanded to the at most
+    ``days`` report days it falls in (a bounded, linear expansion); any other
+    meeting yields a single row without a day, which only records its coach.
+    After counting per (coach, day), each coach's counts are gathered into a
+    day-keyed map - at most one entry per day of the reporting range, a
+    bound set by the parameters, not the data - and the full day sequence is
+    exploded against it, so no cross join or second scan is needed.
     """
-    lo = as_midnight(year_start - dt.timedelta(days=days - 1))
-    hi = as_midnight(as_of + dt.timedelta(days=1))
     first_day = F.lit(year_start.isoformat()).cast("date")
     last_day = F.lit(as_of.isoformat()).cast("date")
-    inside = clean.where((F.col("date_time_c") >= lo) & (F.col("date_time_c") < hi))
     met = F.col("date_time_c").cast("date")
     start = F.greatest(met, first_day)
     end = F.least(F.date_add(met, days - 1), last_day)
-    expanded = inside.where(start <= end).select(
-        "coach", "customer_c", F.explode(F.sequence(start, end)).alias("day"))
+    report_days = F.when(met.isNotNull() & (start <= end), F.sequence(start, end))
+    expanded = clean.select("coach", "customer_c", F.explode_outer(report_days).alias("day"))
     counts = expanded.groupBy("coach", "day").agg(
         F.count(F.lit(1)).alias("meetings"), F.count_distinct("customer_c").alias("customers"))
-    grid = (clean.select("coach").distinct()
-            .select("coach", F.explode(F.sequence(first_day, last_day)).alias("day")))
-    return (grid.join(counts, ["coach", "day"], "left")
-            .select("coach", "day",
-                    F.coalesce("meetings", F.lit(0)).cast("long").alias("meetings"),
-                    F.coalesce("customers", F.lit(0)).cast("long").alias("customers")))
+    entry = F.when(F.col("day").isNotNull(),
+                   F.struct("day", F.struct("meetings", "customers").alias("n")))
+    per_coach = counts.groupBy("coach").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("by_day"))
+    filled = per_coach.select(
+        "coach", "by_day", F.explode(F.sequence(first_day, last_day)).alias("day"))
+    found = F.element_at(F.col("by_day"), F.col("day"))
+    return filled.select(
+        "coach", "day",
+        F.coalesce(found["meetings"], F.lit(0)).cast("long").alias("meetings"),
+        F.coalesce(found["customers"], F.lit(0)).cast("long").alias("customers"))
