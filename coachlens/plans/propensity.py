@@ -83,5 +83,5 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def credit_outcome_propensity(customers: DataFrame, meetings: DataFrame) -> DataFrame:
     """Fit on customers with a known outcome and score every real customer."""
-    features = customer_features(customers, meetings).persist()
+    features = customer_features(customers, meetings)
     return score(fit_propensity(features), features)
