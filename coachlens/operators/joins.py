@@ -73,8 +73,10 @@ def merge_outer(left: DataFrame, right: DataFrame, key: str,
     they never match.  Columns: the key, the other left columns, the other
     right columns; clashing names take ``suffixes``.
 
-    The non-null part is an inner join plus two anti-joins over the same
-    shuffled inputs, which adaptive execution can split when a key is hot.
+    Spark cannot split a hot key of a full outer join, so the non-null part
+    is a left outer join plus an anti-join of the right side against the
+    (deduplicated) left keys; adaptive execution can split a hot key in
+    both.
     The null-key pairs are spread over ``null_fanout`` tasks: left null rows
     get a random salt and right null rows are copied once per salt value.
     """
@@ -90,13 +92,12 @@ def merge_outer(left: DataFrame, right: DataFrame, key: str,
 
     ln = ldf.where(F.col(lk).isNotNull())
     rn = rdf.where(F.col(rk).isNotNull())
-    both = ln.join(rn, F.col(lk) == F.col(rk), "inner").select(
+    left_side = ln.join(rn, F.col(lk) == F.col(rk), "left").select(
         F.col(lk).alias(key), *[_q(c) for c in lcols], *[_q(c) for c in rcols])
-    left_only = ln.join(rn.select(rk), F.col(lk) == F.col(rk), "left_anti").select(
-        F.col(lk).alias(key), *[_q(c) for c in lcols], *null_r)
-    right_only = rn.join(ln.select(lk), F.col(rk) == F.col(lk), "left_anti").select(
+    left_keys = ln.select(F.col(lk).alias("__merge_seen")).distinct()
+    right_only = rn.join(left_keys, F.col(rk) == F.col("__merge_seen"), "left_anti").select(
         F.col(rk).cast(key_type).alias(key), *null_l, *[_q(c) for c in rcols])
-    parts = [both, left_only, right_only]
+    parts = [left_side, right_only]
 
     l0 = ldf.where(F.col(lk).isNull())
     r0 = rdf.where(F.col(rk).isNull())

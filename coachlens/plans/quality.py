@@ -88,21 +88,31 @@ CANONICAL_VALUES = {
 }
 
 
-def _near_misses(df: DataFrame, col: str, source: str) -> DataFrame:
-    canon = CANONICAL_VALUES[source]
+def _near_misses(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Near-miss values of several columns of one table, from one scan.
+
+    ``columns`` maps column name to source label.  The columns are stacked
+    into (source, value) pairs, counted per distinct value, and looked up in
+    a map from source and lower-cased canonical value to the canonical value.
+    """
     pairs = []
-    for value in canon:
-        pairs += [F.lit(value.lower()), F.lit(value)]
+    for source in columns.values():
+        for value in CANONICAL_VALUES[source]:
+            pairs += [F.lit(f"{source}|{value.lower()}"), F.lit(value)]
     lookup = F.create_map(*pairs)
-    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(source).alias("source"), F.col(col).alias("value"))
+        for col, source in columns.items()])).alias("__v")).select("__v.*")
+    counts = stacked.where(F.col("value").isNotNull()).groupBy("source", "value").agg(
         F.count(F.lit(1)).alias("rows"))
-    canonical = F.try_element_at(lookup, F.lower(F.trim(F.col("value"))))
-    return (counts.select(F.lit(source).alias("source"), "value", canonical.alias("canonical"), "rows")
-            .where(F.col("canonical").isNotNull() & ~F.col("value").isin(list(canon))))
+    key = F.concat(F.col("source"), F.lit("|"), F.lower(F.trim(F.col("value"))))
+    canonical = F.try_element_at(lookup, key)
+    return (counts.select("source", "value", canonical.alias("canonical"), "rows")
+            .where(F.col("canonical").isNotNull() & (F.col("value") != F.col("canonical"))))
 
 
 def noncanonical_picklist_values(meetings: DataFrame, touchpoints: DataFrame) -> DataFrame:
     """Picklist values that miss an exact-match rule only by case or surrounding spaces."""
-    return (_near_misses(meetings, "status_c", "crm_meetings.status_c")
-            .unionByName(_near_misses(meetings, "type_c", "crm_meetings.type_c"))
-            .unionByName(_near_misses(touchpoints, "credit_status", "touchpoints.credit_status")))
+    return (_near_misses(meetings, {"status_c": "crm_meetings.status_c",
+                                    "type_c": "crm_meetings.type_c"})
+            .unionByName(_near_misses(touchpoints, {"credit_status": "touchpoints.credit_status"})))
