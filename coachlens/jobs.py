@@ -371,3 +371,11 @@ def credit_outcome_propensity(spark, folder):
     from coachlens.plans import propensity
     customers, meetings = _load(spark, folder, "crm_customers", "crm_meetings")
     return propensity.credit_outcome_propensity(customers, meetings)
+
+
+def credit_change_mismatches(spark, folder):
+    return qa.credit_change_mismatches(load_table(spark, folder, "crm_customers"))
+
+
+def meeting_rollup_reconciliation(spark, folder):
+    return qa.meeting_rollup_reconciliation(*_load(spark, folder, "crm_customers", "crm_meetings"))

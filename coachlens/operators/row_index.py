@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 _BUCKET = "__row_bucket"
 _LOCAL = "__row_local"
 _OFFSET = "__row_offset"
+_SIZE = "__row_size"
 
 
 def with_row_index(df: DataFrame, name: str, order_by: list[str],
@@ -27,12 +28,15 @@ def with_row_index(df: DataFrame, name: str, order_by: list[str],
         buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     keys = [F.col(f"`{k}`") for k in order_by]
     bucketed = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-    local = bucketed.withColumn(
-        _LOCAL, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*keys)) - 1)
-    sizes = bucketed.groupBy(_BUCKET).count()
+    in_bucket = Window.partitionBy(_BUCKET)
+    local = bucketed.withColumns({
+        _LOCAL: F.row_number().over(in_bucket.orderBy(*keys)) - 1,
+        _SIZE: F.count(F.lit(1)).over(in_bucket),
+    })
+    sizes = local.groupBy(_BUCKET).agg(F.max(_SIZE).alias(_SIZE))
     offsets = sizes.select(
         _BUCKET,
-        (F.sum("count").over(Window.orderBy(_BUCKET)) - F.col("count")).alias(_OFFSET),
+        (F.sum(_SIZE).over(Window.orderBy(_BUCKET)) - F.col(_SIZE)).alias(_OFFSET),
     )
     numbered = local.join(F.broadcast(offsets), _BUCKET)
     return numbered.select(

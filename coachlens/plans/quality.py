@@ -116,3 +116,42 @@ def noncanonical_picklist_values(meetings: DataFrame, touchpoints: DataFrame) ->
     return (_near_misses(meetings, {"status_c": "crm_meetings.status_c",
                                     "type_c": "crm_meetings.type_c"})
             .unionByName(_near_misses(touchpoints, {"credit_status": "touchpoints.credit_status"})))
+
+
+def credit_change_mismatches(customers: DataFrame) -> DataFrame:
+    """Customers whose stored credit score change disagrees with their scores.
+
+    Over customers with a baseline score, an active-meeting score and a
+    stored change, the rows where the stored change is not the active score
+    minus the baseline score, with both values and their difference.
+    """
+    computed = F.col("credit_active_meeting_amount_c") - F.col("credit_baseline_amount_c")
+    stored = F.col("credit_score_change_c")
+    complete = customers.where(stored.isNotNull() & computed.isNotNull())
+    return complete.where(stored != computed).select(
+        "id", "name", "primary_coach_c",
+        F.col("credit_baseline_amount_c").alias("baseline_amount"),
+        F.col("credit_active_meeting_amount_c").alias("active_amount"),
+        stored.alias("stored_change"), computed.alias("computed_change"),
+        (stored - computed).alias("difference"))
+
+
+def meeting_rollup_reconciliation(customers: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Each customer's stored meeting roll-up beside the meetings on record.
+
+    The CRM keeps ``total_meetings_c`` as a stored roll-up that is not
+    recomputed; this lists, per customer, the stored value, the meeting rows
+    that point at the customer and how many of them were attended, so drift
+    between the roll-up and the records is visible.  Meetings are counted
+    per customer first (map-side), then joined to the customers.
+    """
+    counts = meetings.where(F.col("customer_c").isNotNull()).groupBy("customer_c").agg(
+        F.count(F.lit(1)).alias("meeting_rows"),
+        F.count_if(F.col("status_c") == "Attended").alias("attended_meetings"))
+    joined = customers.join(counts, F.col("id") == F.col("customer_c"), "left")
+    return joined.select(
+        "id", "primary_coach_c", F.col("total_meetings_c").alias("stored_total_meetings"),
+        F.coalesce("meeting_rows", F.lit(0)).alias("meeting_rows"),
+        F.coalesce("attended_meetings", F.lit(0)).alias("attended_meetings"),
+        (F.col("total_meetings_c") - F.coalesce("attended_meetings", F.lit(0)))
+        .alias("stored_minus_attended"))
