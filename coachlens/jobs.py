@@ -49,7 +49,7 @@ def _load(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [load_table(spark, folder, n) for n in names]
 
 
-def _clean(spark, folder, semantics=mt.REFERENCE) -> DataFrame:
+def _clean(spark, folder, semantics=mt.ESTABLISHED) -> DataFrame:
     meetings, customers, coaches = _load(spark, folder, "crm_meetings", "crm_customers", "coaches")
     return mt.clean_meetings(meetings, customers, coaches, semantics)
 

@@ -20,7 +20,7 @@ from coachlens.plans.meetings import (
     CLEAN_COLUMNS,
     DEFICIT_OUTCOMES,
     OUTCOMES,
-    REFERENCE,
+    ESTABLISHED,
     category_flags,
     roster_map,
 )
@@ -29,7 +29,7 @@ FIRST_OUTCOMES = ("debt", "credit", "banking", "assets", "taxes")
 
 
 def achieving_customers(clean: DataFrame, customers: DataFrame,
-                        semantics: str = REFERENCE) -> DataFrame:
+                        semantics: str = ESTABLISHED) -> DataFrame:
     """Customers flagged as achieving mission, with record details and breadth.
 
     ``meetings`` counts the customer's cleaned meetings, ``coaches`` the

@@ -4,7 +4,7 @@ The chain is: meetings joined to customers and kept by the eligibility
 predicate -> cleaned meetings of roster coaches with 0/1 outcome columns ->
 per-customer mission flags -> coach scorecards and target pacing.
 
-Two semantics exist.  ``"reference"`` reproduces the established report:
+Two semantics exist.  ``"established"`` reproduces the established report:
 the eligibility predicate has no parentheses, a customer's flag requires an
 outcome sum of exactly one, and ``achieving_mission`` counts meetings of
 achieving customers.  ``"corrected"`` uses the evident intent: attended
@@ -34,7 +34,7 @@ from coachlens.functions.columns import (
 )
 from coachlens.operators.joins import checked_broadcast
 
-REFERENCE = "reference"
+ESTABLISHED = "established"
 CORRECTED = "corrected"
 
 # Meeting types counted by the service delivery report.
@@ -61,8 +61,8 @@ PACING_COLUMNS = (
 
 
 def _check(semantics: str) -> None:
-    if semantics not in (REFERENCE, CORRECTED):
-        raise ValueError(f"semantics must be {REFERENCE!r} or {CORRECTED!r}, not {semantics!r}")
+    if semantics not in (ESTABLISHED, CORRECTED):
+        raise ValueError(f"semantics must be {ESTABLISHED!r} or {CORRECTED!r}, not {semantics!r}")
 
 
 def roster_map(coaches: DataFrame) -> DataFrame:
@@ -73,17 +73,17 @@ def roster_map(coaches: DataFrame) -> DataFrame:
 
 def _meeting_side(semantics: str) -> Column:
     status, kind = F.col("status_c"), F.col("type_c")
-    if semantics == REFERENCE:
+    if semantics == ESTABLISHED:
         return (((status == "Attended") & (kind == "In-person"))
                 | kind.isin("Phone Call", "Taxes", "Inquiry", "Workshop")
                 | (kind == "Light-touch"))
     return (status == "Attended") & kind.isin(*MEETING_TYPES)
 
 
-def eligibility(semantics: str = REFERENCE) -> Column:
+def eligibility(semantics: str = ESTABLISHED) -> Column:
     """The eligibility predicate over a meeting joined to its customer.
 
-    Reference: ``(Attended AND In-person) OR Phone Call OR Taxes OR Inquiry
+    Established: ``(Attended AND In-person) OR Phone Call OR Taxes OR Inquiry
     OR Workshop OR (Light-touch AND real customer)`` - the unparenthesised
     original, under which no-shows and fake customers pass for four types.
     Corrected: attended, one of the six types, real customer.  Comparisons
@@ -91,7 +91,7 @@ def eligibility(semantics: str = REFERENCE) -> Column:
     """
     _check(semantics)
     status, kind, fake = F.col("status_c"), F.col("type_c"), F.col("fake_customer_c")
-    if semantics == REFERENCE:
+    if semantics == ESTABLISHED:
         return (((status == "Attended") & (kind == "In-person"))
                 | kind.isin("Phone Call", "Taxes", "Inquiry", "Workshop")
                 | ((kind == "Light-touch") & (fake == F.lit(False))))
@@ -109,7 +109,7 @@ def _eligible_join(meetings: DataFrame, customers: DataFrame, semantics: str,
 
 
 def eligible_meetings(meetings: DataFrame, customers: DataFrame,
-                      semantics: str = REFERENCE) -> DataFrame:
+                      semantics: str = ESTABLISHED) -> DataFrame:
     """Meetings with an existing customer that pass the eligibility predicate.
 
     Stored values are carried unchanged (NaN stays NaN); no coach filter.
@@ -121,7 +121,7 @@ def eligible_meetings(meetings: DataFrame, customers: DataFrame,
 
 
 def clean_meetings(meetings: DataFrame, customers: DataFrame, coaches: DataFrame,
-                   semantics: str = REFERENCE) -> DataFrame:
+                   semantics: str = ESTABLISHED) -> DataFrame:
     """Eligible meetings of roster coaches with 0/1 outcome columns and coach names.
 
     debt and taxes are 1 when their count is at least 1 (null and NaN give
@@ -175,10 +175,10 @@ def with_goal_outcomes(clean: DataFrame, goals: DataFrame, meeting_key: str = "m
     ).select(*CLEAN_COLUMNS)
 
 
-def category_flags(df: DataFrame, semantics: str = REFERENCE, prefix: str = "sum_") -> DataFrame:
+def category_flags(df: DataFrame, semantics: str = ESTABLISHED, prefix: str = "sum_") -> DataFrame:
     """Add deficit_oriented, asset_oriented and achieved from per-outcome sums.
 
-    ``df`` holds one column ``{prefix}{outcome}`` per outcome.  Reference
+    ``df`` holds one column ``{prefix}{outcome}`` per outcome.  Established
     semantics test ``== 1``, corrected ``>= 1``; a null sum counts as 0.
     """
     _check(semantics)
@@ -188,19 +188,19 @@ def category_flags(df: DataFrame, semantics: str = REFERENCE, prefix: str = "sum
 
 def _flag_exprs(sums: dict[str, Column], semantics: str) -> dict[str, Column]:
     def hit(c: Column) -> Column:
-        return (c == 1) if semantics == REFERENCE else (c >= 1)
+        return (c == 1) if semantics == ESTABLISHED else (c >= 1)
 
     deficit = hit(sums["debt"]) | hit(sums["credit"])
     asset = hit(sums["banking"]) | hit(sums["assets"]) | hit(sums["taxes"]) | hit(sums["goals"])
     return {"deficit_oriented": deficit, "asset_oriented": asset, "achieved": deficit & asset}
 
 
-def customer_mission_flags(clean: DataFrame, semantics: str = REFERENCE) -> DataFrame:
+def customer_mission_flags(clean: DataFrame, semantics: str = ESTABLISHED) -> DataFrame:
     """Per-customer outcome sums and mission flags.
 
     A customer is deficit-oriented with a debt or credit outcome, asset-
     oriented with a banking, assets, taxes or goals outcome, and achieving
-    with both.  Reference semantics test ``sum == 1`` (an outcome reached
+    with both.  Established semantics test ``sum == 1`` (an outcome reached
     twice stops counting); corrected semantics test ``sum >= 1``.
     """
     _check(semantics)
@@ -211,7 +211,7 @@ def customer_mission_flags(clean: DataFrame, semantics: str = REFERENCE) -> Data
                        *[flags[f].alias(f) for f in FLAG_COLUMNS])
 
 
-def mission_master(clean: DataFrame, semantics: str = REFERENCE,
+def mission_master(clean: DataFrame, semantics: str = ESTABLISHED,
                    flags: DataFrame | None = None) -> DataFrame:
     """Cleaned meetings, each carrying its customer's all-time mission flags."""
     flags = flags if flags is not None else customer_mission_flags(clean, semantics)
@@ -228,14 +228,14 @@ def _in_window(start: dt.date | None, end: dt.date | None) -> Column:
     return cond
 
 
-def scorecard(clean: DataFrame, semantics: str = REFERENCE, start: dt.date | None = None,
+def scorecard(clean: DataFrame, semantics: str = ESTABLISHED, start: dt.date | None = None,
               end: dt.date | None = None, period: Column | None = None,
               period_name: str = "month") -> DataFrame:
     """Coach scorecard over the cleaned meetings dated in ``[start, end)``.
 
     Mission flags always come from each customer's full history.  Columns:
     six outcome sums (nulls skipped, all-null gives 0), their total,
-    ``achieving_mission`` (reference: meetings of achieving customers;
+    ``achieving_mission`` (established: meetings of achieving customers;
     corrected: distinct achieving customers), distinct customers and
     meetings.  With ``period`` (a column expression such as the month of the
     meeting) there is one row per coach and period, the period last.
@@ -268,7 +268,7 @@ def customer_coach_totals(clean: DataFrame) -> DataFrame:
     )
 
 
-def scorecard_from_pairs(pairs: DataFrame, semantics: str = REFERENCE,
+def scorecard_from_pairs(pairs: DataFrame, semantics: str = ESTABLISHED,
                          extra_keys: list[str] | None = None) -> DataFrame:
     """Coach totals from per-(customer, coach[, period]) rows.
 
@@ -283,7 +283,7 @@ def scorecard_from_pairs(pairs: DataFrame, semantics: str = REFERENCE,
     customer_sums = {o: F.coalesce(F.sum(f"all_{o}").over(by_customer), F.lit(0)) for o in OUTCOMES}
     achieved = _flag_exprs(customer_sums, semantics)["achieved"]
     flagged = pairs.withColumn("achieved", achieved).where(F.col("win_meetings") > 0)
-    if semantics == REFERENCE:
+    if semantics == ESTABLISHED:
         achieving = F.sum(F.when(F.col("achieved"), F.col("win_meetings")).otherwise(F.lit(0)))
     else:
         achieving = F.count_if(F.col("achieved"))
@@ -298,13 +298,13 @@ def scorecard_from_pairs(pairs: DataFrame, semantics: str = REFERENCE,
     return out.select(*SCORECARD_COLUMNS, *extra_keys)
 
 
-def coach_scorecard(clean: DataFrame, semantics: str = REFERENCE) -> DataFrame:
+def coach_scorecard(clean: DataFrame, semantics: str = ESTABLISHED) -> DataFrame:
     """All-time coach scorecard, one row per coach name."""
     return scorecard(clean, semantics)
 
 
 def trailing_scorecard(clean: DataFrame, as_of: dt.date, days: int = 14,
-                       semantics: str = REFERENCE, bounded: bool = False) -> DataFrame:
+                       semantics: str = ESTABLISHED, bounded: bool = False) -> DataFrame:
     """Scorecard over meetings from midnight ``days`` days before ``as_of`` onward.
 
     Unbounded by default, so scheduled meetings after the run date count;
@@ -320,7 +320,7 @@ def trailing_master_rows(master: DataFrame, as_of: dt.date, days: int = 14) -> D
     return master.where(F.col("date_time_c") >= as_midnight(as_of - dt.timedelta(days=days)))
 
 
-def coach_scorecard_by_month(clean: DataFrame, semantics: str = REFERENCE) -> DataFrame:
+def coach_scorecard_by_month(clean: DataFrame, semantics: str = ESTABLISHED) -> DataFrame:
     """Scorecard per coach and calendar month (first day of the month)."""
     month = F.trunc(F.col("date_time_c").cast("date"), "month")
     return scorecard(clean, semantics, period=month, period_name="month")
@@ -345,7 +345,7 @@ def pacing(totals: DataFrame, as_of: dt.date, year_start: dt.date,
 
 def target_pacing(clean: DataFrame, as_of: dt.date, year_start: dt.date,
                   meetings_target: float = 640, outcomes_target: float = 235,
-                  semantics: str = REFERENCE) -> DataFrame:
+                  semantics: str = ESTABLISHED) -> DataFrame:
     """Each coach's all-time totals against prorated annual targets."""
     return pacing(coach_scorecard(clean, semantics), as_of, year_start,
                   meetings_target, outcomes_target)

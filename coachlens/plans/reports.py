@@ -27,7 +27,7 @@ def service_delivery_report(meetings: DataFrame, customers: DataFrame, coaches:
                             out_base: str, as_of: dt.date, year_start: dt.date,
                             meetings_target: float = 640, outcomes_target: float = 235,
                             days: int = 14, headers: bool = False) -> dict[str, DataFrame]:
-    """The biweekly coach report, reference semantics throughout.
+    """The biweekly coach report, established semantics throughout.
 
     Writes under ``{out_base}/service_delivery_{as_of}``: Parquet snapshots
     ``raw``, ``cleaned`` and ``master``; CSV ``table1`` (all-time scorecard),

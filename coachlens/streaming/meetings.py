@@ -48,7 +48,7 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 
 def clean_meetings(stream: DataFrame, customers: DataFrame, coaches: DataFrame,
-                   output: str, checkpoint: str, semantics: str = mt.REFERENCE,
+                   output: str, checkpoint: str, semantics: str = mt.ESTABLISHED,
                    available_now: bool = True) -> StreamingQuery:
     """Append cleaned meetings to the Parquet table at ``output``."""
     cleaned = mt.clean_meetings(stream, customers, coaches, semantics)
@@ -64,7 +64,7 @@ def _replace(output: str):
 
 
 def coach_scorecard(stream: DataFrame, customers: DataFrame, coaches: DataFrame,
-                    output: str, checkpoint: str, semantics: str = mt.REFERENCE,
+                    output: str, checkpoint: str, semantics: str = mt.ESTABLISHED,
                     available_now: bool = True) -> StreamingQuery:
     """Keep the all-time coach scorecard at ``output`` current."""
     pairs = mt.customer_coach_totals(mt.clean_meetings(stream, customers, coaches, semantics))

@@ -50,7 +50,7 @@ def _by_coach(df):
     return {r["coach"]: r.asDict() for r in df.collect()}
 
 
-def test_reference_cleaning_keeps_no_shows_and_fake_customers(inputs):
+def test_established_cleaning_keeps_no_shows_and_fake_customers(inputs):
     clean = mt.clean_meetings(*inputs)
     assert sorted(int(r.id) for r in clean.collect()) == [1, 2, 3, 4, 5, 6]
     rows = {r.id: r for r in clean.collect()}
@@ -63,7 +63,7 @@ def test_corrected_cleaning(inputs):
     assert sorted(int(r.id) for r in clean.collect()) == [1, 2, 4, 5]
 
 
-def test_reference_scorecard(inputs):
+def test_established_scorecard(inputs):
     card = _by_coach(mt.coach_scorecard(mt.clean_meetings(*inputs)))
     expect = {
         "Coach A": (1, 1, 0, 1, 0, 0, 3, 2, 2, 2),

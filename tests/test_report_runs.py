@@ -75,14 +75,14 @@ def test_roster_csv_has_dense_leading_row_number(spark, scratch_dir):
     assert kept.count() == len(rows)
 
 
-def test_reference_and_corrected_differ_as_documented(spark):
+def test_established_and_corrected_differ(spark):
     folder = os.path.join(data_root(), "sf0.01")
     ref = {r.coach: r for r in jobs.coach_scorecard(spark, folder).collect()}
     cor = {r.coach: r for r in jobs.coach_scorecard_corrected(spark, folder).collect()}
     assert all(r.achieving_mission <= r.total_customers for r in cor.values())
     assert any(r.achieving_mission > r.total_customers for r in ref.values()) or ref.keys() == cor.keys()
     assert dt.date(2019, 6, 21) == jobs.DEFAULTS.as_of
-    assert mt.REFERENCE != mt.CORRECTED and oc.FLAG_SOURCES
+    assert mt.ESTABLISHED != mt.CORRECTED and oc.FLAG_SOURCES
 
 
 def test_report_headers_on_request(spark, scratch_dir):
