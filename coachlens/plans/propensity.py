@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coachlens.functions.columns import days_between, threshold_flag
+from coachlens.session import checkpoint_dir
 
 FEATURES = (
     "baselined", "baseline_amount", "baseline_meeting_number", "meetings", "attended",
@@ -82,6 +83,12 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def credit_outcome_propensity(customers: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Fit on customers with a known outcome and score every real customer."""
-    features = customer_features(customers, meetings)
+    """Fit on customers with a known outcome and score every real customer.
+
+    The feature table is checkpointed to the shared checkpoint folder once,
+    so fitting the scaler, the model and scoring read it instead of
+    re-aggregating the meetings each time.
+    """
+    checkpoint_dir(customers.sparkSession)
+    features = customer_features(customers, meetings).checkpoint(eager=True)
     return score(fit_propensity(features), features)
