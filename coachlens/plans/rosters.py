@@ -15,6 +15,7 @@ from coachlens.operators.joins import checked_broadcast
 from coachlens.operators.row_index import with_row_index
 from coachlens.plans.meetings import roster_map
 
+
 def _baseline_fields():
     return [
         F.col("credit_score_baseline_meeting_date_c").alias("baseline_date"),
