@@ -23,11 +23,11 @@ def _q(name: str) -> Column:
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The check fetches at most ``max_rows + 1`` one-column rows in a single
-    job without a shuffle.  A larger side is returned unchanged and joins by
-    shuffle, with adaptive execution free to choose its strategy.
+    The count stops after ``max_rows + 1`` rows.  A larger side is returned
+    unchanged and joins by shuffle, with adaptive execution free to choose
+    its strategy.
     """
-    n = len(df.select(F.lit(1)).take(max_rows + 1))
+    n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
