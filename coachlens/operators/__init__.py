@@ -19,7 +19,9 @@ from coachlens.operators.joins import (
     checked_broadcast,
     enrich,
     join_inner,
+    hot_keys,
     merge_outer,
+    salted_join,
 )
 from coachlens.operators.projection import (
     drop_column_range,
@@ -50,7 +52,9 @@ __all__ = [
     "insert_column",
     "join_inner",
     "mask_rows",
+    "hot_keys",
     "merge_outer",
+    "salted_join",
     "order_by_key",
     "rename_columns",
     "select_columns",

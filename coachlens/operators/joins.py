@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 10_000
+DEFAULT_HOT_ROWS = 1_000_000
 
 
 def _q(name: str) -> Column:
@@ -48,6 +49,59 @@ def _suffixed(df: DataFrame, key: str, others: set[str], suffix: str, key_alias:
     return df.select(*cols)
 
 
+def hot_keys(big: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Keys of ``big`` with more than ``hot_rows`` rows, and how many splits each needs.
+
+    A combinable count per key (map-side pre-aggregated), so computing it
+    never moves a hot key's rows into one task.  ``__salts`` is the number
+    of pieces of at most ``hot_rows`` rows the key is cut into.
+    """
+    counts = (big.where(_q(key).isNotNull())
+              .groupBy(_q(key).alias("__hot_key")).agg(F.count(F.lit(1)).alias("__hot_n")))
+    return counts.where(F.col("__hot_n") > F.lit(hot_rows)).select(
+        "__hot_key", F.ceil(F.col("__hot_n") / F.lit(hot_rows)).cast("int").alias("__salts"))
+
+
+def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
+                how: str = "inner", salt_by: list[str] | None = None,
+                hot_rows: int = DEFAULT_HOT_ROWS,
+                max_hot_keys: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Equi-join a large table to one with at most one row per key, splitting hot keys.
+
+    Keys of ``big`` with more than ``hot_rows`` rows are cut into pieces of
+    about ``hot_rows`` rows: each row of such a key gets a salt from a hash
+    of ``salt_by`` (default: all its columns), and the matching ``small``
+    row is copied once per salt value, so the join spreads a hot key over
+    as many tasks as it needs, whatever runs after it.  Cold keys keep salt
+    0 and are joined as usual.  The hot-key table is bounded by
+    ``max_hot_keys`` rows before it is broadcast; beyond that, or on a
+    streaming input, the plain join is used and adaptive execution is left
+    to split skewed partitions.  Output columns: ``big``'s, then
+    ``small``'s (only ``big``'s for semi and anti joins).
+    """
+    plain_cond = _q(big_key) == small[f"`{small_key}`"]
+    if big.isStreaming:
+        return big.join(small, plain_cond, how)
+    hot = hot_keys(big, big_key, hot_rows)
+    n_hot = hot.limit(max_hot_keys + 1).count()
+    if n_hot == 0 or n_hot > max_hot_keys:
+        return big.join(small, plain_cond, how)
+    hot = F.broadcast(hot)
+    by = [_q(c) for c in (salt_by or big.columns)]
+    big_s = big.join(hot, _q(big_key) == F.col("__hot_key"), "left").select(
+        *[_q(c) for c in big.columns],
+        F.when(F.col("__salts").isNull(), F.lit(0))
+        .otherwise(F.pmod(F.xxhash64(*by), F.col("__salts"))).cast("int").alias("__salt_l"))
+    small_s = small.join(hot, small[f"`{small_key}`"] == F.col("__hot_key"), "left").select(
+        *[small[f"`{c}`"] for c in small.columns],
+        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__salts"), F.lit(1)) - 1)).alias("__salt_r"))
+    cond = (big_s[f"`{big_key}`"] == small_s[f"`{small_key}`"]) & (F.col("__salt_l") == F.col("__salt_r"))
+    joined = big_s.join(small_s, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
+        return joined.drop("__salt_l")
+    return joined.drop("__salt_l", "__salt_r")
+
+
 def enrich(detail: DataFrame, summary: DataFrame, key: str,
            suffixes: tuple[str, str] = ("key_df", "key_x")) -> DataFrame:
     """Attach per-key columns of ``summary`` to every ``detail`` row (left join).

@@ -32,7 +32,7 @@ from coachlens.functions.columns import (
     prorated_fraction,
     threshold_flag,
 )
-from coachlens.operators.joins import checked_broadcast
+from coachlens.operators.joins import DEFAULT_HOT_ROWS, checked_broadcast, salted_join
 
 ESTABLISHED = "established"
 CORRECTED = "corrected"
@@ -99,39 +99,43 @@ def eligibility(semantics: str = ESTABLISHED) -> Column:
 
 
 def _eligible_join(meetings: DataFrame, customers: DataFrame, semantics: str,
-                   roster: DataFrame | None) -> DataFrame:
+                   roster: DataFrame | None, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     m = meetings.where(_meeting_side(semantics))
     if roster is not None:
         m = m.join(roster, F.col("coach_met_with_c") == F.col("coach_id"), "inner")
     c = customers.select(F.col("id").alias("__customer_id"), "fake_customer_c")
-    joined = m.join(c, F.col("customer_c") == F.col("__customer_id"), "inner")
+    joined = salted_join(m, c, "customer_c", "__customer_id", "inner", salt_by=["id"],
+                         hot_rows=hot_rows)
     return joined.where(eligibility(semantics))
 
 
 def eligible_meetings(meetings: DataFrame, customers: DataFrame,
-                      semantics: str = ESTABLISHED) -> DataFrame:
+                      semantics: str = ESTABLISHED, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Meetings with an existing customer that pass the eligibility predicate.
 
     Stored values are carried unchanged (NaN stays NaN); no coach filter.
     The meeting-side half of the predicate is applied before the join, so it
-    reaches the Parquet scan and shrinks the shuffle.
+    reaches the Parquet scan and shrinks the shuffle.  A customer with more
+    than ``hot_rows`` meetings (such as a walk-in placeholder record) is
+    split across tasks by a salted join.
     """
     _check(semantics)
-    return _eligible_join(meetings, customers, semantics, None).select(*MEETING_COLUMNS)
+    return _eligible_join(meetings, customers, semantics, None, hot_rows).select(*MEETING_COLUMNS)
 
 
 def clean_meetings(meetings: DataFrame, customers: DataFrame, coaches: DataFrame,
-                   semantics: str = ESTABLISHED) -> DataFrame:
+                   semantics: str = ESTABLISHED, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Eligible meetings of roster coaches with 0/1 outcome columns and coach names.
 
     debt and taxes are 1 when their count is at least 1 (null and NaN give
     0); credit, banking and assets are 1/0 with null kept; goals is a 0
     placeholder.  The roster (bounded by the staff list, size-checked before
-    broadcast) is applied before the customer join.
+    broadcast) is applied before the customer join; hot customers are split
+    as in :func:`eligible_meetings`.
     """
     _check(semantics)
     roster = checked_broadcast(roster_map(coaches))
-    return _cleaned(_eligible_join(meetings, customers, semantics, roster))
+    return _cleaned(_eligible_join(meetings, customers, semantics, roster, hot_rows))
 
 
 def clean_from_eligible(eligible: DataFrame, coaches: DataFrame) -> DataFrame:

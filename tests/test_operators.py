@@ -111,3 +111,16 @@ def test_group_max_gives_null_for_null_keys(spark):
     df = spark.createDataFrame([(1, 5), (1, 7), (None, 9), (2, None)], "k int, v int")
     got = sorted(((r.k, r.v, r.m) for r in with_group_max(df, "k", "v", "m").collect()), key=str)
     assert got == sorted([(1, 5, 7), (1, 7, 7), (None, 9, None), (2, None, None)], key=str)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti", "left_semi"])
+def test_salted_join_matches_plain_join(spark, how):
+    from coachlens.operators import salted_join
+    rnd = random.Random(11)
+    big_rows = [(i, rnd.choice([None, "a", "a", "a", "a", "b", "c", "z"]), rnd.random()) for i in range(300)]
+    big = spark.createDataFrame(big_rows, "id long, k string, v double")
+    small = spark.createDataFrame([("a", 1), ("b", 2), ("c", None), ("d", 4)], "key string, w int")
+    plain = big.join(small, big.k == small.key, how)
+    salted = salted_join(big, small, "k", "key", how, salt_by=["id"], hot_rows=20)
+    assert salted.columns == plain.columns
+    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)

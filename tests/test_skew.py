@@ -84,3 +84,20 @@ def test_scorecard_shuffles_no_meeting_rows_by_customer(spark):
     assert by_customer
     for i in by_customer:
         assert lines[i + 1].startswith("HashAggregate(keys=[customer_c#"), lines[i + 1]
+
+
+def test_salted_customer_join_spreads_the_hot_customer(spark):
+    boosted, customers, coaches, hot_key = _boosted(spark)
+    values = dict(SKEW_SETTINGS, **{"spark.sql.adaptive.coalescePartitions.enabled": "false",
+                                     "spark.sql.adaptive.skewJoin.enabled": "false"})
+    with settings(spark, values):
+        hot_rows = boosted.where(F.col("customer_c") == hot_key).count()
+        salted = mt.eligible_meetings(boosted, customers, hot_rows=hot_rows // 8)
+        plain = mt.eligible_meetings(boosted, customers)
+        sizes = [r["count"] for r in salted.groupBy(F.spark_partition_id()).count().collect()]
+        plain_sizes = [r["count"] for r in plain.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < max(plain_sizes) / 2
+        assert salted.count() == plain.count()
+        card = mt.coach_scorecard(mt.clean_meetings(boosted, customers, coaches, hot_rows=hot_rows // 8))
+        assert sorted(map(tuple, card.collect())) == sorted(
+            map(tuple, mt.coach_scorecard(mt.clean_meetings(boosted, customers, coaches)).collect()))
