@@ -25,6 +25,7 @@ from coachlens.plans import reports as rp
 from coachlens.plans import rosters as rs
 from coachlens.session import shared_path
 from coachlens.streaming import meetings as st
+from coachlens.streaming.upsert import read_upserted
 from coachlens.sources.tables import load_table
 
 
@@ -416,7 +417,7 @@ def streaming_daily_meetings_by_coach(spark, folder):
     output, checkpoint = _stream_paths(spark, "daily_meetings_by_coach", folder)
     stream = st.record_stream(spark, f"{folder.rstrip('/')}/crm_meetings*.parquet", "crm_meetings")
     _finish(st.daily_meetings_by_coach(stream, customers, coaches, output, checkpoint))
-    return spark.read.parquet(output)
+    return read_upserted(spark, output).select("coach", "day", "meetings", "outcomes")
 
 
 def streaming_last_pull(spark, folder, p: RunParameters = DEFAULTS):
@@ -425,7 +426,8 @@ def streaming_last_pull(spark, folder, p: RunParameters = DEFAULTS):
     output, checkpoint = _stream_paths(spark, "last_pull", folder)
     stream = st.record_stream(spark, f"{folder.rstrip('/')}/touchpoints*.parquet", "touchpoints")
     _finish(st.last_pull(stream, coaches, p.as_of, output, checkpoint))
-    return spark.read.parquet(output)
+    return read_upserted(spark, output).select(
+        "participant_id", "last_pull_date", "pulls", "days_since_last_pull")
 
 
 def credit_outcome_propensity(spark, folder):

@@ -12,10 +12,10 @@ repeating rows.  No watermark is set: late records are never discarded.
   after each micro-batch the scorecard is recomputed from that state (one
   row per customer and coach, far smaller than the meetings) and the output
   table is replaced.
-- ``daily_meetings_by_coach``: per (coach, day) counts kept as state, output
-  replaced per micro-batch; the state is bounded by coaches times days.
-- ``last_pull``: per-participant latest pull and count kept as state, output
-  replaced per micro-batch.
+- ``daily_meetings_by_coach``: per (coach, day) counts kept as state; the
+  changed day rows of each micro-batch are upserted into the output table.
+- ``last_pull``: per-participant latest pull and count kept as state; the
+  changed participants of each micro-batch are upserted by participant id.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from coachlens.functions.columns import days_since, status_in
 from coachlens.plans import meetings as mt
 from coachlens.plans.credit_pulls import PULLED_STATUSES, active_export_names
 from coachlens.operators.joins import checked_broadcast
+from coachlens.streaming.upsert import upsert
 
 
 def record_stream(spark: SparkSession, pattern: str, table: str,
@@ -80,21 +81,33 @@ def coach_scorecard(stream: DataFrame, customers: DataFrame, coaches: DataFrame,
 def daily_meetings_by_coach(stream: DataFrame, customers: DataFrame, coaches: DataFrame,
                             output: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
-    """Per coach and calendar day: cleaned meetings and outcomes, kept at ``output``."""
+    """Per coach and calendar day: cleaned meetings and outcomes, upserted at ``output``.
+
+    Each micro-batch emits the (coach, day) rows whose totals changed,
+    however late or early their meetings arrive, and upserts them.
+    """
     cleaned = mt.clean_meetings(stream, customers, coaches).where(
         F.col("date_time_c").isNotNull())
     outcomes = sum((F.coalesce(F.col(o), F.lit(0)) for o in mt.OUTCOMES[1:]),
                    F.coalesce(F.col(mt.OUTCOMES[0]), F.lit(0)))
     daily = cleaned.groupBy("coach", F.to_date("date_time_c").alias("day")).agg(
         F.count(F.lit(1)).alias("meetings"), F.sum(outcomes).cast("long").alias("outcomes"))
-    writer = (daily.writeStream.outputMode("complete").foreachBatch(_replace(output))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert(batch, output, ["coach", "day"])
+
+    writer = (daily.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
 def last_pull(stream: DataFrame, coaches: DataFrame, as_of: dt.date, output: str,
               checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Per participant: latest credit pull by an active coach, pull rows, age at ``as_of``."""
+    """Per participant: latest credit pull by an active coach, pull rows, age at ``as_of``.
+
+    Each micro-batch emits the participants whose latest pull or pull count
+    changed and upserts them by participant id.
+    """
     names = checked_broadcast(active_export_names(coaches))
     pulls = (stream.join(names, F.col("coach") == F.col("__active_name"), "left_semi")
              .where(status_in("credit_status", PULLED_STATUSES)
@@ -103,9 +116,9 @@ def last_pull(stream: DataFrame, coaches: DataFrame, as_of: dt.date, output: str
         F.max("meeting_date").alias("last_pull_date"), F.count(F.lit(1)).alias("pulls"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("days_since_last_pull", days_since("last_pull_date", as_of)) \
-            .write.mode("overwrite").parquet(output)
+        upsert(batch.withColumn("days_since_last_pull", days_since("last_pull_date", as_of)),
+               output, ["participant_id"])
 
-    writer = (per.writeStream.outputMode("complete").foreachBatch(write)
+    writer = (per.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)

@@ -8,6 +8,7 @@ from coachlens.plans import credit_pulls as cp
 from coachlens.plans import meetings as mt
 from coachlens.sources import load_table
 from coachlens.streaming import meetings as st
+from coachlens.streaming.upsert import read_upserted
 from tests.conftest import data_root
 
 import datetime as dt
@@ -69,4 +70,16 @@ def test_last_pull_upserts_to_the_batch_result(spark, scratch_dir):
         stream = st.record_stream(spark, pattern, "touchpoints")
         st.last_pull(stream, coaches, as_of, out, ckpt).awaitTermination()
     want = cp.last_pull_per_participant(touchpoints, coaches, as_of)
-    assert _rows(spark.read.parquet(out).select(*want.columns)) == _rows(want)
+    assert _rows(read_upserted(spark, out).select(*want.columns)) == _rows(want)
+
+
+def test_upsert_replaces_and_inserts_by_key(spark, scratch_dir):
+    from coachlens.streaming.upsert import upsert
+    out = os.path.join(scratch_dir, "table")
+    upsert(spark.createDataFrame([(i, i * 10) for i in range(100)], "k long, v long"), out, ["k"], buckets=8)
+    upsert(spark.createDataFrame([(1, -1), (500, 5)], "k long, v long"), out, ["k"], buckets=8)
+    upsert(spark.createDataFrame([(1, -2), (2, None)], "k long, v long"), out, ["k"], buckets=8)
+    want = {i: i * 10 for i in range(100)}
+    want.update({1: -2, 500: 5, 2: None})
+    got = {r.k: r.v for r in read_upserted(spark, out).collect()}
+    assert got == want
