@@ -381,9 +381,14 @@ def approx_customers_by_coach(spark, folder):
 
 # Streaming ---------------------------------------------------------------
 
+# Version of the streaming output and checkpoint layout; a new layout gets
+# fresh folders instead of resuming state written in an older one.
+STREAM_LAYOUT = "v2"
+
+
 def _stream_paths(spark, name: str, folder: str) -> tuple[str, str]:
     tag = hashlib.sha1(folder.encode()).hexdigest()[:12]
-    base = shared_path(spark, "streams", f"{name}_{tag}")
+    base = shared_path(spark, "streams", STREAM_LAYOUT, f"{name}_{tag}")
     return f"{base}/output", f"{base}/checkpoint"
 
 

@@ -4,8 +4,10 @@ Without a table format that supports MERGE, an upsert is expressed with
 Spark's dynamic partition overwrite: the output table is partitioned by a
 hash bucket of the key, and each micro-batch rewrites only the buckets its
 changed keys fall in - old rows of those buckets minus the changed keys,
-plus the changed rows.  The merged rows are checkpointed to the shared
-checkpoint folder first, so the overwrite never reads its own target.
+plus the changed rows.  The table holds one row per key, so buckets are
+even and each is written by one task.  The merged rows are checkpointed to
+the shared checkpoint folder first, so the overwrite never reads its own
+target.
 Replaying a micro-batch applies the same values again, so the upsert is
 idempotent, and a failed write leaves the previous buckets in place.
 """
@@ -42,7 +44,7 @@ def upsert(changed: DataFrame, output: str, keys: list[str], buckets: int = 64)
         merged = kept.unionByName(new.select(*old.columns))
     else:
         merged = new
-    merged = merged.checkpoint(eager=True)
+    merged = merged.repartition(buckets, BUCKET).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(output))
 
