@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coachlens import labels
 from coachlens.labels import labelled
@@ -19,6 +20,7 @@ from coachlens.plans import credit_pulls as cp
 from coachlens.plans import meetings as mt
 from coachlens.plans import outcomes as oc
 from coachlens.plans import rosters as rs
+from coachlens.operators.row_index import with_row_index
 from coachlens.sources.exports import CSV_READ_OPTIONS
 from coachlens.sources.sinks import dated_path, snapshot, write_csv, write_dated
 
@@ -34,8 +36,12 @@ def service_delivery_report(meetings: DataFrame, customers: DataFrame, coaches:
     ``date_filtered`` (trailing master rows), ``table2`` (trailing
     scorecard) and ``table3`` (pacing), with the coach first and scorecards
     ordered by coach.  With ``headers`` the CSV files carry the established
-    report headers (``Mgr. of SD`` and so on).  Returns every stage by name;
-    ``pacing`` is the result.
+    report headers (``Mgr. of SD`` and so on), and the meeting-level stages
+    are also written as CSV files ``raw``, ``cleaned`` and ``master`` with a
+    leading 0-based ``index``: raw and master rows are numbered 0 to n-1,
+    cleaned rows keep their raw number and ``date_filtered`` rows keep their
+    master number, gaps included.  Returns every stage by name; ``pacing``
+    is the result.
     """
     names = labels.SERVICE_DELIVERY if headers else None
     base = dated_path(out_base, "service_delivery", as_of)
@@ -47,7 +53,10 @@ def service_delivery_report(meetings: DataFrame, customers: DataFrame, coaches:
     table2 = mt.trailing_scorecard(cleaned, as_of, days)
     table3 = mt.pacing(table1, as_of, year_start, meetings_target, outcomes_target)
     write_csv(labelled(table1.orderBy("coach"), names), f"{base}/table1")
-    write_csv(labelled(trailing_rows.orderBy("date_time_c", "id"), names), f"{base}/date_filtered")
+    if headers:
+        _write_indexed_stages(raw, cleaned, master, base, as_of, days, names)
+    else:
+        write_csv(trailing_rows.orderBy("date_time_c", "id"), f"{base}/date_filtered")
     write_csv(labelled(table2.orderBy("coach"), names), f"{base}/table2")
     write_csv(labelled(table3.orderBy("coach"), names), f"{base}/table3")
     return {"eligible_meetings_raw": raw, "clean_meetings": cleaned, "mission_master": master,
@@ -55,6 +64,26 @@ def service_delivery_report(meetings: DataFrame, customers: DataFrame, coaches:
             "trailing_scorecard": table2, "pacing": table3}
 
 
+def _write_indexed_stages(raw: DataFrame, cleaned: DataFrame, master: DataFrame, base: str,
+                          as_of: dt.date, days: int, names: dict[str, str]) -> None:
+    """Meeting-level CSV files with a leading row number, as the established
+    report writes them; numbers are assigned without a single-task sort."""
+    raw_idx = with_row_index(raw, "index", ["id"])
+    write_csv(raw_idx, f"{base}/raw_csv")
+    numbers = raw_idx.select("index", F.col("id").alias("__raw_id"))
+    cleaned_idx = cleaned.join(numbers, F.col("id") == F.col("__raw_id")).select(
+        "index", *cleaned.columns)
+    write_csv(labelled(cleaned_idx, names), f"{base}/cleaned_csv")
+    master_order = master.join(numbers, F.col("id") == F.col("__raw_id")).withColumnRenamed(
+        "index", "__raw_index")
+    master_idx = with_row_index(master_order, "index", ["__raw_index"]).select(
+        "index", *master.columns)
+    master_idx = snapshot(master_idx, base, "master_indexed")
+    write_csv(labelled(master_idx, names), f"{base}/master_csv")
+    recent = mt.trailing_master_rows(master_idx, as_of, days)
+    write_csv(labelled(recent.orderBy("index"), names), f"{base}/date_filtered")
+
+
 def clinic_outcomes_report(outcome_sheet: DataFrame, cash_value_sheet: DataFrame,
                            out_base: str, since: dt.date, as_of: dt.date,
                            until: dt.date | None = None, fmt: str = "parquet") -> DataFrame:

@@ -98,3 +98,15 @@ def test_report_headers_on_request(spark, scratch_dir):
     header, _ = _header_and_rows(os.path.join(base, "table3"))
     assert header == ("Mgr. of SD,Total Meetings,Meetings Progress,Meetings Delta,Total Outcomes,"
                       "Outcomes Progress,Outcomes Delta")
+    raw_header, raw_rows = _header_and_rows(os.path.join(base, "raw_csv"))
+    assert raw_header.startswith("index,id,")
+    raw_numbers = sorted(int(r.split(",")[0]) for r in raw_rows)
+    assert raw_numbers == list(range(len(raw_rows)))
+    _, cleaned_rows = _header_and_rows(os.path.join(base, "cleaned_csv"))
+    assert set(int(r.split(",")[0]) for r in cleaned_rows) <= set(raw_numbers)
+    master_header, master_rows = _header_and_rows(os.path.join(base, "master_csv"))
+    assert "Achievedkey_x" in master_header and len(master_rows) == len(cleaned_rows)
+    assert sorted(int(r.split(",")[0]) for r in master_rows) == list(range(len(master_rows)))
+    _, recent = _header_and_rows(os.path.join(base, "date_filtered"))
+    recent_numbers = [int(r.split(",")[0]) for r in recent]
+    assert recent_numbers == sorted(recent_numbers) and set(recent_numbers) <= set(range(len(master_rows)))
