@@ -49,15 +49,19 @@ def _suffixed(df: DataFrame, key: str, others: set[str], suffix: str, key_alias:
     return df.select(*cols)
 
 
-def hot_keys(big: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def hot_keys(big: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS,
+             weight: str | None = None) -> DataFrame:
     """Keys of ``big`` with more than ``hot_rows`` rows, and how many splits each needs.
 
     A combinable count per key (map-side pre-aggregated), so computing it
-    never moves a hot key's rows into one task.  ``__salts`` is the number
-    of pieces of at most ``hot_rows`` rows the key is cut into.
+    never moves a hot key's rows into one task.  With ``weight`` each row
+    counts as that many rows (a row standing for several copies).
+    ``__salts`` is the number of pieces of at most ``hot_rows`` rows the
+    key is cut into.
     """
+    size = F.sum(_q(weight)) if weight else F.count(F.lit(1))
     counts = (big.where(_q(key).isNotNull())
-              .groupBy(_q(key).alias("__hot_key")).agg(F.count(F.lit(1)).alias("__hot_n")))
+              .groupBy(_q(key).alias("__hot_key")).agg(size.alias("__hot_n")))
     return counts.where(F.col("__hot_n") > F.lit(hot_rows)).select(
         "__hot_key", F.ceil(F.col("__hot_n") / F.lit(hot_rows)).cast("int").alias("__salts"))
 
@@ -65,7 +69,8 @@ def hot_keys(big: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> Data
 def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
                 how: str = "inner", salt_by: list[str] | None = None,
                 hot_rows: int = DEFAULT_HOT_ROWS,
-                max_hot_keys: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                max_hot_keys: int = DEFAULT_BROADCAST_ROWS,
+                weight: str | None = None) -> DataFrame:
     """Equi-join a large table to one with at most one row per key, splitting hot keys.
 
     Keys of ``big`` with more than ``hot_rows`` rows are cut into pieces of
@@ -76,13 +81,14 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     0 and are joined as usual.  The hot-key table is bounded by
     ``max_hot_keys`` rows before it is broadcast; beyond that, or on a
     streaming input, the plain join is used and adaptive execution is left
-    to split skewed partitions.  Output columns: ``big``'s, then
-    ``small``'s (only ``big``'s for semi and anti joins).
+    to split skewed partitions.  ``weight`` names a column of ``big``
+    giving how many rows each row stands for.  Output columns: ``big``'s,
+    then ``small``'s (only ``big``'s for semi and anti joins).
     """
     plain_cond = _q(big_key) == small[f"`{small_key}`"]
     if big.isStreaming:
         return big.join(small, plain_cond, how)
-    hot = hot_keys(big, big_key, hot_rows)
+    hot = hot_keys(big, big_key, hot_rows, weight)
     n_hot = hot.limit(max_hot_keys + 1).count()
     if n_hot == 0 or n_hot > max_hot_keys:
         return big.join(small, plain_cond, how)

@@ -216,10 +216,17 @@ def customer_mission_flags(clean: DataFrame, semantics: str = ESTABLISHED) -> Da
 
 
 def mission_master(clean: DataFrame, semantics: str = ESTABLISHED,
-                   flags: DataFrame | None = None) -> DataFrame:
-    """Cleaned meetings, each carrying its customer's all-time mission flags."""
+                   flags: DataFrame | None = None, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Cleaned meetings, each carrying its customer's all-time mission flags.
+
+    The flags are joined back with a salted join: adaptive execution cannot
+    split this join, because its other side is an aggregate of the same
+    meetings rather than a shuffle of its own.
+    """
     flags = flags if flags is not None else customer_mission_flags(clean, semantics)
-    joined = clean.join(flags.select("customer_c", *FLAG_COLUMNS), "customer_c", "inner")
+    per_customer = flags.select(F.col("customer_c").alias("__flag_customer"), *FLAG_COLUMNS)
+    joined = salted_join(clean, per_customer, "customer_c", "__flag_customer", "inner",
+                         salt_by=["id"], hot_rows=hot_rows)
     return joined.select(*CLEAN_COLUMNS, *FLAG_COLUMNS)
 
 

@@ -124,3 +124,16 @@ def test_salted_join_matches_plain_join(spark, how):
     salted = salted_join(big, small, "k", "key", how, salt_by=["id"], hot_rows=20)
     assert salted.columns == plain.columns
     assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
+@pytest.mark.parametrize("hot_rows,chunk", [(1_000_000, 10_000), (3, 2), (1, 1)])
+def test_group_max_with_copies_and_hot_keys(spark, hot_rows, chunk):
+    rows = [(1, 5)] * 7 + [(1, 9), (2, None), (None, 4), (None, 4), (3, 1)] + [(3, 2)] * 5
+    df = spark.createDataFrame(rows, "k int, v int")
+    got = with_group_max(df, "k", "v", "m", hot_rows=hot_rows, chunk=chunk).collect()
+    maxima = {}
+    for k, v in rows:
+        if k is not None and v is not None:
+            maxima[k] = max(maxima.get(k, v), v)
+    want = sorted(((k, v, maxima.get(k) if k is not None else None) for k, v in rows), key=str)
+    assert sorted(map(tuple, got), key=str) == want

@@ -101,3 +101,12 @@ def test_salted_customer_join_spreads_the_hot_customer(spark):
         card = mt.coach_scorecard(mt.clean_meetings(boosted, customers, coaches, hot_rows=hot_rows // 8))
         assert sorted(map(tuple, card.collect())) == sorted(
             map(tuple, mt.coach_scorecard(mt.clean_meetings(boosted, customers, coaches)).collect()))
+
+
+def test_master_with_salted_flags_join(spark):
+    boosted, customers, coaches, hot_key = _boosted(spark)
+    clean = mt.clean_meetings(boosted, customers, coaches)
+    hot_rows = clean.where(F.col("customer_c") == hot_key).count() // 6
+    salted = mt.mission_master(clean, hot_rows=hot_rows)
+    plain = mt.mission_master(clean, hot_rows=10 ** 12)
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
