@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coachlens.operators.copies import COPIES, PIECE, collapse_copies, expand_copies
+
 DEFAULT_BROADCAST_ROWS = 10_000
 DEFAULT_HOT_ROWS = 1_000_000
 
@@ -123,7 +125,7 @@ def enrich(detail: DataFrame, summary: DataFrame, key: str,
 
 def merge_outer(left: DataFrame, right: DataFrame, key: str,
                 suffixes: tuple[str, str] = ("_x", "_y"), match_nulls: bool = True,
-                null_fanout: int | None = None) -> DataFrame:
+                null_fanout: int | None = None, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Full outer merge on ``key`` with one shared key column.
 
     Every pair of a left and a right row with equal keys gives one row, so
@@ -134,9 +136,10 @@ def merge_outer(left: DataFrame, right: DataFrame, key: str,
     right columns; clashing names take ``suffixes``.
 
     Spark cannot split a hot key of a full outer join, so the non-null part
-    is a left outer join plus an anti-join of the right side against the
-    (deduplicated) left keys; adaptive execution can split a hot key in
-    both.
+    is a left outer join (its hot keys split by adaptive execution) plus an
+    anti-join of the right side against the deduplicated left keys, done as
+    a salted join over collapsed copies because its other side is an
+    aggregate that adaptive execution cannot split against.
     The null-key pairs are spread over ``null_fanout`` tasks: left null rows
     get a random salt and right null rows are copied once per salt value.
     """
@@ -155,7 +158,10 @@ def merge_outer(left: DataFrame, right: DataFrame, key: str,
     left_side = ln.join(rn, F.col(lk) == F.col(rk), "left").select(
         F.col(lk).alias(key), *[_q(c) for c in lcols], *[_q(c) for c in rcols])
     left_keys = ln.select(F.col(lk).alias("__merge_seen")).distinct()
-    right_only = rn.join(left_keys, F.col(rk) == F.col("__merge_seen"), "left_anti").select(
+    right_pieces = collapse_copies(rn)
+    unmatched = salted_join(right_pieces, left_keys, rk, "__merge_seen", "left_anti",
+                            salt_by=rdf.columns + [PIECE], hot_rows=hot_rows, weight=COPIES)
+    right_only = expand_copies(unmatched, rdf.columns).select(
         F.col(rk).cast(key_type).alias(key), *null_l, *[_q(c) for c in rcols])
     parts = [left_side, right_only]
 

@@ -5,12 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coachlens.operators.copies import COPIES, DEFAULT_CHUNK, PIECE, collapse_copies, expand_copies
 from coachlens.operators.joins import DEFAULT_HOT_ROWS, salted_join
 
-# Largest number of exact copies one row stands for while it moves between
-# tasks; bigger groups of copies are cut into pieces of this size.
-DEFAULT_CHUNK = 10_000
-
 
 def _q(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -21,31 +18,20 @@ def with_group_max(df: DataFrame, key: str, col: str, name: str,
     """Put the group's maximum of ``col`` on every row; a null key gives null.
 
     No step holds a large group in one task, even when a third of all rows
-    share one key or are exact copies of one row:
-
-    1. exact copies are collapsed to one row with a count (map-side
-       pre-aggregated), and large counts are cut into pieces of at most
-       ``chunk`` copies;
-    2. the per-key maximum is a combinable aggregate over the pieces;
-    3. the pieces are joined to the maxima with a salted join weighted by
-       the copies they stand for, so a hot key is spread over tasks;
-    4. each piece is expanded back to its copies.
+    share one key or are exact copies of one row: copies are collapsed into
+    pieces (:mod:`coachlens.operators.copies`), the per-key maximum is a
+    combinable aggregate over the pieces, the pieces are joined to the
+    maxima with a salted join weighted by the copies they stand for, and
+    each piece is expanded back to its copies.
     """
     cols = df.columns
-    copies = df.groupBy(*[_q(c) for c in cols]).agg(F.count(F.lit(1)).alias("__copies"))
-    starts = F.sequence(F.lit(0), F.col("__copies") - 1, F.lit(chunk))
-    pieces = copies.select(*[_q(c) for c in cols], "__copies",
-                           F.posexplode(starts).alias("__piece", "__start"))
-    pieces = pieces.select(*[_q(c) for c in cols], "__piece",
-                           F.least(F.lit(chunk), F.col("__copies") - F.col("__start")).alias("__n"))
+    pieces = collapse_copies(df, chunk)
     maxima = (pieces.where(_q(key).isNotNull())
               .groupBy(_q(key).alias("__gm_key"))
               .agg(F.max(_q(col)).alias(name)))
     joined = salted_join(pieces, maxima, key, "__gm_key", "left",
-                         salt_by=cols + ["__piece"], hot_rows=hot_rows, weight="__n")
-    expanded = joined.select(*[_q(c) for c in cols], name,
-                             F.explode(F.sequence(F.lit(1), F.col("__n"))).alias("__copy"))
-    return expanded.select(*[_q(c) for c in cols], name)
+                         salt_by=cols + [PIECE], hot_rows=hot_rows, weight=COPIES)
+    return expand_copies(joined, cols + [name])
 
 
 def order_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
