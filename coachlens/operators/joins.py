@@ -17,6 +17,7 @@ from coachlens.operators.copies import COPIES, PIECE, collapse_copies, expand_co
 
 DEFAULT_BROADCAST_ROWS = 10_000
 DEFAULT_HOT_ROWS = 1_000_000
+_MAX_LIMIT = 2**31 - 1
 
 
 def _q(name: str) -> Column:
@@ -51,6 +52,11 @@ def _suffixed(df: DataFrame, key: str, others: set[str], suffix: str, key_alias:
     return df.select(*cols)
 
 
+def at_most(df: DataFrame, n: int) -> bool:
+    """True when ``df`` has at most ``n`` rows; reads at most ``n + 1`` rows."""
+    return df.limit(min(n + 1, _MAX_LIMIT)).count() <= n
+
+
 def hot_keys(big: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS,
              weight: str | None = None) -> DataFrame:
     """Keys of ``big`` with more than ``hot_rows`` rows, and how many splits each needs.
@@ -72,7 +78,7 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
                 how: str = "inner", salt_by: list[str] | None = None,
                 hot_rows: int = DEFAULT_HOT_ROWS,
                 max_hot_keys: int = DEFAULT_BROADCAST_ROWS,
-                weight: str | None = None) -> DataFrame:
+                weight: str | None = None, row_bound: int | None = None) -> DataFrame:
     """Equi-join a large table to one with at most one row per key, splitting hot keys.
 
     Keys of ``big`` with more than ``hot_rows`` rows are cut into pieces of
@@ -90,6 +96,9 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     plain_cond = _q(big_key) == small[f"`{small_key}`"]
     if big.isStreaming:
         return big.join(small, plain_cond, how)
+    if weight is None and (row_bound <= hot_rows if row_bound is not None
+                           else at_most(big, hot_rows)):
+        return big.join(small, plain_cond, how)
     hot = hot_keys(big, big_key, hot_rows, weight)
     n_hot = hot.limit(max_hot_keys + 1).count()
     if n_hot == 0 or n_hot > max_hot_keys:
@@ -158,10 +167,14 @@ def merge_outer(left: DataFrame, right: DataFrame, key: str,
     left_side = ln.join(rn, F.col(lk) == F.col(rk), "left").select(
         F.col(lk).alias(key), *[_q(c) for c in lcols], *[_q(c) for c in rcols])
     left_keys = ln.select(F.col(lk).alias("__merge_seen")).distinct()
-    right_pieces = collapse_copies(rn)
-    unmatched = salted_join(right_pieces, left_keys, rk, "__merge_seen", "left_anti",
-                            salt_by=rdf.columns + [PIECE], hot_rows=hot_rows, weight=COPIES)
-    right_only = expand_copies(unmatched, rdf.columns).select(
+    if at_most(rn, hot_rows):
+        unmatched_rows = rn.join(left_keys, F.col(rk) == F.col("__merge_seen"), "left_anti")
+    else:
+        right_pieces = collapse_copies(rn)
+        unmatched = salted_join(right_pieces, left_keys, rk, "__merge_seen", "left_anti",
+                                salt_by=rdf.columns + [PIECE], hot_rows=hot_rows, weight=COPIES)
+        unmatched_rows = expand_copies(unmatched, rdf.columns)
+    right_only = unmatched_rows.select(
         F.col(rk).cast(key_type).alias(key), *null_l, *[_q(c) for c in rcols])
     parts = [left_side, right_only]
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coachlens.operators.copies import COPIES, DEFAULT_CHUNK, PIECE, collapse_copies, expand_copies
-from coachlens.operators.joins import DEFAULT_HOT_ROWS, salted_join
+from coachlens.operators.joins import DEFAULT_HOT_ROWS, at_most, salted_join
 
 
 def _q(name: str) -> Column:
@@ -22,9 +22,15 @@ def with_group_max(df: DataFrame, key: str, col: str, name: str,
     pieces (:mod:`coachlens.operators.copies`), the per-key maximum is a
     combinable aggregate over the pieces, the pieces are joined to the
     maxima with a salted join weighted by the copies they stand for, and
-    each piece is expanded back to its copies.
+    each piece is expanded back to its copies.  An input of at most
+    ``hot_rows`` rows takes the direct aggregate-and-join path.
     """
     cols = df.columns
+    if at_most(df, hot_rows):
+        maxima = (df.where(_q(key).isNotNull()).groupBy(_q(key).alias("__gm_key"))
+                  .agg(F.max(_q(col)).alias(name)))
+        joined = df.join(maxima, _q(key) == F.col("__gm_key"), "left")
+        return joined.select(*[_q(c) for c in cols], name)
     pieces = collapse_copies(df, chunk)
     maxima = (pieces.where(_q(key).isNotNull())
               .groupBy(_q(key).alias("__gm_key"))

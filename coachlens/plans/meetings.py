@@ -32,7 +32,7 @@ from coachlens.functions.columns import (
     prorated_fraction,
     threshold_flag,
 )
-from coachlens.operators.joins import DEFAULT_HOT_ROWS, checked_broadcast, salted_join
+from coachlens.operators.joins import DEFAULT_HOT_ROWS, at_most, checked_broadcast, salted_join
 
 ESTABLISHED = "established"
 CORRECTED = "corrected"
@@ -104,8 +104,9 @@ def _eligible_join(meetings: DataFrame, customers: DataFrame, semantics: str,
     if roster is not None:
         m = m.join(roster, F.col("coach_met_with_c") == F.col("coach_id"), "inner")
     c = customers.select(F.col("id").alias("__customer_id"), "fake_customer_c")
+    small_input = not meetings.isStreaming and at_most(meetings, hot_rows)
     joined = salted_join(m, c, "customer_c", "__customer_id", "inner", salt_by=["id"],
-                         hot_rows=hot_rows)
+                         hot_rows=hot_rows, row_bound=0 if small_input else None)
     return joined.where(eligibility(semantics))
 
 
