@@ -145,10 +145,11 @@ def merge_outer(left: DataFrame, right: DataFrame, key: str,
     right columns; clashing names take ``suffixes``.
 
     Spark cannot split a hot key of a full outer join, so the non-null part
-    is a left outer join (its hot keys split by adaptive execution) plus an
-    anti-join of the right side against the deduplicated left keys, done as
-    a salted join over collapsed copies because its other side is an
-    aggregate that adaptive execution cannot split against.
+    is an inner join (adaptive execution splits a key hot on either side)
+    plus, for each side, an anti-join against the other side's distinct
+    keys; on large inputs these are salted joins over collapsed copies,
+    because their other side is an aggregate that adaptive execution cannot
+    split against.
     The null-key pairs are spread over ``null_fanout`` tasks: left null rows
     get a random salt and right null rows are copied once per salt value.
     """
@@ -164,19 +165,14 @@ def merge_outer(left: DataFrame, right: DataFrame, key: str,
 
     ln = ldf.where(F.col(lk).isNotNull())
     rn = rdf.where(F.col(rk).isNotNull())
-    left_side = ln.join(rn, F.col(lk) == F.col(rk), "left").select(
+    both = ln.join(rn, F.col(lk) == F.col(rk), "inner").select(
         F.col(lk).alias(key), *[_q(c) for c in lcols], *[_q(c) for c in rcols])
-    left_keys = ln.select(F.col(lk).alias("__merge_seen")).distinct()
-    if at_most(rn, hot_rows):
-        unmatched_rows = rn.join(left_keys, F.col(rk) == F.col("__merge_seen"), "left_anti")
-    else:
-        right_pieces = collapse_copies(rn)
-        unmatched = salted_join(right_pieces, left_keys, rk, "__merge_seen", "left_anti",
-                                salt_by=rdf.columns + [PIECE], hot_rows=hot_rows, weight=COPIES)
-        unmatched_rows = expand_copies(unmatched, rdf.columns)
-    right_only = unmatched_rows.select(
-        F.col(rk).cast(key_type).alias(key), *null_l, *[_q(c) for c in rcols])
-    parts = [left_side, right_only]
+    left_only = _unmatched(ln, lk, rn.select(F.col(rk).alias("__merge_seen")).distinct(),
+                           hot_rows).select(F.col(lk).alias(key), *[_q(c) for c in lcols], *null_r)
+    right_only = _unmatched(rn, rk, ln.select(F.col(lk).alias("__merge_seen")).distinct(),
+                            hot_rows).select(F.col(rk).cast(key_type).alias(key), *null_l,
+                                             *[_q(c) for c in rcols])
+    parts = [both, left_only, right_only]
 
     l0 = ldf.where(F.col(lk).isNull())
     r0 = rdf.where(F.col(rk).isNull())
@@ -207,6 +203,16 @@ def merge_outer(left: DataFrame, right: DataFrame, key: str,
     return out
 
 
+def _unmatched(rows: DataFrame, key: str, seen: DataFrame, hot_rows: int) -> DataFrame:
+    """Rows of ``rows`` whose non-null ``key`` is not in ``seen.__merge_seen``."""
+    if at_most(rows, hot_rows):
+        return rows.join(seen, F.col(key) == F.col("__merge_seen"), "left_anti")
+    pieces = collapse_copies(rows)
+    unmatched = salted_join(pieces, seen, key, "__merge_seen", "left_anti",
+                            salt_by=rows.columns + [PIECE], hot_rows=hot_rows, weight=COPIES)
+    return expand_copies(unmatched, rows.columns)
+
+
 def align_on_key(frames: Sequence[DataFrame], key: str) -> DataFrame:
     """Put keyed results side by side over the union of their keys."""
     out = frames[0]

@@ -77,7 +77,8 @@ def _brute_merge(left, right, match_nulls):
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
 @pytest.mark.parametrize("match_nulls", [True, False])
-def test_merge_outer_matches_brute_force(spark, seed, match_nulls):
+@pytest.mark.parametrize("hot_rows", [1_000_000, 2])
+def test_merge_outer_matches_brute_force(spark, seed, match_nulls, hot_rows):
     rnd = random.Random(seed)
 
     def side(n):
@@ -86,7 +87,8 @@ def test_merge_outer_matches_brute_force(spark, seed, match_nulls):
     left, right = side(rnd.randint(0, 12)), side(rnd.randint(0, 12))
     ldf = spark.createDataFrame(left, "k long, a string")
     rdf = spark.createDataFrame(right, "k long, b string")
-    got = merge_outer(ldf, rdf, "k", match_nulls=match_nulls, null_fanout=3).collect()
+    got = merge_outer(ldf, rdf, "k", match_nulls=match_nulls, null_fanout=3,
+                      hot_rows=hot_rows).collect()
     assert sorted(map(tuple, got), key=str) == _brute_merge(left, right, match_nulls)
 
 
