@@ -151,7 +151,8 @@ def merge_outer(left: DataFrame, right: DataFrame, key: str,
     because their other side is an aggregate that adaptive execution cannot
     split against.
     The null-key pairs are spread over ``null_fanout`` tasks: left null rows
-    get a random salt and right null rows are copied once per salt value.
+    (exact copies collapsed into pieces first) get a salt from a hash of
+    their content, and right null rows are copied once per salt value.
     """
     clash = (set(left.columns) & set(right.columns)) - {key}
     lk, rk = "__merge_lk", "__merge_rk"
@@ -180,9 +181,12 @@ def merge_outer(left: DataFrame, right: DataFrame, key: str,
     if match_nulls:
         fanout = null_fanout or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
         salt = "__merge_salt"
-        l0s = l0.withColumn(salt, F.floor(F.rand(7) * fanout).cast("int"))
+        l0_pieces = collapse_copies(l0)
+        l0s = l0_pieces.withColumn(salt, F.pmod(
+            F.xxhash64(*[_q(c) for c in l0.columns], F.col(PIECE)), F.lit(fanout)).cast("int"))
         r0s = r0.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(fanout - 1))))
-        pairs = l0s.join(r0s, salt, "inner").select(
+        paired = l0s.join(r0s, salt, "inner")
+        pairs = expand_copies(paired, lcols + rcols).select(
             null_key, *[_q(c) for c in lcols], *[_q(c) for c in rcols])
         one = "__merge_one"
         r0_exists = F.broadcast(r0.select(F.lit(1).alias(one)).limit(1))
