@@ -6,6 +6,7 @@ from coachlens.operators.aggregates import (
     group_count_true,
     group_sum,
 )
+from coachlens.operators.copies import collapse_copies, expand_copies
 from coachlens.operators.filters import (
     drop_empty_rows,
     filter_equals,
@@ -16,6 +17,7 @@ from coachlens.operators.filters import (
 )
 from coachlens.operators.joins import (
     align_on_key,
+    at_most,
     checked_broadcast,
     enrich,
     join_inner,
@@ -36,11 +38,14 @@ from coachlens.operators.windows import order_by_key, with_group_max
 
 __all__ = [
     "align_on_key",
+    "at_most",
     "checked_broadcast",
+    "collapse_copies",
     "drop_column_range",
     "drop_columns",
     "drop_empty_rows",
     "enrich",
+    "expand_copies",
     "filter_equals",
     "filter_in",
     "filter_since",
