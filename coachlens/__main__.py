@@ -37,6 +37,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--coach-id")
     parser.add_argument("--meetings-target", type=float)
     parser.add_argument("--outcomes-target", type=float)
+    parser.add_argument("--hot-rows", type=int,
+                        help="rows one key may have before its joins are split")
     parser.add_argument("--out", help="folder for report files")
     parser.add_argument("--save", help="write the returned table as Parquet here")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
@@ -46,7 +48,8 @@ def main(argv: list[str] | None = None) -> None:
     overrides = {k: v for k, v in {
         "as_of": args.as_of, "year_start": args.year_start, "since": args.since,
         "coach_id": args.coach_id, "meetings_target": args.meetings_target,
-        "outcomes_target": args.outcomes_target}.items() if v is not None}
+        "outcomes_target": args.outcomes_target, "hot_rows": args.hot_rows}.items()
+        if v is not None}
     params = dataclasses.replace(jobs.DEFAULTS, **overrides)
     spark = build_session(master=args.master)
     job = registry[args.job]

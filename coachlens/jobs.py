@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coachlens.operators.joins import DEFAULT_HOT_ROWS
 from coachlens.plans import approx as ap
 from coachlens.plans import credit_pulls as cp
 from coachlens.plans import customers as cu
@@ -31,7 +32,8 @@ from coachlens.sources.tables import load_table
 
 @dataclass(frozen=True)
 class RunParameters:
-    """Run date, reporting year, outcome cutoff, single-coach roster and targets."""
+    """Run date, reporting year, outcome cutoff, single-coach roster, targets,
+    and the number of rows one customer may have before its joins are split."""
 
     as_of: dt.date = dt.date(2019, 6, 21)
     year_start: dt.date = dt.date(2019, 1, 1)
@@ -41,6 +43,7 @@ class RunParameters:
     outcomes_target: float = 235
     window_days: int = 14
     stale_months: int = 6
+    hot_rows: int = DEFAULT_HOT_ROWS
 
 
 DEFAULTS = RunParameters()
@@ -50,9 +53,9 @@ def _load(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [load_table(spark, folder, n) for n in names]
 
 
-def _clean(spark, folder, semantics=mt.ESTABLISHED) -> DataFrame:
+def _clean(spark, folder, semantics=mt.ESTABLISHED, p: RunParameters = DEFAULTS) -> DataFrame:
     meetings, customers, coaches = _load(spark, folder, "crm_meetings", "crm_customers", "coaches")
-    return mt.clean_meetings(meetings, customers, coaches, semantics)
+    return mt.clean_meetings(meetings, customers, coaches, semantics, hot_rows=p.hot_rows)
 
 
 def _out(spark, out_base):
@@ -78,93 +81,94 @@ def cash_value_sheet_load(spark, folder):
 
 # Service delivery --------------------------------------------------------
 
-def eligible_meetings_raw(spark, folder):
+def eligible_meetings_raw(spark, folder, p: RunParameters = DEFAULTS):
     """Meetings joined to existing customers and kept by the established eligibility predicate."""
     meetings, customers = _load(spark, folder, "crm_meetings", "crm_customers")
-    return mt.eligible_meetings(meetings, customers)
+    return mt.eligible_meetings(meetings, customers, hot_rows=p.hot_rows)
 
 
-def clean_meetings(spark, folder):
+def clean_meetings(spark, folder, p: RunParameters = DEFAULTS):
     """Eligible meetings of roster coaches with 0/1 outcome columns and coach names."""
-    return _clean(spark, folder)
+    return _clean(spark, folder, p=p)
 
 
-def clean_meetings_corrected(spark, folder):
+def clean_meetings_corrected(spark, folder, p: RunParameters = DEFAULTS):
     """Cleaned meetings under the corrected eligibility: attended, one of six types, real customer."""
-    return _clean(spark, folder, mt.CORRECTED)
+    return _clean(spark, folder, mt.CORRECTED, p)
 
 
-def customer_mission_flags(spark, folder):
+def customer_mission_flags(spark, folder, p: RunParameters = DEFAULTS):
     """Per-customer outcome sums and mission flags (an outcome counts when its sum is exactly one)."""
-    return mt.customer_mission_flags(_clean(spark, folder))
+    return mt.customer_mission_flags(_clean(spark, folder, p=p))
 
 
-def customer_mission_flags_corrected(spark, folder):
+def customer_mission_flags_corrected(spark, folder, p: RunParameters = DEFAULTS):
     """Per-customer outcome sums and mission flags where reaching an outcome at least once counts."""
-    return mt.customer_mission_flags(_clean(spark, folder, mt.CORRECTED), mt.CORRECTED)
+    return mt.customer_mission_flags(_clean(spark, folder, mt.CORRECTED, p), mt.CORRECTED)
 
 
-def mission_master(spark, folder):
+def mission_master(spark, folder, p: RunParameters = DEFAULTS):
     """Cleaned meetings, each with its customer's all-time mission flags."""
-    return mt.mission_master(_clean(spark, folder))
+    return mt.mission_master(_clean(spark, folder, p=p), hot_rows=p.hot_rows)
 
 
-def mission_master_corrected(spark, folder):
+def mission_master_corrected(spark, folder, p: RunParameters = DEFAULTS):
     """Corrected cleaned meetings, each with its customer's at-least-once mission flags."""
-    return mt.mission_master(_clean(spark, folder, mt.CORRECTED), mt.CORRECTED)
+    return mt.mission_master(_clean(spark, folder, mt.CORRECTED, p), mt.CORRECTED,
+                             hot_rows=p.hot_rows)
 
 
-def coach_scorecard(spark, folder):
+def coach_scorecard(spark, folder, p: RunParameters = DEFAULTS):
     """All-time coach scorecard: outcome totals, meetings of achieving customers, customers, meetings."""
-    return mt.coach_scorecard(_clean(spark, folder))
+    return mt.coach_scorecard(_clean(spark, folder, p=p))
 
 
-def coach_scorecard_corrected(spark, folder):
+def coach_scorecard_corrected(spark, folder, p: RunParameters = DEFAULTS):
     """All-time coach scorecard counting distinct achieving customers."""
-    return mt.coach_scorecard(_clean(spark, folder, mt.CORRECTED), mt.CORRECTED)
+    return mt.coach_scorecard(_clean(spark, folder, mt.CORRECTED, p), mt.CORRECTED)
 
 
-def coach_scorecard_by_month(spark, folder):
+def coach_scorecard_by_month(spark, folder, p: RunParameters = DEFAULTS):
     """The coach scorecard per calendar month, for trends over the whole history."""
-    return mt.coach_scorecard_by_month(_clean(spark, folder))
+    return mt.coach_scorecard_by_month(_clean(spark, folder, p=p))
 
 
 def trailing_master_rows(spark, folder, p: RunParameters = DEFAULTS):
     """Mission-master rows from midnight fourteen days before the run date onward."""
-    return mt.trailing_master_rows(mt.mission_master(_clean(spark, folder)), p.as_of, p.window_days)
+    return mt.trailing_master_rows(mt.mission_master(_clean(spark, folder, p=p), hot_rows=p.hot_rows), p.as_of, p.window_days)
 
 
 def trailing_scorecard(spark, folder, p: RunParameters = DEFAULTS):
     """The coach scorecard over meetings from fourteen days before the run date onward."""
-    return mt.trailing_scorecard(_clean(spark, folder), p.as_of, p.window_days)
+    return mt.trailing_scorecard(_clean(spark, folder, p=p), p.as_of, p.window_days)
 
 
 def trailing_scorecard_bounded(spark, folder, p: RunParameters = DEFAULTS):
     """The trailing scorecard closed at the end of the run date."""
-    return mt.trailing_scorecard(_clean(spark, folder), p.as_of, p.window_days, bounded=True)
+    return mt.trailing_scorecard(_clean(spark, folder, p=p), p.as_of, p.window_days, bounded=True)
 
 
 def trailing_scorecard_corrected(spark, folder, p: RunParameters = DEFAULTS):
     """The corrected scorecard over the trailing fourteen-day window."""
-    return mt.trailing_scorecard(_clean(spark, folder, mt.CORRECTED), p.as_of, p.window_days,
+    return mt.trailing_scorecard(_clean(spark, folder, mt.CORRECTED, p), p.as_of, p.window_days,
                                  semantics=mt.CORRECTED)
 
 
 def target_pacing(spark, folder, p: RunParameters = DEFAULTS):
     """All-time meetings and outcomes per coach against prorated annual targets."""
-    return mt.target_pacing(_clean(spark, folder), p.as_of, p.year_start,
+    return mt.target_pacing(_clean(spark, folder, p=p), p.as_of, p.year_start,
                             p.meetings_target, p.outcomes_target)
 
 
 def target_pacing_corrected(spark, folder, p: RunParameters = DEFAULTS):
     """Pacing computed from the corrected scorecard."""
-    return mt.target_pacing(_clean(spark, folder, mt.CORRECTED), p.as_of, p.year_start,
+    return mt.target_pacing(_clean(spark, folder, mt.CORRECTED, p), p.as_of, p.year_start,
                             p.meetings_target, p.outcomes_target, semantics=mt.CORRECTED)
 
 
 def target_pacing_year_to_date(spark, folder, p: RunParameters = DEFAULTS):
     """Pacing that compares only this year's meetings and outcomes with the prorated targets."""
-    return mt.target_pacing_year_to_date(_clean(spark, folder), p.as_of, p.year_start,
+    return mt.target_pacing_year_to_date(_clean(spark, folder, p=p), p.as_of, p.year_start,
                                          p.meetings_target, p.outcomes_target)
 
 
@@ -173,47 +177,47 @@ def service_delivery_report(spark, folder, p: RunParameters = DEFAULTS, out_base
     meetings, customers, coaches = _load(spark, folder, "crm_meetings", "crm_customers", "coaches")
     stages = rp.service_delivery_report(
         meetings, customers, coaches, _out(spark, out_base), p.as_of, p.year_start,
-        p.meetings_target, p.outcomes_target, p.window_days)
+        p.meetings_target, p.outcomes_target, p.window_days, hot_rows=p.hot_rows)
     return stages["pacing"]
 
 
 # Customer views ----------------------------------------------------------
 
-def achieving_customers(spark, folder):
+def achieving_customers(spark, folder, p: RunParameters = DEFAULTS):
     """Customers flagged as achieving mission, with their record details and coaching breadth."""
     customers = load_table(spark, folder, "crm_customers")
-    return cu.achieving_customers(_clean(spark, folder), customers)
+    return cu.achieving_customers(_clean(spark, folder, p=p), customers)
 
 
-def first_outcome_dates(spark, folder):
+def first_outcome_dates(spark, folder, p: RunParameters = DEFAULTS):
     """Per customer, the first meeting time at which each outcome was reached."""
-    return cu.first_outcome_dates(_clean(spark, folder))
+    return cu.first_outcome_dates(_clean(spark, folder, p=p))
 
 
-def first_meeting_per_customer(spark, folder):
+def first_meeting_per_customer(spark, folder, p: RunParameters = DEFAULTS):
     """Each customer's earliest cleaned meeting."""
-    return cu.first_meeting_per_customer(_clean(spark, folder))
+    return cu.first_meeting_per_customer(_clean(spark, folder, p=p))
 
 
-def mission_achieved_date(spark, folder):
+def mission_achieved_date(spark, folder, p: RunParameters = DEFAULTS):
     """For each achieving customer, the meeting by which both kinds of outcome had occurred."""
-    return cu.mission_achieved_date(_clean(spark, folder, mt.CORRECTED))
+    return cu.mission_achieved_date(_clean(spark, folder, mt.CORRECTED, p))
 
 
-def customers_shared_across_coaches(spark, folder):
+def customers_shared_across_coaches(spark, folder, p: RunParameters = DEFAULTS):
     """Customers whose cleaned meetings involve two or more coaches."""
-    return cu.customers_shared_across_coaches(_clean(spark, folder))
+    return cu.customers_shared_across_coaches(_clean(spark, folder, p=p))
 
 
-def customers_without_eligible_meetings(spark, folder):
+def customers_without_eligible_meetings(spark, folder, p: RunParameters = DEFAULTS):
     """Real customers of roster coaches without any cleaned meeting: a follow-up list."""
     customers, coaches = _load(spark, folder, "crm_customers", "coaches")
-    return cu.customers_without_eligible_meetings(customers, coaches, _clean(spark, folder))
+    return cu.customers_without_eligible_meetings(customers, coaches, _clean(spark, folder, p=p))
 
 
 def rolling_14_day_meetings(spark, folder, p: RunParameters = DEFAULTS):
     """Per coach and day of the year so far, meetings and customers in the fourteen days ending that day."""
-    return cu.rolling_meetings(_clean(spark, folder), p.year_start, p.as_of, p.window_days)
+    return cu.rolling_meetings(_clean(spark, folder, p=p), p.year_start, p.as_of, p.window_days)
 
 
 # Rosters -----------------------------------------------------------------
@@ -255,7 +259,8 @@ def approx_credit_change_quantiles(spark, folder):
 def credit_pull_recency(spark, folder, p: RunParameters = DEFAULTS, out_base=None):
     """Every credit pull by an active coach with the participant's last pull and its age; writes a dated CSV."""
     touchpoints, coaches = _load(spark, folder, "touchpoints", "coaches")
-    return rp.credit_pull_report(touchpoints, coaches, _out(spark, out_base), p.as_of)
+    return rp.credit_pull_report(touchpoints, coaches, _out(spark, out_base), p.as_of,
+                                 hot_rows=p.hot_rows)
 
 
 def active_coach_touchpoints(spark, folder):
@@ -298,20 +303,21 @@ def recent_banking_outcomes(spark, folder, p: RunParameters = DEFAULTS):
 
 def all_outcomes(spark, folder, p: RunParameters = DEFAULTS):
     """Full outer merge of the trimmed exports on subject; null subject ids pair with each other."""
-    return oc.all_outcomes(*_load(spark, folder, "outcome_sheet", "cash_value_sheet"), p.since)
+    return oc.all_outcomes(*_load(spark, folder, "outcome_sheet", "cash_value_sheet"), p.since,
+                           hot_rows=p.hot_rows)
 
 
 def all_outcomes_sql_nulls(spark, folder, p: RunParameters = DEFAULTS):
     """The outcome merge with SQL key semantics: null subject ids never match."""
     return oc.all_outcomes(*_load(spark, folder, "outcome_sheet", "cash_value_sheet"), p.since,
-                           match_nulls=False)
+                           match_nulls=False, hot_rows=p.hot_rows)
 
 
 def all_outcomes_in_year(spark, folder, p: RunParameters = DEFAULTS):
     """The outcome merge with the cutoff closed at the end of the year."""
     until = dt.date(p.since.year + 1, 1, 1)
     return oc.all_outcomes(*_load(spark, folder, "outcome_sheet", "cash_value_sheet"), p.since,
-                           until)
+                           until, hot_rows=p.hot_rows)
 
 
 def outcome_flags(spark, folder, p: RunParameters = DEFAULTS):
@@ -333,7 +339,7 @@ def clinic_outcomes_report(spark, folder, p: RunParameters = DEFAULTS, out_base=
     """The outcome workbook end to end: writes both sheets and returns the flag sheet."""
     outcome_sheet, cash_values = _load(spark, folder, "outcome_sheet", "cash_value_sheet")
     return rp.clinic_outcomes_report(outcome_sheet, cash_values, _out(spark, out_base),
-                                     p.since, p.as_of)
+                                     p.since, p.as_of, hot_rows=p.hot_rows)
 
 
 # Data quality ------------------------------------------------------------
@@ -374,9 +380,9 @@ def noncanonical_picklist_values(spark, folder):
     return qa.noncanonical_picklist_values(*_load(spark, folder, "crm_meetings", "touchpoints"))
 
 
-def approx_customers_by_coach(spark, folder):
+def approx_customers_by_coach(spark, folder, p: RunParameters = DEFAULTS):
     """Approximate distinct customers per coach over the cleaned meetings."""
-    return ap.approx_customers_by_coach(_clean(spark, folder))
+    return ap.approx_customers_by_coach(_clean(spark, folder, p=p))
 
 
 # Streaming ---------------------------------------------------------------

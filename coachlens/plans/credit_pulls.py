@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coachlens.functions.columns import days_since, status_in
-from coachlens.operators.joins import checked_broadcast
+from coachlens.operators.joins import DEFAULT_HOT_ROWS, checked_broadcast
 from coachlens.operators.windows import with_group_max
 
 # Credit-history statuses that mean a credit report was pulled.
@@ -52,14 +52,16 @@ def credit_pulls(touchpoints: DataFrame, coaches: DataFrame) -> DataFrame:
         status_in("credit_status", PULLED_STATUSES))
 
 
-def credit_pull_recency(touchpoints: DataFrame, coaches: DataFrame, as_of: dt.date) -> DataFrame:
+def credit_pull_recency(touchpoints: DataFrame, coaches: DataFrame, as_of: dt.date,
+                        hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Every pull with the participant's latest pull date and its age in days.
 
     Age is measured to midnight of ``as_of`` in fractional days, negative
     for pulls after that instant.  A null participant gets a null last pull.
     """
     pulls = credit_pulls(touchpoints, coaches)
-    with_last = with_group_max(pulls, "participant_id", "meeting_date", "last_pull_date")
+    with_last = with_group_max(pulls, "participant_id", "meeting_date", "last_pull_date",
+                               hot_rows=hot_rows)
     return with_last.select(
         "participant_id", "name", "coach", "monthly_wages", "monthly_nonearned_income",
         F.col("meeting_date").alias("pull_date"), "last_pull_date",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from coachlens.functions.columns import any_present
 from coachlens.operators.filters import filter_since
-from coachlens.operators.joins import merge_outer
+from coachlens.operators.joins import DEFAULT_HOT_ROWS, merge_outer
 from coachlens.operators.projection import drop_column_range, drop_columns
 
 OUTCOME_DATES = (
@@ -54,7 +54,8 @@ def recent_banking_outcomes(cash_value_sheet: DataFrame, since: dt.date,
 
 
 def all_outcomes(outcome_sheet: DataFrame, cash_value_sheet: DataFrame, since: dt.date,
-                 until: dt.date | None = None, match_nulls: bool = True) -> DataFrame:
+                 until: dt.date | None = None, match_nulls: bool = True,
+                 hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Full outer merge of the trimmed exports on subject_id.
 
     ``match_nulls`` pairs null subject ids with each other; without it they
@@ -63,7 +64,7 @@ def all_outcomes(outcome_sheet: DataFrame, cash_value_sheet: DataFrame, since: d
     """
     left = recent_outcome_subjects(outcome_sheet, since, until)
     right = recent_banking_outcomes(cash_value_sheet, since, until)
-    return merge_outer(left, right, "subject_id", match_nulls=match_nulls)
+    return merge_outer(left, right, "subject_id", match_nulls=match_nulls, hot_rows=hot_rows)
 
 
 def outcome_flags(merged: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from coachlens.plans import credit_pulls as cp
 from coachlens.plans import meetings as mt
 from coachlens.plans import outcomes as oc
 from coachlens.plans import rosters as rs
+from coachlens.operators.joins import DEFAULT_HOT_ROWS
 from coachlens.operators.row_index import with_row_index
 from coachlens.sources.exports import CSV_READ_OPTIONS
 from coachlens.sources.sinks import dated_path, snapshot, write_csv, write_dated
@@ -28,7 +29,8 @@ from coachlens.sources.sinks import dated_path, snapshot, write_csv, write_dated
 def service_delivery_report(meetings: DataFrame, customers: DataFrame, coaches: DataFrame,
                             out_base: str, as_of: dt.date, year_start: dt.date,
                             meetings_target: float = 640, outcomes_target: float = 235,
-                            days: int = 14, headers: bool = False) -> dict[str, DataFrame]:
+                            days: int = 14, headers: bool = False,
+                            hot_rows: int = DEFAULT_HOT_ROWS) -> dict[str, DataFrame]:
     """The biweekly coach report, established semantics throughout.
 
     Writes under ``{out_base}/service_delivery_{as_of}``: Parquet snapshots
@@ -45,9 +47,9 @@ def service_delivery_report(meetings: DataFrame, customers: DataFrame, coaches:
     """
     names = labels.SERVICE_DELIVERY if headers else None
     base = dated_path(out_base, "service_delivery", as_of)
-    raw = snapshot(mt.eligible_meetings(meetings, customers), base, "raw")
+    raw = snapshot(mt.eligible_meetings(meetings, customers, hot_rows=hot_rows), base, "raw")
     cleaned = snapshot(mt.clean_from_eligible(raw, coaches), base, "cleaned")
-    master = snapshot(mt.mission_master(cleaned), base, "master")
+    master = snapshot(mt.mission_master(cleaned, hot_rows=hot_rows), base, "master")
     table1 = mt.coach_scorecard(cleaned)
     trailing_rows = mt.trailing_master_rows(master, as_of, days)
     table2 = mt.trailing_scorecard(cleaned, as_of, days)
@@ -86,7 +88,8 @@ def _write_indexed_stages(raw: DataFrame, cleaned: DataFrame, master: DataFrame,
 
 def clinic_outcomes_report(outcome_sheet: DataFrame, cash_value_sheet: DataFrame,
                            out_base: str, since: dt.date, as_of: dt.date,
-                           until: dt.date | None = None, fmt: str = "parquet") -> DataFrame:
+                           until: dt.date | None = None, fmt: str = "parquet",
+                           hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """The outcome workbook: sheets ``all_outcomes`` and ``01_outcomes`` as two
     datasets under ``{out_base}/clinic_outcomes_{as_of}``.
 
@@ -95,7 +98,7 @@ def clinic_outcomes_report(outcome_sheet: DataFrame, cash_value_sheet: DataFrame
     """
     spark = outcome_sheet.sparkSession
     folder = dated_path(out_base, "clinic_outcomes", as_of)
-    merged = oc.all_outcomes(outcome_sheet, cash_value_sheet, since, until)
+    merged = oc.all_outcomes(outcome_sheet, cash_value_sheet, since, until, hot_rows=hot_rows)
     _write(merged, f"{folder}/all_outcomes", fmt)
     saved = _read(spark, f"{folder}/all_outcomes", fmt, merged.schema)
     flags = oc.outcome_flags(saved)
@@ -118,10 +121,11 @@ def _read(spark, path: str, fmt: str, schema) -> DataFrame:
 
 
 def credit_pull_report(touchpoints: DataFrame, coaches: DataFrame, out_base: str,
-                       as_of: dt.date, headers: bool = False) -> DataFrame:
+                       as_of: dt.date, headers: bool = False,
+                       hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Every credit pull with its participant's last pull age, written as
     CSV named after the run date (no row number)."""
-    pulls = cp.credit_pull_recency(touchpoints, coaches, as_of)
+    pulls = cp.credit_pull_recency(touchpoints, coaches, as_of, hot_rows)
     write_dated(labelled(pulls, labels.CREDIT_PULLS if headers else None), out_base,
                 "credit_pulls", as_of)
     return pulls

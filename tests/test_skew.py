@@ -1,14 +1,17 @@
-"""A customer holding a large share of all meetings does not end up in one task.
+"""A key holding a large share of all rows does not end up in one task.
 
-The meeting-customer join relies on adaptive execution to split the hot
-customer's shuffle partition; scorecards never shuffle meetings by customer.
-Thresholds are lowered so that the split shows at test scale.
+Adaptive execution splits a hot partition of a plain join; where it cannot,
+the jobs split hot keys with salted joins, and scorecards never shuffle
+meetings by customer.  Thresholds are lowered so that the splits show at
+test scale, and the jobs still return exactly what their reference SQL
+states.
 """
 
 import contextlib
 import io
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from coachlens.plans import meetings as mt
@@ -110,3 +113,20 @@ def test_master_with_salted_flags_join(spark):
     salted = mt.mission_master(clean, hot_rows=hot_rows)
     plain = mt.mission_master(clean, hot_rows=10 ** 12)
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+
+
+SALTED_JOBS = ["eligible_meetings_raw", "mission_master", "coach_scorecard",
+               "credit_pull_recency", "all_outcomes", "outcome_flags", "trailing_master_rows"]
+
+
+@pytest.mark.parametrize("name", SALTED_JOBS)
+def test_jobs_with_split_hot_keys_match_reference_sql(spark, name):
+    import dataclasses
+
+    from coachlens import jobs
+    from coachlens.plans import sql as reference_sql
+    from tests.compare import duck, duck_rows, spark_rows
+    folder = os.path.join(data_root(), "sf0.01")
+    params = dataclasses.replace(jobs.DEFAULTS, hot_rows=40)
+    got = spark_rows(getattr(jobs, name)(spark, folder, p=params))
+    assert got == duck_rows(duck(folder), reference_sql.load(name))
