@@ -215,6 +215,12 @@ def customers_without_eligible_meetings(spark, folder, p: RunParameters = DEFAUL
     return cu.customers_without_eligible_meetings(customers, coaches, _clean(spark, folder, p=p))
 
 
+def inactive_customers(spark, folder, p: RunParameters = DEFAULTS):
+    """Real customers of roster coaches whose last attended meeting is over 90 days old."""
+    meetings, customers, coaches = _load(spark, folder, "crm_meetings", "crm_customers", "coaches")
+    return cu.inactive_customers(meetings, customers, coaches, p.as_of)
+
+
 def rolling_14_day_meetings(spark, folder, p: RunParameters = DEFAULTS):
     """Per coach and day of the year so far, meetings and customers in the fourteen days ending that day."""
     return cu.rolling_meetings(_clean(spark, folder, p=p), p.year_start, p.as_of, p.window_days)

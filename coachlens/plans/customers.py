@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coachlens.functions.columns import as_midnight, days_since
 from coachlens.operators.aggregates import first_per_key
 from coachlens.operators.joins import checked_broadcast
 from coachlens.plans.meetings import (
@@ -140,3 +141,28 @@ def rolling_meetings(clean: DataFrame, year_start: dt.date, as_of: dt.date,
         "coach", "day",
         F.coalesce(found["meetings"], F.lit(0)).cast("long").alias("meetings"),
         F.coalesce(found["customers"], F.lit(0)).cast("long").alias("customers"))
+
+
+def inactive_customers(meetings: DataFrame, customers: DataFrame, coaches: DataFrame,
+                       as_of: dt.date, days: int = 90) -> DataFrame:
+    """Real customers of roster coaches whose last attended meeting is old.
+
+    A follow-up list: customers whose primary coach is on the roster, who
+    attended at least one meeting (with any coach) by the end of ``as_of``,
+    and whose latest such meeting lies before midnight ``days`` days before
+    ``as_of``.  ``days_since`` is the fractional days from that meeting to
+    midnight of ``as_of``.  Meetings are reduced to one row per customer
+    (map-side) before the join.
+    """
+    upto = meetings.where((F.col("status_c") == "Attended")
+                          & (F.col("date_time_c") < as_midnight(as_of + dt.timedelta(days=1)))
+                          & F.col("customer_c").isNotNull())
+    last = upto.groupBy(F.col("customer_c").alias("__last_customer")).agg(
+        F.max("date_time_c").alias("last_attended"))
+    roster = checked_broadcast(roster_map(coaches))
+    mine = (customers.where(F.col("fake_customer_c") == F.lit(False))
+            .join(roster, F.col("primary_coach_c") == F.col("coach_id"), "inner"))
+    joined = mine.join(last, F.col("id") == F.col("__last_customer"), "inner")
+    stale = joined.where(F.col("last_attended") < as_midnight(as_of - dt.timedelta(days=days)))
+    return stale.select("id", "name", F.col("coach").alias("primary_coach"), "last_attended",
+                        days_since("last_attended", as_of).alias("days_since"))
