@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coachlens.operators.joins import DEFAULT_HOT_ROWS
+from coachlens.operators.joins import DEFAULT_HOT_ROWS, at_most
 from coachlens.plans import approx as ap
 from coachlens.plans import credit_pulls as cp
 from coachlens.plans import customers as cu
@@ -58,6 +58,13 @@ def _clean(spark, folder, semantics=mt.ESTABLISHED, p: RunParameters = DEFAULTS)
     return mt.clean_meetings(meetings, customers, coaches, semantics, hot_rows=p.hot_rows)
 
 
+def _master(spark, folder, semantics=mt.ESTABLISHED, p: RunParameters = DEFAULTS) -> DataFrame:
+    meetings = load_table(spark, folder, "crm_meetings")
+    bound = 0 if at_most(meetings, p.hot_rows) else None
+    return mt.mission_master(_clean(spark, folder, semantics, p), semantics,
+                             hot_rows=p.hot_rows, row_bound=bound)
+
+
 def _out(spark, out_base):
     return out_base or shared_path(spark, "reports")
 
@@ -109,13 +116,12 @@ def customer_mission_flags_corrected(spark, folder, p: RunParameters = DEFAULTS)
 
 def mission_master(spark, folder, p: RunParameters = DEFAULTS):
     """Cleaned meetings, each with its customer's all-time mission flags."""
-    return mt.mission_master(_clean(spark, folder, p=p), hot_rows=p.hot_rows)
+    return _master(spark, folder, p=p)
 
 
 def mission_master_corrected(spark, folder, p: RunParameters = DEFAULTS):
     """Corrected cleaned meetings, each with its customer's at-least-once mission flags."""
-    return mt.mission_master(_clean(spark, folder, mt.CORRECTED, p), mt.CORRECTED,
-                             hot_rows=p.hot_rows)
+    return _master(spark, folder, mt.CORRECTED, p)
 
 
 def coach_scorecard(spark, folder, p: RunParameters = DEFAULTS):
@@ -135,7 +141,7 @@ def coach_scorecard_by_month(spark, folder, p: RunParameters = DEFAULTS):
 
 def trailing_master_rows(spark, folder, p: RunParameters = DEFAULTS):
     """Mission-master rows from midnight fourteen days before the run date onward."""
-    return mt.trailing_master_rows(mt.mission_master(_clean(spark, folder, p=p), hot_rows=p.hot_rows), p.as_of, p.window_days)
+    return mt.trailing_master_rows(_master(spark, folder, p=p), p.as_of, p.window_days)
 
 
 def trailing_scorecard(spark, folder, p: RunParameters = DEFAULTS):

@@ -217,17 +217,20 @@ def customer_mission_flags(clean: DataFrame, semantics: str = ESTABLISHED) -> Da
 
 
 def mission_master(clean: DataFrame, semantics: str = ESTABLISHED,
-                   flags: DataFrame | None = None, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                   flags: DataFrame | None = None, hot_rows: int = DEFAULT_HOT_ROWS,
+                   row_bound: int | None = None) -> DataFrame:
     """Cleaned meetings, each carrying its customer's all-time mission flags.
 
     The flags are joined back with a salted join: adaptive execution cannot
     split this join, because its other side is an aggregate of the same
-    meetings rather than a shuffle of its own.
+    meetings rather than a shuffle of its own.  ``row_bound``, when known
+    (say, the size of the meeting table), spares the check whether any
+    customer can be hot.
     """
     flags = flags if flags is not None else customer_mission_flags(clean, semantics)
     per_customer = flags.select(F.col("customer_c").alias("__flag_customer"), *FLAG_COLUMNS)
     joined = salted_join(clean, per_customer, "customer_c", "__flag_customer", "inner",
-                         salt_by=["id"], hot_rows=hot_rows)
+                         salt_by=["id"], hot_rows=hot_rows, row_bound=row_bound)
     return joined.select(*CLEAN_COLUMNS, *FLAG_COLUMNS)
 
 

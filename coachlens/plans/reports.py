@@ -20,7 +20,7 @@ from coachlens.plans import credit_pulls as cp
 from coachlens.plans import meetings as mt
 from coachlens.plans import outcomes as oc
 from coachlens.plans import rosters as rs
-from coachlens.operators.joins import DEFAULT_HOT_ROWS
+from coachlens.operators.joins import DEFAULT_HOT_ROWS, at_most
 from coachlens.operators.row_index import with_row_index
 from coachlens.sources.exports import CSV_READ_OPTIONS
 from coachlens.sources.sinks import dated_path, snapshot, write_csv, write_dated
@@ -49,7 +49,9 @@ def service_delivery_report(meetings: DataFrame, customers: DataFrame, coaches:
     base = dated_path(out_base, "service_delivery", as_of)
     raw = snapshot(mt.eligible_meetings(meetings, customers, hot_rows=hot_rows), base, "raw")
     cleaned = snapshot(mt.clean_from_eligible(raw, coaches), base, "cleaned")
-    master = snapshot(mt.mission_master(cleaned, hot_rows=hot_rows), base, "master")
+    bound = 0 if at_most(meetings, hot_rows) else None
+    master = snapshot(mt.mission_master(cleaned, hot_rows=hot_rows, row_bound=bound),
+                      base, "master")
     table1 = mt.coach_scorecard(cleaned)
     trailing_rows = mt.trailing_master_rows(master, as_of, days)
     table2 = mt.trailing_scorecard(cleaned, as_of, days)
