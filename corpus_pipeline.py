@@ -23,14 +23,16 @@ from coachlens.session import shared_path
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language: null texts and those without letters."""
-    predicted = identify_language(docs, language_profiles(docs), keep=docs.columns)
-    return predicted.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    plain = [f"column_{i}" for i in range(len(docs.columns))]  # no name clashes with a result
+    text = plain[docs.columns.index("text")]
+    predicted = identify_language(docs.toDF(*plain), language_profiles(docs), text_column=text, keep=plain)
+    return predicted.where(F.col("lang_pred") != UNKNOWN).select(plain).toDF(*docs.columns)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the newest of each group of equal texts."""
-    others = [F.col(c) for c in docs.columns if c != "doc_id"]
-    return exact_duplicates(docs, carry=others).where("kept").select(docs.columns)
+    row = F.struct(*docs.columns).alias("document")
+    return exact_duplicates(docs, carry=[row]).where("kept").select("document.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,8 +44,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each source's share; a document that is taken several times becomes as many rows."""
     taken = mix_sources(docs).where("repeats > 0").select(F.col("doc_id").alias("taken_id"), "repeats")
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "repeats"))).select(docs.columns))
+    times = F.explode(F.sequence(F.lit(1), taken["repeats"])).alias("taken_copy")
+    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"]))
+            .select(*[docs[c] for c in docs.columns], times).drop("taken_copy"))
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
