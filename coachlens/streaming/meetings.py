@@ -7,7 +7,8 @@ in a checkpoint folder, so a stopped query resumes without losing or
 repeating rows.  No watermark is set: late records are never discarded.
 
 - ``clean_meetings``: cleaned rows appended to a Parquet table (the file
-  sink commits each micro-batch exactly once).
+  sink commits each micro-batch exactly once).  ``hot``, in this and the other
+  meeting queries, holds the customers whose join is to be split.
 - ``coach_scorecard``: per-(customer, coach) totals kept as streaming state;
   after each micro-batch the scorecard is recomputed from that state (one
   row per customer and coach, far smaller than the meetings) and the output
@@ -20,14 +21,12 @@ repeating rows.  No watermark is set: late records are never discarded.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coachlens import schemas
-from coachlens.functions.columns import days_since, status_in
+from coachlens.functions.columns import status_in
 from coachlens.plans import meetings as mt
 from coachlens.plans.credit_pulls import PULLED_STATUSES, active_export_names
 from coachlens.operators.joins import checked_broadcast
@@ -50,25 +49,19 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 def clean_meetings(stream: DataFrame, customers: DataFrame, coaches: DataFrame,
                    output: str, checkpoint: str, semantics: str = mt.ESTABLISHED,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True, hot: DataFrame | None = None) -> StreamingQuery:
     """Append cleaned meetings to the Parquet table at ``output``."""
-    cleaned = mt.clean_meetings(stream, customers, coaches, semantics)
+    cleaned = mt.clean_meetings(stream, customers, coaches, semantics, hot=hot)
     writer = (cleaned.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", output))
     return _run(writer, available_now)
 
 
-def _replace(output: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
-    return write
-
-
 def coach_scorecard(stream: DataFrame, customers: DataFrame, coaches: DataFrame,
                     output: str, checkpoint: str, semantics: str = mt.ESTABLISHED,
-                    available_now: bool = True) -> StreamingQuery:
+                    available_now: bool = True, hot: DataFrame | None = None) -> StreamingQuery:
     """Keep the all-time coach scorecard at ``output`` current."""
-    pairs = mt.customer_coach_totals(mt.clean_meetings(stream, customers, coaches, semantics))
+    pairs = mt.customer_coach_totals(mt.clean_meetings(stream, customers, coaches, semantics, hot=hot))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         mt.scorecard_from_pairs(batch, semantics).write.mode("overwrite").parquet(output)
@@ -80,13 +73,13 @@ def coach_scorecard(stream: DataFrame, customers: DataFrame, coaches: DataFrame,
 
 def daily_meetings_by_coach(stream: DataFrame, customers: DataFrame, coaches: DataFrame,
                             output: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, hot: DataFrame | None = None) -> StreamingQuery:
     """Per coach and calendar day: cleaned meetings and outcomes, upserted at ``output``.
 
     Each micro-batch emits the (coach, day) rows whose totals changed,
     however late or early their meetings arrive, and upserts them.
     """
-    cleaned = mt.clean_meetings(stream, customers, coaches).where(
+    cleaned = mt.clean_meetings(stream, customers, coaches, hot=hot).where(
         F.col("date_time_c").isNotNull())
     outcomes = sum((F.coalesce(F.col(o), F.lit(0)) for o in mt.OUTCOMES[1:]),
                    F.coalesce(F.col(mt.OUTCOMES[0]), F.lit(0)))
@@ -94,16 +87,18 @@ def daily_meetings_by_coach(stream: DataFrame, customers: DataFrame, coaches: Da
         F.count(F.lit(1)).alias("meetings"), F.sum(outcomes).cast("long").alias("outcomes"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, output, ["coach", "day"])
+        upsert(batch, output, batch_id)
 
     writer = (daily.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
-def last_pull(stream: DataFrame, coaches: DataFrame, as_of: dt.date, output: str,
+def last_pull(stream: DataFrame, coaches: DataFrame, output: str,
               checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Per participant: latest credit pull by an active coach, pull rows, age at ``as_of``.
+    """Per participant: latest credit pull by an active coach and pull rows.
+
+    A pull's age depends on the run date, so readers compute it.
 
     Each micro-batch emits the participants whose latest pull or pull count
     changed and upserts them by participant id.
@@ -116,8 +111,7 @@ def last_pull(stream: DataFrame, coaches: DataFrame, as_of: dt.date, output: str
         F.max("meeting_date").alias("last_pull_date"), F.count(F.lit(1)).alias("pulls"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.withColumn("days_since_last_pull", days_since("last_pull_date", as_of)),
-               output, ["participant_id"])
+        upsert(batch, output, batch_id)
 
     writer = (per.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))

@@ -1,55 +1,26 @@
-"""Keyed upserts of micro-batch results into a bucketed Parquet table.
-
-Without a table format that supports MERGE, an upsert is expressed with
-Spark's dynamic partition overwrite: the output table is partitioned by a
-hash bucket of the key, and each micro-batch rewrites only the buckets its
-changed keys fall in - old rows of those buckets minus the changed keys,
-plus the changed rows.  The table holds one row per key, so buckets are
-even and each is written by one task.  The merged rows are checkpointed to
-the shared checkpoint folder first, so the overwrite never reads its own
-target.
-Replaying a micro-batch applies the same values again, so the upsert is
-idempotent, and a failed write leaves the previous buckets in place.
+"""Keyed upserts of micro-batch results.
+
+Each micro-batch writes its changed rows to a folder of its own, named by the
+batch id; readers take the newest row of each key.  Replaying a batch after a
+stop only rewrites that batch's folder, so no row is lost or repeated, and a
+batch costs no more than its own changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
-
-from coachlens.session import checkpoint_dir
-
-BUCKET = "key_bucket"
-
-
-def _current(spark, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
 
+BATCH = "changed_in"
 
-def upsert(changed: DataFrame, output: str, keys: list[str], buckets: int = 64) -> None:
-    """Insert or replace the rows of ``changed`` in the table at ``output`` by ``keys``."""
-    spark = changed.sparkSession
-    checkpoint_dir(spark)
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    new = changed.withColumn(BUCKET, bucket)
-    old = _current(spark, output)
-    if old is not None:
-        touched = new.select(BUCKET).distinct()
-        kept = (old.join(touched, BUCKET, "left_semi")
-                .join(new.select(*keys), keys, "left_anti"))
-        merged = kept.unionByName(new.select(*old.columns))
-    else:
-        merged = new
-    merged = merged.repartition(buckets, BUCKET).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(output))
 
+def upsert(changed: DataFrame, output: str, batch_id: int) -> None:
+    """Record the rows of ``changed``, one per key, as of this micro-batch."""
+    changed.write.mode("overwrite").parquet(f"{output}/{BATCH}={batch_id}")
 
-def read_upserted(spark, output: str) -> DataFrame:
-    """The current rows of an upserted table, without the bucket column."""
-    return spark.read.parquet(output).drop(BUCKET)
 
+def read_upserted(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
+    """The current row of every key."""
+    rows = spark.read.parquet(output)
+    row = F.struct(*[c for c in rows.columns if c not in (*keys, BATCH)])
+    return rows.groupBy(*keys).agg(F.max_by(row, F.col(BATCH)).alias("row")).select(*keys, "row.*")

@@ -4,11 +4,12 @@ batching, stops and restarts."""
 import os
 import random
 
+from coachlens.functions.columns import days_since
 from coachlens.plans import credit_pulls as cp
 from coachlens.plans import meetings as mt
 from coachlens.sources import load_table
 from coachlens.streaming import meetings as st
-from coachlens.streaming.upsert import read_upserted
+from coachlens.streaming.upsert import read_upserted, upsert
 from tests.conftest import data_root
 
 import datetime as dt
@@ -68,18 +69,21 @@ def test_last_pull_upserts_to_the_batch_result(spark, scratch_dir):
     for i in range(3):
         land(i)
         stream = st.record_stream(spark, pattern, "touchpoints")
-        st.last_pull(stream, coaches, as_of, out, ckpt).awaitTermination()
-    want = cp.last_pull_per_participant(touchpoints, coaches, as_of)
-    assert _rows(read_upserted(spark, out).select(*want.columns)) == _rows(want)
+        st.last_pull(stream, coaches, out, ckpt).awaitTermination()
+    for day in (as_of, as_of + dt.timedelta(days=30)):
+        want = cp.last_pull_per_participant(touchpoints, coaches, day)
+        got = read_upserted(spark, out, ["participant_id"]).withColumn(
+            "days_since_last_pull", days_since("last_pull_date", day))
+        assert _rows(got.select(*want.columns)) == _rows(want)
 
 
 def test_upsert_replaces_and_inserts_by_key(spark, scratch_dir):
-    from coachlens.streaming.upsert import upsert
     out = os.path.join(scratch_dir, "table")
-    upsert(spark.createDataFrame([(i, i * 10) for i in range(100)], "k long, v long"), out, ["k"], buckets=8)
-    upsert(spark.createDataFrame([(1, -1), (500, 5)], "k long, v long"), out, ["k"], buckets=8)
-    upsert(spark.createDataFrame([(1, -2), (2, None)], "k long, v long"), out, ["k"], buckets=8)
+    upsert(spark.createDataFrame([(i, i * 10) for i in range(100)], "k long, v long"), out, 0)
+    upsert(spark.createDataFrame([(1, -1), (500, 5)], "k long, v long"), out, 1)
+    for _ in range(2):  # a batch that is replayed after a stop changes nothing
+        upsert(spark.createDataFrame([(1, -2), (2, None)], "k long, v long"), out, 10)
     want = {i: i * 10 for i in range(100)}
     want.update({1: -2, 500: 5, 2: None})
-    got = {r.k: r.v for r in read_upserted(spark, out).collect()}
-    assert got == want
+    assert {r.k: r.v for r in read_upserted(spark, out, ["k"]).collect()} == want
+    assert read_upserted(spark, out, ["k"]).count() == len(want)
