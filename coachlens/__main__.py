@@ -50,10 +50,12 @@ def main(argv: list[str] | None = None) -> None:
         "coach_id": args.coach_id, "meetings_target": args.meetings_target,
         "outcomes_target": args.outcomes_target, "hot_rows": args.hot_rows}.items()
         if v is not None}
+    accepted = inspect.signature(registry[args.job]).parameters
+    if "p" in accepted and args.as_of is None:
+        parser.error(f"{args.job} needs --as-of")
     params = dataclasses.replace(jobs.DEFAULTS, **overrides)
     spark = build_session(master=args.master)
     job = registry[args.job]
-    accepted = inspect.signature(job).parameters
     kwargs = {}
     if "p" in accepted:
         kwargs["p"] = params

@@ -15,7 +15,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coachlens.operators.joins import DEFAULT_HOT_ROWS, at_most
+from coachlens.functions.columns import days_since
+from coachlens.operators.joins import DEFAULT_HOT_ROWS, hot_keys
 from coachlens.plans import approx as ap
 from coachlens.plans import credit_pulls as cp
 from coachlens.plans import customers as cu
@@ -53,16 +54,20 @@ def _load(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [load_table(spark, folder, n) for n in names]
 
 
-def _clean(spark, folder, semantics=mt.ESTABLISHED, p: RunParameters = DEFAULTS) -> DataFrame:
+def _clean(spark, folder, semantics=mt.ESTABLISHED, p: RunParameters = DEFAULTS,
+           hot: DataFrame | None = None) -> DataFrame:
     meetings, customers, coaches = _load(spark, folder, "crm_meetings", "crm_customers", "coaches")
-    return mt.clean_meetings(meetings, customers, coaches, semantics, hot_rows=p.hot_rows)
+    return mt.clean_meetings(meetings, customers, coaches, semantics, hot_rows=p.hot_rows, hot=hot)
 
 
 def _master(spark, folder, semantics=mt.ESTABLISHED, p: RunParameters = DEFAULTS) -> DataFrame:
-    meetings = load_table(spark, folder, "crm_meetings")
-    bound = 0 if at_most(meetings, p.hot_rows) else None
-    return mt.mission_master(_clean(spark, folder, semantics, p), semantics,
-                             hot_rows=p.hot_rows, row_bound=bound)
+    hot = _hot_customers(spark, folder, p)
+    return mt.mission_master(_clean(spark, folder, semantics, p, hot), semantics,
+                             hot_rows=p.hot_rows, hot=hot)
+
+
+def _hot_customers(spark, folder, p: RunParameters = DEFAULTS) -> DataFrame:
+    return hot_keys(load_table(spark, folder, "crm_meetings"), "customer_c", p.hot_rows)
 
 
 def _out(spark, out_base):
@@ -124,9 +129,11 @@ def mission_master_corrected(spark, folder, p: RunParameters = DEFAULTS):
     return _master(spark, folder, mt.CORRECTED, p)
 
 
-def coach_scorecard(spark, folder, p: RunParameters = DEFAULTS):
-    """All-time coach scorecard: outcome totals, meetings of achieving customers, customers, meetings."""
-    return mt.coach_scorecard(_clean(spark, folder, p=p))
+def coach_scorecard(spark, folder, p: RunParameters = DEFAULTS, out_base=None):
+    """All-time coach scorecard: outcome totals, meetings of achieving customers, customers, meetings.
+
+    Writes a CSV ordered by coach."""
+    return rp.coach_scorecard_report(_clean(spark, folder, p=p), _out(spark, out_base))
 
 
 def coach_scorecard_corrected(spark, folder, p: RunParameters = DEFAULTS):
@@ -401,7 +408,7 @@ def approx_customers_by_coach(spark, folder, p: RunParameters = DEFAULTS):
 
 # Version of the streaming output and checkpoint layout; a new layout gets
 # fresh folders instead of resuming state written in an older one.
-STREAM_LAYOUT = "v2"
+STREAM_LAYOUT = "v3"
 
 
 def _stream_paths(spark, name: str, folder: str) -> tuple[str, str]:
@@ -421,7 +428,8 @@ def streaming_clean_meetings(spark, folder):
     customers, coaches = _load(spark, folder, "crm_customers", "coaches")
     output, checkpoint = _stream_paths(spark, "clean_meetings", folder)
     stream = st.record_stream(spark, f"{folder.rstrip('/')}/crm_meetings*.parquet", "crm_meetings")
-    _finish(st.clean_meetings(stream, customers, coaches, output, checkpoint))
+    _finish(st.clean_meetings(stream, customers, coaches, output, checkpoint,
+                              hot=_hot_customers(spark, folder)))
     return spark.read.parquet(output)
 
 
@@ -430,7 +438,8 @@ def streaming_coach_scorecard(spark, folder):
     customers, coaches = _load(spark, folder, "crm_customers", "coaches")
     output, checkpoint = _stream_paths(spark, "coach_scorecard", folder)
     stream = st.record_stream(spark, f"{folder.rstrip('/')}/crm_meetings*.parquet", "crm_meetings")
-    _finish(st.coach_scorecard(stream, customers, coaches, output, checkpoint))
+    _finish(st.coach_scorecard(stream, customers, coaches, output, checkpoint,
+                               hot=_hot_customers(spark, folder)))
     return spark.read.parquet(output)
 
 
@@ -439,8 +448,9 @@ def streaming_daily_meetings_by_coach(spark, folder):
     customers, coaches = _load(spark, folder, "crm_customers", "coaches")
     output, checkpoint = _stream_paths(spark, "daily_meetings_by_coach", folder)
     stream = st.record_stream(spark, f"{folder.rstrip('/')}/crm_meetings*.parquet", "crm_meetings")
-    _finish(st.daily_meetings_by_coach(stream, customers, coaches, output, checkpoint))
-    return read_upserted(spark, output).select("coach", "day", "meetings", "outcomes")
+    _finish(st.daily_meetings_by_coach(stream, customers, coaches, output, checkpoint,
+                                       hot=_hot_customers(spark, folder)))
+    return read_upserted(spark, output, ["coach", "day"]).select("coach", "day", "meetings", "outcomes")
 
 
 def streaming_last_pull(spark, folder, p: RunParameters = DEFAULTS):
@@ -448,9 +458,10 @@ def streaming_last_pull(spark, folder, p: RunParameters = DEFAULTS):
     coaches = load_table(spark, folder, "coaches")
     output, checkpoint = _stream_paths(spark, "last_pull", folder)
     stream = st.record_stream(spark, f"{folder.rstrip('/')}/touchpoints*.parquet", "touchpoints")
-    _finish(st.last_pull(stream, coaches, p.as_of, output, checkpoint))
-    return read_upserted(spark, output).select(
-        "participant_id", "last_pull_date", "pulls", "days_since_last_pull")
+    _finish(st.last_pull(stream, coaches, output, checkpoint))
+    return read_upserted(spark, output, ["participant_id"]).select(
+        "participant_id", "last_pull_date", "pulls",
+        days_since("last_pull_date", p.as_of).alias("days_since_last_pull"))
 
 
 def credit_outcome_propensity(spark, folder):

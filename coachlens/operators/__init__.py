@@ -17,7 +17,6 @@ from coachlens.operators.filters import (
 )
 from coachlens.operators.joins import (
     align_on_key,
-    at_most,
     checked_broadcast,
     enrich,
     join_inner,
@@ -38,7 +37,6 @@ from coachlens.operators.windows import order_by_key, with_group_max
 
 __all__ = [
     "align_on_key",
-    "at_most",
     "checked_broadcast",
     "collapse_copies",
     "drop_column_range",

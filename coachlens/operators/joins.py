@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coachlens.operators.copies import COPIES, PIECE, collapse_copies, expand_copies
+from coachlens.session import checkpoint_dir
 
 DEFAULT_BROADCAST_ROWS = 10_000
 DEFAULT_HOT_ROWS = 1_000_000
-_MAX_LIMIT = 2**31 - 1
+#: Null-key rows of the left side that one task pairs with the right side's.
+NULL_ROWS_PER_TASK = 10_000
 
 
 def _q(name: str) -> Column:
@@ -27,12 +29,10 @@ def _q(name: str) -> Column:
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The count stops after ``max_rows + 1`` rows.  A larger side is returned
-    unchanged and joins by shuffle, with adaptive execution free to choose
-    its strategy.
+    A larger side is returned unchanged and joins by shuffle, with adaptive
+    execution free to choose its strategy.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def join_inner(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
@@ -52,57 +52,49 @@ def _suffixed(df: DataFrame, key: str, others: set[str], suffix: str, key_alias:
     return df.select(*cols)
 
 
-def at_most(df: DataFrame, n: int) -> bool:
-    """True when ``df`` has at most ``n`` rows; reads at most ``n + 1`` rows."""
-    return df.limit(min(n + 1, _MAX_LIMIT)).count() <= n
-
-
 def hot_keys(big: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS,
-             weight: str | None = None) -> DataFrame:
+             weight: str | None = None, max_keys: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Keys of ``big`` with more than ``hot_rows`` rows, and how many splits each needs.
 
     A combinable count per key (map-side pre-aggregated), so computing it
     never moves a hot key's rows into one task.  With ``weight`` each row
     counts as that many rows (a row standing for several copies).
     ``__salts`` is the number of pieces of at most ``hot_rows`` rows the
-    key is cut into.
+    key is cut into.  Only the ``max_keys`` most frequent keys can be in the
+    table, which bounds its size; any other key then has at most one
+    ``max_keys``-th of all rows.  The table is computed once and saved, so
+    several joins of a run can share it.
     """
     size = F.sum(_q(weight)) if weight else F.count(F.lit(1))
     counts = (big.where(_q(key).isNotNull())
               .groupBy(_q(key).alias("__hot_key")).agg(size.alias("__hot_n")))
-    return counts.where(F.col("__hot_n") > F.lit(hot_rows)).select(
-        "__hot_key", F.ceil(F.col("__hot_n") / F.lit(hot_rows)).cast("int").alias("__salts"))
+    hot = (counts.where(F.col("__hot_n") > F.lit(hot_rows))
+           .orderBy(F.desc("__hot_n"), "__hot_key").limit(max_keys))
+    checkpoint_dir(big.sparkSession)
+    return hot.select("__hot_key", F.ceil(F.col("__hot_n") / F.lit(hot_rows)).cast("int").alias("__salts")).checkpoint()
 
 
 def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
                 how: str = "inner", salt_by: list[str] | None = None,
-                hot_rows: int = DEFAULT_HOT_ROWS,
-                max_hot_keys: int = DEFAULT_BROADCAST_ROWS,
-                weight: str | None = None, row_bound: int | None = None) -> DataFrame:
+                hot_rows: int = DEFAULT_HOT_ROWS, weight: str | None = None,
+                hot: DataFrame | None = None) -> DataFrame:
     """Equi-join a large table to one with at most one row per key, splitting hot keys.
 
     Keys of ``big`` with more than ``hot_rows`` rows are cut into pieces of
     about ``hot_rows`` rows: each row of such a key gets a salt from a hash
     of ``salt_by`` (default: all its columns), and the matching ``small``
     row is copied once per salt value, so the join spreads a hot key over
-    as many tasks as it needs, whatever runs after it.  Cold keys keep salt
-    0 and are joined as usual.  The hot-key table is bounded by
-    ``max_hot_keys`` rows before it is broadcast; beyond that, or on a
-    streaming input, the plain join is used and adaptive execution is left
-    to split skewed partitions.  ``weight`` names a column of ``big``
-    giving how many rows each row stands for.  Output columns: ``big``'s,
-    then ``small``'s (only ``big``'s for semi and anti joins).
+    as many tasks as it needs, whatever runs after it.  Other keys keep salt
+    0.  ``hot`` is the table of :func:`hot_keys`, computed here unless given.
+    A stream cannot be counted beforehand: give it the hot keys of the
+    records so far, or it joins without splitting.  ``weight`` names a column
+    of ``big`` giving how many rows each row stands for.  Output columns:
+    ``big``'s, then ``small``'s (only ``big``'s for semi and anti joins).
     """
-    plain_cond = _q(big_key) == small[f"`{small_key}`"]
-    if big.isStreaming:
-        return big.join(small, plain_cond, how)
-    if weight is None and (row_bound <= hot_rows if row_bound is not None
-                           else at_most(big, hot_rows)):
-        return big.join(small, plain_cond, how)
-    hot = hot_keys(big, big_key, hot_rows, weight)
-    n_hot = hot.limit(max_hot_keys + 1).count()
-    if n_hot == 0 or n_hot > max_hot_keys:
-        return big.join(small, plain_cond, how)
+    if hot is None:
+        if big.isStreaming:
+            return big.join(small, _q(big_key) == small[f"`{small_key}`"], how)
+        hot = hot_keys(big, big_key, hot_rows, weight)
     hot = F.broadcast(hot)
     by = [_q(c) for c in (salt_by or big.columns)]
     big_s = big.join(hot, _q(big_key) == F.col("__hot_key"), "left").select(
@@ -147,7 +139,7 @@ def merge_outer(left: DataFrame, right: DataFrame, key: str,
     Spark cannot split a hot key of a full outer join, so the non-null part
     is an inner join (adaptive execution splits a key hot on either side)
     plus, for each side, an anti-join against the other side's distinct
-    keys; on large inputs these are salted joins over collapsed copies,
+    keys; these are salted joins over collapsed copies,
     because their other side is an aggregate that adaptive execution cannot
     split against.
     The null-key pairs are spread over ``null_fanout`` tasks: left null rows
@@ -179,7 +171,7 @@ def merge_outer(left: DataFrame, right: DataFrame, key: str,
     r0 = rdf.where(F.col(rk).isNull())
     null_key = F.lit(None).cast(key_type).alias(key)
     if match_nulls:
-        fanout = null_fanout or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        fanout = null_fanout or 1 + l0.count() // NULL_ROWS_PER_TASK
         salt = "__merge_salt"
         l0_pieces = collapse_copies(l0)
         l0s = l0_pieces.withColumn(salt, F.pmod(
@@ -209,8 +201,6 @@ def merge_outer(left: DataFrame, right: DataFrame, key: str,
 
 def _unmatched(rows: DataFrame, key: str, seen: DataFrame, hot_rows: int) -> DataFrame:
     """Rows of ``rows`` whose non-null ``key`` is not in ``seen.__merge_seen``."""
-    if at_most(rows, hot_rows):
-        return rows.join(seen, F.col(key) == F.col("__merge_seen"), "left_anti")
     pieces = collapse_copies(rows)
     unmatched = salted_join(pieces, seen, key, "__merge_seen", "left_anti",
                             salt_by=rows.columns + [PIECE], hot_rows=hot_rows, weight=COPIES)

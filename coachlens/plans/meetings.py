@@ -32,7 +32,7 @@ from coachlens.functions.columns import (
     prorated_fraction,
     threshold_flag,
 )
-from coachlens.operators.joins import DEFAULT_HOT_ROWS, at_most, checked_broadcast, salted_join
+from coachlens.operators.joins import DEFAULT_HOT_ROWS, checked_broadcast, salted_join
 
 ESTABLISHED = "established"
 CORRECTED = "corrected"
@@ -99,14 +99,14 @@ def eligibility(semantics: str = ESTABLISHED) -> Column:
 
 
 def _eligible_join(meetings: DataFrame, customers: DataFrame, semantics: str,
-                   roster: DataFrame | None, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                   roster: DataFrame | None, hot_rows: int = DEFAULT_HOT_ROWS,
+                   hot: DataFrame | None = None) -> DataFrame:
     m = meetings.where(_meeting_side(semantics))
     if roster is not None:
         m = m.join(roster, F.col("coach_met_with_c") == F.col("coach_id"), "inner")
     c = customers.select(F.col("id").alias("__customer_id"), "fake_customer_c")
-    small_input = not meetings.isStreaming and at_most(meetings, hot_rows)
     joined = salted_join(m, c, "customer_c", "__customer_id", "inner", salt_by=["id"],
-                         hot_rows=hot_rows, row_bound=0 if small_input else None)
+                         hot_rows=hot_rows, hot=hot)
     return joined.where(eligibility(semantics))
 
 
@@ -125,18 +125,19 @@ def eligible_meetings(meetings: DataFrame, customers: DataFrame,
 
 
 def clean_meetings(meetings: DataFrame, customers: DataFrame, coaches: DataFrame,
-                   semantics: str = ESTABLISHED, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                   semantics: str = ESTABLISHED, hot_rows: int = DEFAULT_HOT_ROWS,
+                   hot: DataFrame | None = None) -> DataFrame:
     """Eligible meetings of roster coaches with 0/1 outcome columns and coach names.
 
     debt and taxes are 1 when their count is at least 1 (null and NaN give
     0); credit, banking and assets are 1/0 with null kept; goals is a 0
     placeholder.  The roster (bounded by the staff list, size-checked before
     broadcast) is applied before the customer join; hot customers are split
-    as in :func:`eligible_meetings`.
+    as in :func:`eligible_meetings`; ``hot`` passes on their known keys.
     """
     _check(semantics)
     roster = checked_broadcast(roster_map(coaches))
-    return _cleaned(_eligible_join(meetings, customers, semantics, roster, hot_rows))
+    return _cleaned(_eligible_join(meetings, customers, semantics, roster, hot_rows, hot))
 
 
 def clean_from_eligible(eligible: DataFrame, coaches: DataFrame) -> DataFrame:
@@ -218,19 +219,18 @@ def customer_mission_flags(clean: DataFrame, semantics: str = ESTABLISHED) -> Da
 
 def mission_master(clean: DataFrame, semantics: str = ESTABLISHED,
                    flags: DataFrame | None = None, hot_rows: int = DEFAULT_HOT_ROWS,
-                   row_bound: int | None = None) -> DataFrame:
+                   hot: DataFrame | None = None) -> DataFrame:
     """Cleaned meetings, each carrying its customer's all-time mission flags.
 
     The flags are joined back with a salted join: adaptive execution cannot
     split this join, because its other side is an aggregate of the same
-    meetings rather than a shuffle of its own.  ``row_bound``, when known
-    (say, the size of the meeting table), spares the check whether any
-    customer can be hot.
+    meetings rather than a shuffle of its own.  ``hot`` passes on the hot
+    customers' keys when they are known already.
     """
     flags = flags if flags is not None else customer_mission_flags(clean, semantics)
     per_customer = flags.select(F.col("customer_c").alias("__flag_customer"), *FLAG_COLUMNS)
     joined = salted_join(clean, per_customer, "customer_c", "__flag_customer", "inner",
-                         salt_by=["id"], hot_rows=hot_rows, row_bound=row_bound)
+                         salt_by=["id"], hot_rows=hot_rows, hot=hot)
     return joined.select(*CLEAN_COLUMNS, *FLAG_COLUMNS)
 
 

@@ -20,7 +20,7 @@ from coachlens.plans import credit_pulls as cp
 from coachlens.plans import meetings as mt
 from coachlens.plans import outcomes as oc
 from coachlens.plans import rosters as rs
-from coachlens.operators.joins import DEFAULT_HOT_ROWS, at_most
+from coachlens.operators.joins import DEFAULT_HOT_ROWS
 from coachlens.operators.row_index import with_row_index
 from coachlens.sources.exports import CSV_READ_OPTIONS
 from coachlens.sources.sinks import dated_path, snapshot, write_csv, write_dated
@@ -49,9 +49,7 @@ def service_delivery_report(meetings: DataFrame, customers: DataFrame, coaches:
     base = dated_path(out_base, "service_delivery", as_of)
     raw = snapshot(mt.eligible_meetings(meetings, customers, hot_rows=hot_rows), base, "raw")
     cleaned = snapshot(mt.clean_from_eligible(raw, coaches), base, "cleaned")
-    bound = 0 if at_most(meetings, hot_rows) else None
-    master = snapshot(mt.mission_master(cleaned, hot_rows=hot_rows, row_bound=bound),
-                      base, "master")
+    master = snapshot(mt.mission_master(cleaned, hot_rows=hot_rows), base, "master")
     table1 = mt.coach_scorecard(cleaned)
     trailing_rows = mt.trailing_master_rows(master, as_of, days)
     table2 = mt.trailing_scorecard(cleaned, as_of, days)
@@ -122,12 +120,20 @@ def _read(spark, path: str, fmt: str, schema) -> DataFrame:
     return spark.read.format(fmt).load(path)
 
 
+def coach_scorecard_report(clean: DataFrame, out_base: str) -> DataFrame:
+    """The all-time coach scorecard, written as CSV ordered by coach."""
+    card = snapshot(mt.coach_scorecard(clean), out_base, "coach_scorecard_table")
+    write_csv(card, f"{out_base.rstrip('/')}/coach_scorecard", order_by=["coach"])
+    return card
+
+
 def credit_pull_report(touchpoints: DataFrame, coaches: DataFrame, out_base: str,
                        as_of: dt.date, headers: bool = False,
                        hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Every credit pull with its participant's last pull age, written as
     CSV named after the run date (no row number)."""
-    pulls = cp.credit_pull_recency(touchpoints, coaches, as_of, hot_rows)
+    pulls = snapshot(cp.credit_pull_recency(touchpoints, coaches, as_of, hot_rows),
+                     dated_path(out_base, "credit_pulls_table", as_of), "rows")
     write_dated(labelled(pulls, labels.CREDIT_PULLS if headers else None), out_base,
                 "credit_pulls", as_of)
     return pulls
@@ -136,7 +142,8 @@ def credit_pull_report(touchpoints: DataFrame, coaches: DataFrame, out_base: str
 def credit_baseline_roster_report(customers: DataFrame, coaches: DataFrame, coach_id: str,
                                   out_base: str, headers: bool = False) -> DataFrame:
     """The baseline roster of one coach, written as CSV with a leading row number."""
-    roster = rs.credit_baseline_roster(customers, coaches, coach_id)
+    roster = snapshot(rs.credit_baseline_roster(customers, coaches, coach_id), out_base,
+                      f"credit_baseline_table_{coach_id}")
     write_csv(labelled(roster, labels.CREDIT_ROSTERS if headers else None),
               f"{out_base.rstrip('/')}/credit_baseline_roster_{coach_id}")
     return roster
@@ -145,7 +152,8 @@ def credit_baseline_roster_report(customers: DataFrame, coaches: DataFrame, coac
 def credit_outcome_roster_report(customers: DataFrame, coaches: DataFrame, coach_id: str,
                                  out_base: str, headers: bool = False) -> DataFrame:
     """The credit outcome roster of one coach, written as CSV with a leading row number."""
-    roster = rs.credit_outcome_roster(customers, coaches, coach_id)
+    roster = snapshot(rs.credit_outcome_roster(customers, coaches, coach_id), out_base,
+                      f"credit_outcome_table_{coach_id}")
     write_csv(labelled(roster, labels.CREDIT_ROSTERS if headers else None),
               f"{out_base.rstrip('/')}/credit_outcome_roster_{coach_id}")
     return roster

@@ -115,6 +115,19 @@ def test_master_with_salted_flags_join(spark):
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
 
 
+def test_master_reads_the_meetings_at_most_three_times(spark):
+    """Once to find hot customers, beforehand, and twice in the plan itself."""
+    import dataclasses
+
+    from coachlens import jobs
+    params = dataclasses.replace(jobs.DEFAULTS, hot_rows=40)
+    master = jobs.mission_master(spark, os.path.join(data_root(), "sf0.001"), p=params)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        master.explain("formatted")
+    assert buf.getvalue().count("crm_meetings.parquet") <= 2
+
+
 SALTED_JOBS = ["eligible_meetings_raw", "mission_master", "coach_scorecard",
                "credit_pull_recency", "all_outcomes", "outcome_flags", "trailing_master_rows"]
 
