@@ -13,7 +13,7 @@ groups together; only documents that are still apart are then compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ BANDS, BAND_ROWS = 32, 4
 #: similarity, with a probability of less than 1 in a million.
 LEAST_AGREEING = 0.55
 #: Documents of a bucket that one task compares with as many others.
-BLOCK_ROWS = 1_000
+BLOCK_ROWS = 500
 #: Bytes that are hashed at a time; cuts fall on white space.
 CHUNK_BYTES = 1 << 20
 
@@ -184,28 +184,9 @@ def components(links: DataFrame) -> DataFrame:
     return ends.unionByName(edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
 
 
-def _apart(rows: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` with agreeing signatures but different components within each unit.
-
-    ``rows`` has ``unit, side, id, component, signature``.  Rows on side 0 are
-    compared with those on side 1, or with each other if there are none.
-    """
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs(unit: pa.Table) -> pa.RecordBatch:
-            ids, component = (unit.column(c).to_numpy() for c in ("id", "component"))
-            signs = np.array([np.frombuffer(s, np.uint8) for s in unit.column("signature").to_pylist()])
-            side = unit.column("side").to_numpy()
-            left, right = (np.flatnonzero(side == s) for s in (0, 1))
-            right = right if len(right) else left
-            found = []
-            for i in left:
-                other = right[component[right] != component[i]]
-                agree = (signs[other] == signs[i]).mean(axis=1) if len(other) else np.zeros(0)
-                other = other[agree >= LEAST_AGREEING]
-                found.append(np.stack([np.minimum(ids[i], ids[other]), np.maximum(ids[i], ids[other])]))
-            both = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], ["a", "b"])
-
+def _by_unit(rows: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply a function to the rows of each ``unit``."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
             held = pa.Table.from_batches([batch])
@@ -213,14 +194,65 @@ def _apart(rows: DataFrame) -> DataFrame:
             units = rest.column("unit").to_numpy()
             cuts = np.flatnonzero(units[1:] != units[:-1]) + 1
             for start, end in zip([0, *cuts], cuts):
-                yield pairs(rest.slice(start, end - start))
+                yield compare(rest.slice(start, end - start))
             rest = rest.slice(cuts[-1] if len(cuts) else 0)
         if rest is not None and rest.num_rows:
-            yield pairs(rest)
+            yield compare(rest)
 
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (rows.repartition(tasks, "unit").sortWithinPartitions("unit")
-            .mapInArrow(compare, "a long, b long").distinct())
+    return rows.repartition(tasks, "unit").sortWithinPartitions("unit").mapInArrow(run, schema)
+
+
+def _partners(rows: DataFrame) -> DataFrame:
+    """Which documents of each unit may be similar but are still in different components.
+
+    ``rows`` has ``unit, side, id, component, band, bands, signature``.  Rows
+    on side 0 are compared with those on side 1, or with each other if there
+    are none; a pair counts only in the first band it shares.  Returns ``unit,
+    id, partners`` with each pair under one of its two documents.
+    """
+    def compare(unit: pa.Table) -> pa.RecordBatch:
+        ids, component, side = (unit.column(c).to_numpy() for c in ("id", "component", "side"))
+        signs = np.array([np.frombuffer(s, np.uint8) for s in unit.column("signature").to_pylist()])
+        earlier = np.array(unit.column("bands").to_pylist(), np.int64)[:, :unit.column("band")[0].as_py()]
+        left, right = (np.flatnonzero(side == s) for s in (0, 1))
+        found: dict[int, np.ndarray] = {}
+        for i in left:
+            other = right if len(right) else left[left > i]
+            other = other[component[other] != component[i]]
+            other = other[(signs[other] == signs[i]).sum(axis=1) >= LEAST_AGREEING * signs.shape[1]]
+            other = other[~(earlier[other] == earlier[i]).any(axis=1)]
+            if len(other):
+                found[int(i)] = ids[other]
+                for j in other.tolist():
+                    found.setdefault(j, ids[:0])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(found), unit.column("unit")[0].as_py())), pa.array(ids[list(found)]),
+             pa.array(list(found.values()), pa.list_(pa.int64()))], ["unit", "id", "partners"])
+
+    return _by_unit(rows, compare, "unit long, id long, partners array<long>")
+
+
+def _confirm_partners(rows: DataFrame, least_percent: int, words: int) -> DataFrame:
+    """The pairs ``a, b`` whose full sets are similar enough; ``rows`` has ``unit, id, partners, text``.
+
+    Pairs exist only within a task, never as rows.
+    """
+    def compare(unit: pa.Table) -> pa.RecordBatch:
+        ids = unit.column("id").to_pylist()
+        sets = {i: shingle_set(text, words) for i, text in zip(ids, unit.column("text").to_pylist())}
+        found = []
+        for one, partners in zip(ids, unit.column("partners").to_pylist()):
+            if partners:
+                own, other = sets[one], [sets[i] for i in partners]
+                sizes, every = np.array([len(s) for s in other]), np.concatenate(other)
+                shared = own[np.minimum(np.searchsorted(own, every), len(own) - 1)] == every
+                both = np.add.reduceat(shared.astype(np.int64), np.cumsum(sizes) - sizes)
+                linked = 100 * both >= least_percent * (len(own) + sizes - both)
+                found += [(one, i) for i, link in zip(partners, linked.tolist()) if link]
+        return pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return _by_unit(rows, compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -240,7 +272,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                          .groupBy("digest").agg(F.min("id").alias("node")))
     held = (sketches.select("id", "bands", "signature").where("bands is not null")
             .join(nodes.select("node"), F.col("id") == F.col("node")).dropDuplicates(["node"]))
-    buckets = held.select("node", F.explode("bands").alias("bucket"))
+    buckets = held.select("node", F.posexplode("bands").alias("band", "bucket"))
     shared = checkpointed(buckets.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n"))
                           .where("n > 1"))
     members = checkpointed(buckets.join(shared, "bucket"))
@@ -250,7 +282,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     joined = components(checkpointed(confirm(best.select(F.col("node").alias("a"), "b"), texts, least_percent, words)))
 
     labelled = checkpointed(members.join(checkpointed(joined), F.col("node") == F.col("id"), "left").select(
-        "bucket", "node", "n", F.coalesce("component", "node").alias("component")))
+        "bucket", "band", "node", "n", F.coalesce("component", "node").alias("component")))
     split = checkpointed(labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                          .where("low < high").select("bucket"))
     # A large bucket is cut into blocks, and every two blocks of it meet in a unit of their own.
@@ -258,11 +290,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     placed = (labelled.join(split, "bucket").withColumn("own", own)
               .select("*", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-              .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("unit"),
+              .select("band", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("unit"),
                       (F.col("own") > F.col("other")).cast("int").alias("side"), "node", "component"))
-    rows = placed.join(held.select(F.col("node").alias("id"), "signature"), F.col("node") == F.col("id")).select(
-        "unit", "side", "id", "component", "signature")
-    more = checkpointed(confirm(checkpointed(_apart(rows)), texts, least_percent, words))
+    rows = placed.join(held.select(F.col("node").alias("id"), "bands", "signature"), F.col("node") == F.col("id"))
+    partners = checkpointed(_partners(rows.drop("node")))
+    more = checkpointed(_confirm_partners(partners.join(texts, "id"), least_percent, words))
     links = more.unionByName(joined.select(F.col("id").alias("a"), F.col("component").alias("b")))
     final = checkpointed(components(links)) if more.take(1) else joined
 
