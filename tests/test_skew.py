@@ -83,7 +83,8 @@ def test_scorecard_shuffles_no_meeting_rows_by_customer(spark):
         card.explain()
     lines = [line.strip(" :+-") for line in buf.getvalue().splitlines()]
     by_customer = [i for i, line in enumerate(lines)
-                   if line.startswith("Exchange hashpartitioning(customer_c#") and "coach" not in line]
+                   if line.startswith("Exchange hashpartitioning(customer_c#")
+                   and "coach" not in line and "__salt" not in line]  # a salt splits a hot customer
     assert by_customer
     for i in by_customer:
         assert lines[i + 1].startswith("HashAggregate(keys=[customer_c#"), lines[i + 1]
