@@ -31,7 +31,9 @@ def digests(text: str) -> np.ndarray:
     """One 64-bit digest per paragraph; its repeats count as further paragraphs."""
     seen = Counter(PARAGRAPH.findall(text))
     hashed = xxhash.xxh3_64_intdigest
-    return np.array([hashed(part, turn) for part, n in seen.items() for turn in range(n)], np.uint64)
+    # The line end keeps a repeat's number apart from the text; a digest that occurred twice could not be peeled.
+    return np.unique(np.array([hashed(f"{turn}\n{part}" if turn else part) for part, n in seen.items()
+                               for turn in range(n)], np.uint64))
 
 
 def _mixed(keys: np.ndarray, which: int) -> np.ndarray:

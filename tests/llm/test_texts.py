@@ -89,6 +89,14 @@ def test_fingerprints_recover_differences():
     assert not len(same[0]) and not len(same[1])
 
 
+def test_texts_of_many_short_repeats_can_be_compared():
+    first = "\n".join(a + b for a in "abcdefgh" for b in "abcdefgh" for _ in range(60))
+    second = first.replace("a", "z")
+    keys = fingerprints.digests(first)
+    assert len(keys) == 64 * 60
+    assert fingerprints.likeness([keys], [fingerprints.digests(second)]) == [49 / 79]
+
+
 def test_compare_versions_of_odd_texts(spark):
     docs = documents(spark, ODD).selectExpr("doc_id", "text", "text AS other")
     rows = fingerprints.compare_versions(docs, "text", ["other"], keep=["doc_id"]).collect()
