@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,10 @@ from coachlens.llm.shared import text_bytes
 WINDOW_BYTES = 50
 #: Length of the runs whose smallest hash stands for a window.
 RUN_BYTES = 20
-#: Document groups, and parts of the hash range, for each shuffle partition.
-GROUPS_PER_PARTITION = 4
+#: Text that a group of documents holds on average; bounds a task's memory.
+GROUP_BYTES = 1 << 20
+#: Windows that are hashed at a time.
+CHUNK_BYTES = 1 << 16
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -40,10 +43,15 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    out = np.full(count, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out)
+@lru_cache(maxsize=4)
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of the hash's base and of its inverse."""
+    out = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        factors = np.full(count, base, np.uint64)
+        factors[:1] = 1
+        out.append(np.cumprod(factors))
+    return out[0], out[1]
 
 
 class Texts:
@@ -66,9 +74,11 @@ class Texts:
         self.starts = self.ends = np.zeros(0, np.int64)
         self.hashes = np.zeros(0, np.uint64)
         if count > 0:
-            smallest = self._smallest_hashes(count)
-            room = np.repeat(self.bounds[1:], np.diff(self.bounds))[:count] - np.arange(count)
-            inside = room >= self.window
+            smallest = np.concatenate([self._smallest_hashes(i, min(i + CHUNK_BYTES, count))
+                                       for i in range(0, count, CHUNK_BYTES)])
+            inside = np.ones(count, bool)
+            for start, end in zip(self.bounds.tolist(), self.bounds[1:].tolist()):
+                inside[max(start, end - self.window + 1):end] = False
             edges = np.flatnonzero((smallest[1:] != smallest[:-1]) | (inside[1:] != inside[:-1])) + 1
             starts, ends = np.r_[0, edges], np.r_[edges, count]
             held = inside[starts]
@@ -77,15 +87,17 @@ class Texts:
         self.owners = np.searchsorted(self.bounds, self.starts, "right") - 1
         self.distinct, self.which = np.unique(self.hashes, return_inverse=True)
 
-    def _smallest_hashes(self, count: int) -> np.ndarray:
-        codes = np.frombuffer(self.data, np.uint8).astype(np.uint64) + np.uint64(1)
-        sums = np.r_[np.uint64(0), np.cumsum(codes * _powers(_BASE, len(codes)))]
-        least = _mixed((sums[RUN_BYTES:] - sums[:-RUN_BYTES]) * _powers(pow(_BASE, -1, 1 << 64), len(codes) - RUN_BYTES + 1))
+    def _smallest_hashes(self, start: int, end: int) -> np.ndarray:
+        """For the windows from ``start`` to ``end``, the smallest hash of a run of bytes within."""
+        codes = np.frombuffer(self.data, np.uint8)[start:end + self.window - 1].astype(np.uint64) + np.uint64(1)
+        up, down = _powers(len(codes))
+        sums = np.r_[np.uint64(0), np.cumsum(codes * up)]
+        least = _mixed((sums[RUN_BYTES:] - sums[:-RUN_BYTES]) * down[:len(codes) - RUN_BYTES + 1])
         width, reach = self.window - RUN_BYTES + 1, 1
         while 2 * reach <= width:
             least = np.minimum(least[:-reach], least[reach:])
             reach *= 2
-        return np.minimum(least[:count], least[width - reach:][:count])
+        return np.minimum(least[:end - start], least[width - reach:][:end - start])
 
     def parts(self, count: int) -> np.ndarray:
         """Where each part of the hash range begins among the distinct hashes."""
@@ -201,7 +213,8 @@ def _answer_windows(asked: pa.Table, window: int) -> Iterator[tuple[int, bytes]]
     counts = sizes - window + 1
     firsts = np.cumsum(counts) - counts
     places = np.arange(counts.sum()) + np.repeat(np.cumsum(sizes) - sizes - firsts, counts)
-    found = repeated_windows(b"".join(stretches), places, np.repeat(np.array(list(owner.values()), np.int64), counts), window)
+    owners = np.repeat(np.array(list(owner.values()), np.int64), counts)
+    found = repeated_windows(b"".join(stretches), places, owners, window)
     runs = {}
     for stretch, first, count in zip(stretches, firsts.tolist(), counts.tolist()):
         held = found[first:first + count]
@@ -218,7 +231,7 @@ def _answer_windows(asked: pa.Table, window: int) -> Iterator[tuple[int, bytes]]
 
 def _cut(texts: Texts, spans: pa.Table) -> Iterator[tuple[int, int, int, int, str, bytes]]:
     """Each text's size, the bytes and the runs removed, and what is left."""
-    change = np.zeros(len(texts.data) + 1, np.int64)
+    change = np.zeros(len(texts.data) + 1, np.int32)
     for packed in spans.column("spans").to_pylist():
         starts, ends = np.frombuffer(packed, np.int64).reshape(-1, 2).T
         np.add.at(change, starts, 1)
@@ -234,6 +247,7 @@ def _cut(texts: Texts, spans: pa.Table) -> Iterator[tuple[int, int, int, int, st
 
 def _table(rows: Iterator[tuple], schema: pa.Schema) -> pa.Table:
     columns = list(zip(*rows)) or [()] * len(schema)
+    pa.default_memory_pool().release_unused()  # a worker lives on between groups
     return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
@@ -250,7 +264,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, id_column: str =
     if window < RUN_BYTES + 1:
         raise ValueError(f"window must be over {RUN_BYTES} bytes")
     spark = docs.sparkSession
-    n = groups or GROUPS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if groups is None:
+        size = docs.agg(F.sum(F.octet_length(text_column).cast("long"))).first()[0] or 0
+        groups = max(size // GROUP_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = groups
     last = (1 << 63) - 1
     texts = docs.select(F.pmod(F.xxhash64(id_column), F.lit(n)).cast("int").alias("grp"),
                         F.coalesce(F.col(id_column).cast("long"), F.lit(last)).alias("doc"),
