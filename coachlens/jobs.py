@@ -14,6 +14,7 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coachlens.functions.columns import days_since
 from coachlens.operators.joins import DEFAULT_HOT_ROWS, hot_keys
@@ -22,12 +23,14 @@ from coachlens.plans import credit_pulls as cp
 from coachlens.plans import customers as cu
 from coachlens.plans import meetings as mt
 from coachlens.plans import outcomes as oc
+from coachlens.plans import programme as pg
 from coachlens.plans import quality as qa
 from coachlens.plans import reports as rp
 from coachlens.plans import rosters as rs
 from coachlens.session import shared_path
 from coachlens.streaming import meetings as st
 from coachlens.streaming.upsert import read_upserted
+from coachlens.sources.id_ranges import range_sizes
 from coachlens.sources.tables import load_table
 
 
@@ -194,6 +197,57 @@ def service_delivery_report(spark, folder, p: RunParameters = DEFAULTS, out_base
     return stages["pacing"]
 
 
+def _clean_with_goals(spark, folder, p: RunParameters) -> DataFrame:
+    return mt.with_goal_outcomes(_clean(spark, folder, p=p), load_table(spark, folder, "goals"))
+
+
+def goal_outcomes_from_goals(spark, folder, p: RunParameters = DEFAULTS):
+    """The coach scorecard with goal outcomes from the goal records instead of the zero placeholder."""
+    return mt.coach_scorecard(_clean_with_goals(spark, folder, p))
+
+
+def biweekly_report_restatement(spark, folder, p: RunParameters = DEFAULTS):
+    """How meetings entered late changed each past biweekly coach report after it went out."""
+    tables = _load(spark, folder, "crm_meetings", "crm_customers", "coaches")
+    clean = mt.clean_meetings(*tables, hot_rows=p.hot_rows, carry=("createddate",))
+    return pg.biweekly_report_restatement(clean, p.as_of, p.window_days)
+
+
+# Programme-wide views ----------------------------------------------------
+
+def coach_outcomes_across_systems(spark, folder, p: RunParameters = DEFAULTS):
+    """People reaching each outcome this year per coach, from the CRM and the exports together."""
+    return pg.coach_outcomes_across_systems(
+        _clean_with_goals(spark, folder, p), *_load(spark, folder, "coaches", "outcome_sheet", "cash_value_sheet"),
+        p.year_start, p.as_of)
+
+
+def customer_retention_by_cohort(spark, folder, p: RunParameters = DEFAULTS):
+    """Share of the customers who started in a month that still attend in later months."""
+    return pg.customer_retention_by_cohort(_clean(spark, folder, mt.CORRECTED, p), p.as_of)
+
+
+def participant_financial_change(spark, folder, p: RunParameters = DEFAULTS):
+    """Each participant's change in income and debt, and whether they reached a banking outcome."""
+    tables = _load(spark, folder, "touchpoints", "outcome_sheet", "cash_value_sheet")
+    return pg.participant_financial_change(*tables, p.as_of)
+
+
+def text_id_extract_ranges(spark, folder, ranges: int = 16):
+    """Even id ranges of both CRM tables, for extracting them from their database in parallel."""
+    first, second = (range_sizes(load_table(spark, folder, name), "id", ranges)
+                     .select(F.lit(name).alias("table_name"), "*") for name in ("crm_customers", "crm_meetings"))
+    return first.unionByName(second)
+
+
+def coach_report_files(spark, folder, p: RunParameters = DEFAULTS, out_base=None):
+    """Deliver the coach report's seven CSV files with their readers' headers; returns each file's columns."""
+    files = rp.coach_report_files(
+        *_load(spark, folder, "crm_meetings", "crm_customers", "coaches"), _out(spark, out_base), p.as_of,
+        p.year_start, p.meetings_target, p.outcomes_target, p.window_days, hot_rows=p.hot_rows)
+    return rp.column_summary(files, "file", empty_text_counts=True)
+
+
 # Customer views ----------------------------------------------------------
 
 def achieving_customers(spark, folder, p: RunParameters = DEFAULTS):

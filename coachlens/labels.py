@@ -32,6 +32,9 @@ SERVICE_DELIVERY = {
     "achieved": "Achievedkey_x",
 }
 
+# Columns that the cleaned meeting file carries empty; the master file fills them.
+UNSET_FLAGS = ("DeficitOriented", "AssetOriented", "Achieved")
+
 # Headers of the credit pull file.
 CREDIT_PULLS = {
     "participant_id": "Participant Site Identifier",

@@ -126,7 +126,7 @@ def eligible_meetings(meetings: DataFrame, customers: DataFrame,
 
 def clean_meetings(meetings: DataFrame, customers: DataFrame, coaches: DataFrame,
                    semantics: str = ESTABLISHED, hot_rows: int = DEFAULT_HOT_ROWS,
-                   hot: DataFrame | None = None) -> DataFrame:
+                   hot: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Eligible meetings of roster coaches with 0/1 outcome columns and coach names.
 
     debt and taxes are 1 when their count is at least 1 (null and NaN give
@@ -134,10 +134,11 @@ def clean_meetings(meetings: DataFrame, customers: DataFrame, coaches: DataFrame
     placeholder.  The roster (bounded by the staff list, size-checked before
     broadcast) is applied before the customer join; hot customers are split
     as in :func:`eligible_meetings`; ``hot`` passes on their known keys.
+    ``carry`` names stored meeting columns to keep after the others.
     """
     _check(semantics)
     roster = checked_broadcast(roster_map(coaches))
-    return _cleaned(_eligible_join(meetings, customers, semantics, roster, hot_rows, hot))
+    return _cleaned(_eligible_join(meetings, customers, semantics, roster, hot_rows, hot), carry)
 
 
 def clean_from_eligible(eligible: DataFrame, coaches: DataFrame) -> DataFrame:
@@ -147,7 +148,7 @@ def clean_from_eligible(eligible: DataFrame, coaches: DataFrame) -> DataFrame:
     return _cleaned(joined)
 
 
-def _cleaned(joined: DataFrame) -> DataFrame:
+def _cleaned(joined: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return joined.select(
         "id", "date_time_c", "customer_c", "coach",
         threshold_flag("debt_outcomes_c").alias("debt"),
@@ -155,12 +156,12 @@ def _cleaned(joined: DataFrame) -> DataFrame:
         bool_to_int("banking_outcome_c").alias("banking"),
         bool_to_int("assets_outcome_c").alias("assets"),
         threshold_flag("taxes_outcomes_c").alias("taxes"),
-        F.lit(0).alias("goals"),
+        F.lit(0).alias("goals"), *carry,
     )
 
 
-def with_goal_outcomes(clean: DataFrame, goals: DataFrame, meeting_key: str = "meeting_id",
-                       count_col: str = "goal_outcomes") -> DataFrame:
+def with_goal_outcomes(clean: DataFrame, goals: DataFrame, meeting_key: str = "meeting_c",
+                       count_col: str = "goal_outcomes_c") -> DataFrame:
     """Replace the 0 goals placeholder with goal outcomes from a goals source.
 
     ``goals`` holds goal records keyed by meeting id with a count of goal

@@ -10,11 +10,12 @@ audit trail and cuts the lineage a lost executor would have to replay.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachlens import labels
+from coachlens import labels, schemas
 from coachlens.labels import labelled
 from coachlens.plans import credit_pulls as cp
 from coachlens.plans import meetings as mt
@@ -22,68 +23,116 @@ from coachlens.plans import outcomes as oc
 from coachlens.plans import rosters as rs
 from coachlens.operators.joins import DEFAULT_HOT_ROWS
 from coachlens.operators.row_index import with_row_index
-from coachlens.sources.exports import CSV_READ_OPTIONS
-from coachlens.sources.sinks import dated_path, snapshot, write_csv, write_dated
+from coachlens.sources.exports import CSV_READ_OPTIONS, read_export
+from coachlens.sources.sinks import dated_path, snapshot, write_bundle, write_csv, write_dated
+
+ROW_NUMBER = "row_number"
 
 
 def service_delivery_report(meetings: DataFrame, customers: DataFrame, coaches: DataFrame,
                             out_base: str, as_of: dt.date, year_start: dt.date,
                             meetings_target: float = 640, outcomes_target: float = 235,
-                            days: int = 14, headers: bool = False,
-                            hot_rows: int = DEFAULT_HOT_ROWS) -> dict[str, DataFrame]:
+                            days: int = 14, hot_rows: int = DEFAULT_HOT_ROWS) -> dict[str, DataFrame]:
     """The biweekly coach report, established semantics throughout.
 
     Writes under ``{out_base}/service_delivery_{as_of}``: Parquet snapshots
     ``raw``, ``cleaned`` and ``master``; CSV ``table1`` (all-time scorecard),
     ``date_filtered`` (trailing master rows), ``table2`` (trailing
     scorecard) and ``table3`` (pacing), with the coach first and scorecards
-    ordered by coach.  With ``headers`` the CSV files carry the established
-    report headers (``Mgr. of SD`` and so on), and the meeting-level stages
-    are also written as CSV files ``raw``, ``cleaned`` and ``master`` with a
-    leading 0-based ``index``: raw and master rows are numbered 0 to n-1,
-    cleaned rows keep their raw number and ``date_filtered`` rows keep their
-    master number, gaps included.  Returns every stage by name; ``pacing``
-    is the result.
+    ordered by coach.  Returns every stage by name; ``pacing`` is the result.
     """
-    names = labels.SERVICE_DELIVERY if headers else None
     base = dated_path(out_base, "service_delivery", as_of)
+    stages = _service_delivery(meetings, customers, coaches, base, as_of, year_start, meetings_target,
+                               outcomes_target, days, hot_rows)
+    write_csv(stages["coach_scorecard"].orderBy("coach"), f"{base}/table1")
+    write_csv(stages["trailing_master_rows"].orderBy("date_time_c", "id"), f"{base}/date_filtered")
+    write_csv(stages["trailing_scorecard"].orderBy("coach"), f"{base}/table2")
+    write_csv(stages["pacing"].orderBy("coach"), f"{base}/table3")
+    return stages
+
+
+def _service_delivery(meetings, customers, coaches, base: str, as_of: dt.date, year_start: dt.date,
+                      meetings_target: float, outcomes_target: float, days: int,
+                      hot_rows: int) -> dict[str, DataFrame]:
     raw = snapshot(mt.eligible_meetings(meetings, customers, hot_rows=hot_rows), base, "raw")
     cleaned = snapshot(mt.clean_from_eligible(raw, coaches), base, "cleaned")
     master = snapshot(mt.mission_master(cleaned, hot_rows=hot_rows), base, "master")
-    table1 = mt.coach_scorecard(cleaned)
-    trailing_rows = mt.trailing_master_rows(master, as_of, days)
-    table2 = mt.trailing_scorecard(cleaned, as_of, days)
-    table3 = mt.pacing(table1, as_of, year_start, meetings_target, outcomes_target)
-    write_csv(labelled(table1.orderBy("coach"), names), f"{base}/table1")
-    if headers:
-        _write_indexed_stages(raw, cleaned, master, base, as_of, days, names)
-    else:
-        write_csv(trailing_rows.orderBy("date_time_c", "id"), f"{base}/date_filtered")
-    write_csv(labelled(table2.orderBy("coach"), names), f"{base}/table2")
-    write_csv(labelled(table3.orderBy("coach"), names), f"{base}/table3")
+    card = snapshot(mt.coach_scorecard(cleaned), base, "scorecard")
     return {"eligible_meetings_raw": raw, "clean_meetings": cleaned, "mission_master": master,
-            "coach_scorecard": table1, "trailing_master_rows": trailing_rows,
-            "trailing_scorecard": table2, "pacing": table3}
-
-
-def _write_indexed_stages(raw: DataFrame, cleaned: DataFrame, master: DataFrame, base: str,
-                          as_of: dt.date, days: int, names: dict[str, str]) -> None:
-    """Meeting-level CSV files with a leading row number, as the established
-    report writes them; numbers are assigned without a single-task sort."""
-    raw_idx = with_row_index(raw, "index", ["id"])
-    write_csv(raw_idx, f"{base}/raw_csv")
-    numbers = raw_idx.select("index", F.col("id").alias("__raw_id"))
-    cleaned_idx = cleaned.join(numbers, F.col("id") == F.col("__raw_id")).select(
-        "index", *cleaned.columns)
-    write_csv(labelled(cleaned_idx, names), f"{base}/cleaned_csv")
-    master_order = master.join(numbers, F.col("id") == F.col("__raw_id")).withColumnRenamed(
-        "index", "__raw_index")
-    master_idx = with_row_index(master_order, "index", ["__raw_index"]).select(
-        "index", *master.columns)
-    master_idx = snapshot(master_idx, base, "master_indexed")
-    write_csv(labelled(master_idx, names), f"{base}/master_csv")
-    recent = mt.trailing_master_rows(master_idx, as_of, days)
-    write_csv(labelled(recent.orderBy("index"), names), f"{base}/date_filtered")
+            "coach_scorecard": card, "trailing_master_rows": mt.trailing_master_rows(master, as_of, days),
+            "trailing_scorecard": mt.trailing_scorecard(cleaned, as_of, days),
+            "pacing": mt.pacing(card, as_of, year_start, meetings_target, outcomes_target)}
+
+
+def coach_report_files(meetings: DataFrame, customers: DataFrame, coaches: DataFrame,
+                       out_base: str, as_of: dt.date, year_start: dt.date,
+                       meetings_target: float = 640, outcomes_target: float = 235,
+                       days: int = 14, hot_rows: int = DEFAULT_HOT_ROWS) -> dict[str, DataFrame]:
+    """The biweekly coach report as seven CSV files with the headers its readers know.
+
+    The files lie under ``{out_base}/coach_report_{as_of}/files``.  Meeting
+    files lead with a row number under an empty header: ``raw`` and ``master``
+    are numbered from 0 without gaps, ``cleaned`` rows keep their number from
+    ``raw`` and ``date_filtered`` rows theirs from ``master``.  Returns the
+    written rows by file name.
+    """
+    base = dated_path(out_base, "coach_report", as_of)
+    stages = _service_delivery(meetings, customers, coaches, base, as_of, year_start, meetings_target,
+                               outcomes_target, days, hot_rows)
+    raw = snapshot(with_row_index(stages["eligible_meetings_raw"], ROW_NUMBER, ["id"]), base, "raw_numbered")
+    numbers = raw.select(F.col(ROW_NUMBER).alias("raw_number"), F.col("id").alias("raw_id"))
+    outcomes = ["coach", *mt.OUTCOMES]
+    unset = [F.lit(None).cast("boolean").alias(name) for name in labels.UNSET_FLAGS]
+    cleaned = stages["clean_meetings"].join(numbers, F.col("id") == F.col("raw_id")).select(
+        F.col("raw_number").alias(ROW_NUMBER), "id", "date_time_c", "customer_c", *outcomes, *unset)
+    master = snapshot(with_row_index(stages["mission_master"], ROW_NUMBER, ["id"]).select(
+        ROW_NUMBER, "customer_c", "id", "date_time_c", *outcomes, *mt.FLAG_COLUMNS), base, "master_numbered")
+    files = {
+        "raw": raw, "cleaned": cleaned, "master": master,
+        "date_filtered": mt.trailing_master_rows(master, as_of, days),
+        "table1": stages["coach_scorecard"], "table2": stages["trailing_scorecard"], "table3": stages["pacing"],
+    }
+    names = labels.SERVICE_DELIVERY | {ROW_NUMBER: ""}
+    for name, rows in files.items():
+        ordered = rows.orderBy(ROW_NUMBER if ROW_NUMBER in rows.columns else "coach")
+        files[name] = rows.toDF(*[names.get(c, c) for c in rows.columns])
+        write_csv(ordered.toDF(*files[name].columns), f"{base}/files/{name}")
+    return files
+
+
+def column_summary(sheets: dict[str, DataFrame], name: str, empty_text_counts: bool) -> DataFrame:
+    """One row per sheet and column: its position, header, and how many rows the sheet has and the column fills."""
+    parts = []
+    for sheet, rows in sheets.items():
+        plain = rows.toDF(*[f"c{i}" for i in range(len(rows.columns))])
+        filled = [F.count(F.col(c) if empty_text_counts or kind != "string" else F.nullif(F.col(c), F.lit("")))
+                  for c, kind in plain.dtypes]
+        totals = plain.agg(F.count(F.lit(1)).alias("rows"), *[f.alias(f"c{i}") for i, f in enumerate(filled)])
+        parts.append(totals.select(F.lit(sheet).alias(name), F.inline(F.array(*[
+            F.struct(F.lit(i + 1).alias("position"), F.lit(header).alias("header"), F.col("rows"),
+                     F.col(f"c{i}").alias("filled")) for i, header in enumerate(rows.columns)]))))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def export_reports(spark: SparkSession, touchpoints: str, outcomes: str, cash_values: str, coaches: DataFrame,
+                   out_base: str, since: dt.date, as_of: dt.date,
+                   hot_rows: int = DEFAULT_HOT_ROWS) -> dict[str, DataFrame]:
+    """The credit pull and outcome reports, from raw CSV exports to CSV files with their readers' headers.
+
+    The first three paths are folders of CSV files with the headers of the
+    case-management system.  Returns the written rows by sheet name.
+    """
+    pulls = credit_pull_report(
+        read_export(spark, touchpoints, schemas.TOUCHPOINTS, headers=schemas.TOUCHPOINT_EXPORT_HEADERS),
+        coaches, out_base, as_of, headers=True, hot_rows=hot_rows)
+    merged = snapshot(oc.all_outcomes(
+        read_export(spark, outcomes, schemas.OUTCOME_SHEET, headers=schemas.OUTCOME_EXPORT_HEADERS),
+        read_export(spark, cash_values, schemas.CASH_VALUE_SHEET, headers=schemas.CASH_VALUE_EXPORT_HEADERS),
+        since, hot_rows=hot_rows), dated_path(out_base, "clinic_outcomes_table", as_of), "rows")
+    sheets = {"all_outcomes": labelled(merged, labels.CLINIC_OUTCOMES),
+              "01_outcomes": labelled(oc.outcome_flags(merged), labels.CLINIC_OUTCOMES)}
+    write_bundle(sheets, dated_path(out_base, "clinic_outcomes_files", as_of), "csv")
+    return {"credit_pulls": labelled(pulls, labels.CREDIT_PULLS)} | sheets
 
 
 def clinic_outcomes_report(outcome_sheet: DataFrame, cash_value_sheet: DataFrame,

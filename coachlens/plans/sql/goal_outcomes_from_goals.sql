@@ -1,42 +1,3 @@
-"""Goal records for the goal-outcome scorecard.
-
-The tables have no goals source, so goal records are derived here from the
-meeting table: an attended meeting whose id hashes into one bucket in five
-records one goal outcome, and a few records repeat or carry no meeting.  The
-library's scorecard then does all of its own work on them.
-"""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from coachlens.plans import meetings as mt
-from coachlens.sources.tables import load_table
-
-
-def goal_records(spark: SparkSession, folder: str) -> DataFrame:
-    meetings = load_table(spark, folder, "crm_meetings")
-    base = meetings.where(F.col("status_c") == "Attended").select(
-        F.col("id").alias("meeting_id"),
-        F.when(F.pmod(F.xxhash64("id"), F.lit(5)) == 0, F.lit(1.0)).otherwise(F.lit(0.0))
-        .alias("goal_outcomes"))
-    repeats = base.where(F.pmod(F.xxhash64("meeting_id", F.lit("r")), F.lit(50)) == 0)
-    orphans = base.limit(3).select(F.lit(None).cast("string").alias("meeting_id"), "goal_outcomes")
-    return base.unionByName(repeats).unionByName(orphans)
-
-
-def goal_outcomes_from_goals(spark: SparkSession, folder: str) -> DataFrame:
-    """The reference scorecard with goal outcomes from the derived goal records."""
-    meetings, customers, coaches = (load_table(spark, folder, n)
-                                    for n in ("crm_meetings", "crm_customers", "coaches"))
-    clean = mt.clean_meetings(meetings, customers, coaches)
-    clean = mt.with_goal_outcomes(clean, goal_records(spark, folder))
-    return mt.coach_scorecard(clean)
-
-
-# Reference SQL for the scorecard with goals, over the same derived records.
-GOAL_SCORECARD_SQL = """
 WITH roster AS (SELECT coach_id, full_name AS coach FROM coaches WHERE active),
 eligible AS (
   SELECT m.* FROM crm_meetings m JOIN crm_customers c ON m.customer_c = c.id
@@ -44,9 +5,9 @@ eligible AS (
      OR m.type_c IN ('Phone Call', 'Taxes', 'Inquiry', 'Workshop')
      OR (m.type_c = 'Light-touch' AND c.fake_customer_c = false)
 ),
-goals AS (
-  SELECT meeting_id, sum(goal_outcomes) AS total FROM goal_records
-  WHERE meeting_id IS NOT NULL GROUP BY meeting_id
+reached AS (
+  SELECT meeting_c, sum(goal_outcomes_c) AS total FROM goals
+  WHERE meeting_c IS NOT NULL AND NOT isnan(goal_outcomes_c) GROUP BY meeting_c
 ),
 clean AS (
   SELECT e.id, e.customer_c, r.coach,
@@ -57,7 +18,7 @@ clean AS (
          CASE WHEN isnan(e.taxes_outcomes_c) THEN 0 WHEN e.taxes_outcomes_c >= 1 THEN 1 ELSE 0 END AS taxes,
          CASE WHEN g.total >= 1 THEN 1 ELSE 0 END AS goals
   FROM eligible e JOIN roster r ON e.coach_met_with_c = r.coach_id
-  LEFT JOIN goals g ON g.meeting_id = e.id
+  LEFT JOIN reached g ON g.meeting_c = e.id
 ),
 sums AS (
   SELECT customer_c, sum(debt) sd, sum(credit) sc, sum(banking) sb, sum(assets) sa, sum(taxes) st, sum(goals) sg
@@ -78,4 +39,3 @@ SELECT coach,
        CAST(count(DISTINCT customer_c) AS BIGINT) AS total_customers,
        CAST(count(DISTINCT id) AS BIGINT) AS total_meetings
 FROM master GROUP BY coach
-"""

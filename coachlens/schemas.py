@@ -61,6 +61,12 @@ CRM_MEETINGS = _struct(
     ("createddate", TS),
 )
 
+GOALS = _struct(
+    ("goal_id", L),
+    ("meeting_c", S),
+    ("goal_outcomes_c", D),
+)
+
 TOUCHPOINTS = _struct(
     ("participant_id", L),
     ("name", S),
@@ -105,6 +111,7 @@ TABLES: dict[str, T.StructType] = {
     "coaches": COACHES,
     "crm_customers": CRM_CUSTOMERS,
     "crm_meetings": CRM_MEETINGS,
+    "goals": GOALS,
     "touchpoints": TOUCHPOINTS,
     "outcome_sheet": OUTCOME_SHEET,
     "cash_value_sheet": CASH_VALUE_SHEET,
@@ -121,3 +128,31 @@ TOUCHPOINT_EXPORT_HEADERS = {
     "Date Taken_135": "meeting_date",
     "Current status of client's credit history:_8979": "credit_status",
 }
+
+OUTCOME_EXPORT_HEADERS = {
+    "Subject Unique Identifier": "subject_id",
+    "Name": "customer_name",
+    "LastUpdatedBy": "coach_met_with",
+    "DateTaken": "most_recent_meeting_date",
+    "Attributed Staff Name_135": "attributed_staff_name",
+    "DebtActiveAmount": "debt_active_amount",
+    "Assigned Staff": "assigned_staff",
+    "Participant Site Identifier": "participant_id",
+    "TotalMeetings": "total_meetings",
+    "MaxTimeWithCoach": "max_time_with_coach",
+    "AutodeductionDate": "autodeduction_date",
+    "SavedTwiceDate": "saved_twice_date",
+    "CreditOutcomeDate": "credit_outcome_date",
+    "DebtOutcomeDate": "debt_outcome_date",
+    "GoalOutcomeDate": "goal_outcome_date",
+    "TaxOutcomeDate": "tax_outcome_date",
+}
+
+CASH_VALUE_EXPORT_HEADERS = {
+    "Subject Identifier": "subject_id",
+    "Subject Name": "subject_name",
+    "DateTaken": "date_taken",
+    "BankingBinary": "banking_binary",
+    "BankingOutcomeMinDate": "banking_outcome_min_date",
+    "BankingOutcomeDate": "banking_outcome_date",
+}

@@ -29,18 +29,22 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
                 headers: dict[str, str] | None = None) -> DataFrame:
     """Load an export with a declared schema.
 
-    ``headers`` maps raw header text to the names in ``schema``; a header
-    missing from the file, or a value that does not parse as its declared
-    type, fails the load (CSV is read in FAILFAST mode with the header
-    checked against the schema).
+    ``headers`` maps raw header text to the names in ``schema``; with it, only
+    the columns it names are declared.  Columns keep their order in the file
+    and columns that are not declared are left out.  A declared column missing
+    from the file, a value that does not parse as its declared type, or a file
+    of the folder with another header fails the load.
     """
+    if headers:
+        schema = T.StructType([f for f in schema.fields if f.name in headers.values()])
     headers = headers or {}
-    to_raw = {v: k for k, v in headers.items()}
+    reader = spark.read.options(**CSV_READ_OPTIONS)
     if fmt == "csv":
-        raw_schema = T.StructType([
-            T.StructField(to_raw.get(f.name, f.name), f.dataType, True) for f in schema.fields])
-        df = spark.read.options(**CSV_READ_OPTIONS).schema(raw_schema).csv(path)
-        return df.toDF(*[f.name for f in schema.fields])
-    df = spark.read.format(fmt).load(path)
+        types = {f.name: f.dataType for f in schema.fields}
+        stored = reader.csv(path).columns  # reads one header line
+        df = reader.schema(T.StructType([
+            T.StructField(c, types.get(headers.get(c, c), T.StringType())) for c in stored])).csv(path)
+    else:
+        df = spark.read.format(fmt).load(path)
     renamed = df.toDF(*[headers.get(c, c) for c in df.columns])
     return conform(renamed, schema, path)

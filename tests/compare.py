@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("coaches", "crm_customers", "crm_meetings", "touchpoints", "outcome_sheet",
+TABLES = ("coaches", "crm_customers", "crm_meetings", "goals", "touchpoints", "outcome_sheet",
           "cash_value_sheet")
 
 

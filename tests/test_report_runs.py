@@ -4,10 +4,14 @@ import datetime as dt
 import glob
 import os
 
-from coachlens import jobs
+from pyspark.sql import functions as F
+
+from coachlens import jobs, schemas
 from coachlens.plans import meetings as mt
 from coachlens.plans import outcomes as oc
-from coachlens.sources import load_table
+from coachlens.plans import reports
+from coachlens.sources import load_table, write_csv
+from tests.compare import spark_rows
 from tests.conftest import data_root
 
 FOLDER = "sf0.001"
@@ -85,28 +89,53 @@ def test_established_and_corrected_differ(spark):
     assert mt.ESTABLISHED != mt.CORRECTED and oc.FLAG_SOURCES
 
 
-def test_report_headers_on_request(spark, scratch_dir):
-    from coachlens.plans import reports
+def test_coach_report_files(spark, scratch_dir):
     folder = os.path.join(data_root(), FOLDER)
-    tables = [load_table(spark, folder, n) for n in ("crm_meetings", "crm_customers", "coaches")]
-    p = jobs.DEFAULTS
-    reports.service_delivery_report(*tables, scratch_dir, p.as_of, p.year_start, headers=True)
-    base = os.path.join(scratch_dir, f"service_delivery_{p.as_of.isoformat()}")
-    header, rows = _header_and_rows(os.path.join(base, "table1"))
+    summary = jobs.coach_report_files(spark, folder, out_base=scratch_dir).collect()
+    base = os.path.join(scratch_dir, f"coach_report_{jobs.DEFAULTS.as_of.isoformat()}", "files")
+
+    def file(name):
+        header, rows = _header_and_rows(os.path.join(base, name))
+        mine = sorted((r.position, r.header, r.rows) for r in summary if r.file == name)
+        assert [h for _, h, _ in mine] == header.replace('""', "").split(",")
+        assert {n for _, _, n in mine} == {len(rows)}
+        return header, rows
+
+    def numbers(rows):
+        return [int(r.split(",")[0]) for r in rows]
+
+    header, rows = file("table1")
     assert header.startswith("Mgr. of SD,Debt,Credit")
     assert [r.split(",")[0] for r in rows] == sorted(r.split(",")[0] for r in rows)
-    header, _ = _header_and_rows(os.path.join(base, "table3"))
-    assert header == ("Mgr. of SD,Total Meetings,Meetings Progress,Meetings Delta,Total Outcomes,"
-                      "Outcomes Progress,Outcomes Delta")
-    raw_header, raw_rows = _header_and_rows(os.path.join(base, "raw_csv"))
-    assert raw_header.startswith("index,id,")
-    raw_numbers = sorted(int(r.split(",")[0]) for r in raw_rows)
-    assert raw_numbers == list(range(len(raw_rows)))
-    _, cleaned_rows = _header_and_rows(os.path.join(base, "cleaned_csv"))
-    assert set(int(r.split(",")[0]) for r in cleaned_rows) <= set(raw_numbers)
-    master_header, master_rows = _header_and_rows(os.path.join(base, "master_csv"))
-    assert "Achievedkey_x" in master_header and len(master_rows) == len(cleaned_rows)
-    assert sorted(int(r.split(",")[0]) for r in master_rows) == list(range(len(master_rows)))
-    _, recent = _header_and_rows(os.path.join(base, "date_filtered"))
-    recent_numbers = [int(r.split(",")[0]) for r in recent]
-    assert recent_numbers == sorted(recent_numbers) and set(recent_numbers) <= set(range(len(master_rows)))
+    assert file("table2")[0] == header
+    assert file("table3")[0] == ("Mgr. of SD,Total Meetings,Meetings Progress,Meetings Delta,Total Outcomes,"
+                                 "Outcomes Progress,Outcomes Delta")
+    raw, cleaned, master, recent = (file(n)[1] for n in ("raw", "cleaned", "master", "date_filtered"))
+    assert numbers(raw) == list(range(len(raw)))
+    ids = {n: r.split(",")[1] for n, r in zip(numbers(raw), raw)}
+    assert all(ids[n] == r.split(",")[1] for n, r in zip(numbers(cleaned), cleaned))
+    assert file("cleaned")[0].endswith("Goals,DeficitOriented,AssetOriented,Achieved")
+    assert numbers(master) == list(range(len(master))) and len(master) == len(cleaned)
+    assert recent and set(recent) < set(master)
+
+
+def test_reports_from_wide_exports(spark, scratch_dir):
+    """Exports with more columns, in another order, give the rows that the tables give."""
+    folder = os.path.join(data_root(), FOLDER)
+    paths = []
+    for name, headers in (("touchpoints", schemas.TOUCHPOINT_EXPORT_HEADERS),
+                          ("outcome_sheet", schemas.OUTCOME_EXPORT_HEADERS),
+                          ("cash_value_sheet", schemas.CASH_VALUE_EXPORT_HEADERS)):
+        raw = {v: k for k, v in headers.items()}
+        rows = load_table(spark, folder, name)
+        order = rows.columns[::-1] if name == "touchpoints" else rows.columns
+        paths.append(os.path.join(scratch_dir, name))
+        write_csv(rows.select(F.lit("x").alias("Site_12"), *[F.col(c).alias(raw.get(c, c)) for c in order]), paths[-1])
+    p = jobs.DEFAULTS
+    sheets = reports.export_reports(spark, *paths, load_table(spark, folder, "coaches"), scratch_dir, p.since, p.as_of)
+    for name, job in (("credit_pulls", jobs.credit_pull_recency), ("all_outcomes", jobs.all_outcomes),
+                      ("01_outcomes", jobs.outcome_flags)):
+        assert spark_rows(sheets[name]) == spark_rows(job(spark, folder)), name
+    header, rows = _header_and_rows(os.path.join(scratch_dir, f"clinic_outcomes_files_{p.as_of}", "01_outcomes"))
+    assert header.startswith("Subject Identifier,Customer Name,Coach Met With,Most Recent Meeting Date,asset_outcome")
+    assert len(rows) == sheets["01_outcomes"].count()

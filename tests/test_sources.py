@@ -17,6 +17,7 @@ from coachlens.sources import (
     write_csv,
 )
 from coachlens.sources.exports import CSV_READ_OPTIONS
+from coachlens.sources.id_ranges import id_ranges, range_condition, range_sizes
 from tests.builders import table, ts
 from tests.conftest import data_root
 
@@ -94,3 +95,27 @@ def test_written_csv_preserves_spaces(spark, scratch_dir):
     back = spark.read.options(**dict(CSV_READ_OPTIONS, enforceSchema="true")).schema(
         schemas.TOUCHPOINTS).csv(path).collect()
     assert back[0].name == '  O"Brien, Ann ' and back[0].meeting_date == dt.datetime(2018, 1, 2)
+
+
+def test_export_without_a_declared_column_fails(spark, scratch_dir):
+    headers = {v: k for k, v in schemas.TOUCHPOINT_EXPORT_HEADERS.items()}
+    df = table(spark, "touchpoints", AWKWARD).drop("coach")
+    path = os.path.join(scratch_dir, "short")
+    write_csv(df.toDF(*[headers[c] for c in df.columns]), path)
+    with pytest.raises(SchemaMismatchError, match="missing column 'coach'"):
+        read_export(spark, path, schemas.TOUCHPOINTS, headers=schemas.TOUCHPOINT_EXPORT_HEADERS)
+
+
+# Made-up ids: shared prefixes, both cases, quotes and a repeated id.
+@pytest.mark.parametrize("ids", [
+    [f"0C5{chr(65 + i % 26)}{chr(122 - i % 17)}{i}" for i in range(900)] + [None, None], ["a'b", "a'b", "B"], []])
+def test_id_ranges_cover_every_row_once(spark, ids):
+    df = spark.createDataFrame([(i,) for i in ids], "id string")
+    ranges = id_ranges(df, "id", 16)
+    assert len(ranges) == 16 and ranges[0][0] is None and ranges[-1][1] is None
+    assert all(a[1] == b[0] for a, b in zip(ranges, ranges[1:]))
+    sizes = [df.where(range_condition(r, "id")).count() for r in ranges]
+    assert sum(sizes) == len(ids)
+    assert [r.rows for r in range_sizes(df, "id", 16).orderBy("range_no").collect()] == sizes
+    if len(ids) > 100:
+        assert len(ids) / 32 <= min(sizes) and max(sizes) <= len(ids) / 8
