@@ -23,13 +23,14 @@ def custom_schema(schema: T.StructType) -> str:
 def read_jdbc(spark: SparkSession, url: str, table: str, schema: T.StructType,
               partition_column: str | None = None, lower_bound=None, upper_bound=None,
               num_partitions: int = 1, properties: dict[str, str] | None = None,
-              fetch_size: int = 10_000) -> DataFrame:
+              fetch_size: int = 10_000, conditions: list[str] | None = None) -> DataFrame:
     """Read ``table`` (a name or a parenthesised subquery with an alias).
 
     With ``partition_column`` the read is split into ``num_partitions`` key
     ranges between the bounds; rows outside the bounds still land in the
     first or last range, so every row is read exactly once whatever the
-    bounds.  A declared column that the database lacks fails the read.
+    bounds.  A table with a text key is split by ``conditions`` instead, one
+    task each (see :mod:`coachlens.sources.id_ranges`).  A declared column that the database lacks fails the read.
     """
     reader = (spark.read.format("jdbc")
               .option("url", url)
@@ -38,6 +39,8 @@ def read_jdbc(spark: SparkSession, url: str, table: str, schema: T.StructType,
               .option("fetchsize", str(fetch_size)))
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
+    if conditions:
+        return conform(reader.jdbc(url, table, predicates=conditions), schema, table)
     if partition_column:
         reader = (reader.option("partitionColumn", partition_column)
                   .option("lowerBound", str(lower_bound))
