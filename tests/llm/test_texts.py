@@ -40,6 +40,12 @@ def test_chunks_split_like_the_whole_text():
     assert pieces == bpe.regex.findall(bpe.SPLIT, text)
 
 
+def test_spelled_out_split_gives_the_same_pieces():
+    every = [chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000]
+    for text in ("a".join(every), "  ".join(every), " ".join(every), "".join(every), "it's 1'll\x1c \x85\n x"):
+        assert bpe.basic_plane_split().findall(text) == bpe.regex.findall(bpe.SPLIT, text)
+
+
 def test_language_of_held_out_texts(spark):
     words = {"en": "the of and that with this from have", "de": "der und nicht auch eine sich über schon"}
     rows = [(i, " ".join(random.Random(i).choices(words[lang].split(), k=30)), lang)
