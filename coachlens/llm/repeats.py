@@ -8,8 +8,11 @@ Most windows occur once, so two exchanges keep them out of the sort.  Each
 window is known by its smallest hash of a shorter run of bytes, which equal
 windows share.  Groups of documents first ask which of these hashes occur in
 other documents, then send only windows under such a hash to be sorted.  What
-a group sends is combined first, so a passage that very many documents share
-arrives once per group.
+a group sends is combined first, so the inside of a passage that very many
+documents share arrives once per group.  The windows across its edges also hold
+each document's own text and cannot be combined.  Where one hash has very many
+of them, each window is sent by a hash of all its bytes instead, which spreads
+them over all tasks and still brings equal windows together.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,6 +38,8 @@ RUN_BYTES = 20
 GROUP_BYTES = 1 << 20
 #: Windows that are hashed at a time.
 CHUNK_BYTES = 1 << 16
+#: Runs of windows under one hash that a single task sorts; those of a hash with more are spread.
+CROWDED_RUNS = 20_000
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -105,31 +111,41 @@ class Texts:
         return np.r_[np.searchsorted(self.distinct, limits), len(self.distinct)]
 
 
-def _ask_hashes(texts: Texts, group: int, parts: int) -> Iterator[tuple[int, int, bytes, bytes]]:
-    """The group's distinct hashes, and which of them several of its documents have."""
+def _ask_hashes(texts: Texts, group: int, parts: int) -> Iterator[tuple[int, int, bytes, bytes, bytes]]:
+    """The group's distinct hashes, which of them several of its documents have, and how many runs each has.
+
+    Numbers of runs are rounded down to a power of two, of which the exponent is sent.
+    """
     texts.find_runs()
     first = np.full(len(texts.distinct), len(texts.docs))
     last = np.zeros(len(texts.distinct), np.int64)
     np.minimum.at(first, texts.which, texts.owners)
     np.maximum.at(last, texts.which, texts.owners)
+    runs = (np.frexp(np.bincount(texts.which, minlength=len(texts.distinct)))[1] - 1).astype(np.uint8)
     bounds = texts.parts(parts)
     for part, (start, end) in enumerate(zip(bounds, bounds[1:])):
         if end > start:
-            yield part, group, texts.distinct[start:end].tobytes(), (first < last)[start:end].tobytes()
+            yield (part, group, texts.distinct[start:end].tobytes(), (first < last)[start:end].tobytes(),
+                   runs[start:end].tobytes())
 
 
-def _answer_hashes(asked: pa.Table) -> Iterator[tuple[int, int, bytes]]:
-    """For each group, which of its hashes occur in two documents or more."""
+def _answer_hashes(asked: pa.Table, crowded_runs: int) -> Iterator[tuple[int, int, bytes, bytes]]:
+    """For each group, which of its hashes occur in two documents or more, and the places of the crowded ones."""
     part = asked.column("part")[0].as_py()
-    groups, hashes, several = (asked.column(c).to_pylist() for c in ("grp", "hashes", "several"))
+    groups, hashes, several, runs = (asked.column(c).to_pylist() for c in ("grp", "hashes", "several", "runs"))
     sizes = [len(s) for s in several]
     values = np.frombuffer(b"".join(hashes), np.uint64)
     order = np.argsort(values)
     same = values[order][1:] == values[order][:-1]
     repeated = np.frombuffer(b"".join(several), bool).copy()
     repeated[order[1:][same]] = repeated[order[:-1][same]] = True
+    firsts = np.flatnonzero(np.r_[True, ~same])
+    total = np.add.reduceat(np.left_shift(1, np.frombuffer(b"".join(runs), np.uint8)[order], dtype=np.int64), firsts)
+    crowded = np.zeros(len(values), bool)
+    crowded[order] = np.repeat(total > crowded_runs, np.diff(np.r_[firsts, len(values)]))
     for group, start, size in zip(groups, np.cumsum([0, *sizes]), sizes):
-        yield group, part, np.packbits(repeated[start:start + size]).tobytes()
+        yield (group, part, np.packbits(repeated[start:start + size]).tobytes(),
+               np.flatnonzero(crowded[start:start + size]).astype(np.int64).tobytes())
 
 
 def _ask_windows(texts: Texts, answers: pa.Table, group: int, parts: int) -> Iterator[tuple]:
@@ -138,24 +154,33 @@ def _ask_windows(texts: Texts, answers: pa.Table, group: int, parts: int) -> Ite
     A stretch that an earlier document of the group holds too is settled here.
     """
     texts.find_runs()
-    repeated = np.zeros(len(texts.distinct), bool)
+    repeated, crowded = np.zeros((2, len(texts.distinct)), bool)
     bounds = texts.parts(parts)
-    for part, bits in zip(answers.column("part").to_pylist(), answers.column("repeated").to_pylist()):
+    for part, bits, places in zip(*(answers.column(c).to_pylist() for c in ("part", "repeated", "crowded"))):
         start, end = bounds[part:part + 2]
         repeated[start:end] = np.unpackbits(np.frombuffer(bits, np.uint8), count=end - start)
+        crowded[start + np.frombuffer(places, np.int64)] = True
     chosen = np.flatnonzero(repeated[texts.which])
     part_of = np.searchsorted(bounds, texts.which[chosen], "right") - 1
     seen: dict[bytes, int] = {}
     asked: dict[int, list[tuple[bytes, int, int]]] = {}
     settled = []
     data, more = texts.data, texts.window - 1
-    for start, end, doc, part in zip(texts.starts[chosen].tolist(), texts.ends[chosen].tolist(),
-                                     texts.docs[texts.owners[chosen]].tolist(), part_of.tolist()):
+    for start, end, doc, part, spread in zip(
+            texts.starts[chosen].tolist(), texts.ends[chosen].tolist(), texts.docs[texts.owners[chosen]].tolist(),
+            part_of.tolist(), crowded[texts.which[chosen]].tolist()):
         stretch = data[start:end + more]
         if seen.setdefault(stretch, doc) < doc:
             settled.append((start, end))
-        else:
+        elif not spread:
             asked.setdefault(part, []).append((stretch, doc, start))
+        else:
+            for at in range(start, end):
+                single = data[at:at + texts.window]
+                if seen.setdefault(single, doc) < doc:
+                    settled.append((at, at + 1))
+                else:
+                    asked.setdefault(xxhash.xxh3_64_intdigest(single) % parts, []).append((single, doc, at))
     if settled:
         asked.setdefault(0, [])
     for part, rows in asked.items():
@@ -267,15 +292,15 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, id_column: str =
     if groups is None:
         size = docs.agg(F.sum(F.octet_length(text_column).cast("long"))).first()[0] or 0
         groups = max(size // GROUP_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    n = groups
+    n, crowded_runs = groups, CROWDED_RUNS
     last = (1 << 63) - 1
     texts = docs.select(F.pmod(F.xxhash64(id_column), F.lit(n)).cast("int").alias("grp"),
                         F.coalesce(F.col(id_column).cast("long"), F.lit(last)).alias("doc"),
                         text_bytes(text_column).alias("text")).groupBy("grp")
 
     schemas = {
-        "hashes": "part int, grp int, hashes binary, several binary",
-        "repeated": "grp int, part int, repeated binary",
+        "hashes": "part int, grp int, hashes binary, several binary, runs binary",
+        "repeated": "grp int, part int, repeated binary, crowded binary",
         "windows": "part int, grp int, stretches binary, sizes binary, docs binary, starts binary, settled binary",
         "spans": "grp int, spans binary",
         "out": f"`{id_column}` long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary",
@@ -293,7 +318,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, id_column: str =
 
     hashes = texts.applyInArrow(ask_hashes, schemas["hashes"])
     repeated = hashes.groupBy("part").applyInArrow(
-        lambda asked: _table(_answer_hashes(asked), arrow["repeated"]), schemas["repeated"])
+        lambda asked: _table(_answer_hashes(asked, crowded_runs), arrow["repeated"]), schemas["repeated"])
     windows = texts.cogroup(repeated.groupBy("grp")).applyInArrow(ask_windows, schemas["windows"])
     spans = windows.groupBy("part").applyInArrow(
         lambda asked: _table(_answer_windows(asked, window), arrow["spans"]), schemas["spans"])

@@ -1,5 +1,7 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+
+import pyarrow as pa
 
 from coachlens.llm import exact_dedup, near_dedup, repeats
 from tests.llm.texts import ODD, documents, prose
@@ -90,3 +92,35 @@ def test_repeats_match_all_windows(spark):
     assert {r.doc_id: bytes(r.kept) for r in rows} == expected
     assert all(r.n_bytes - r.n_removed == len(expected[r.doc_id]) for r in rows)
     assert repeats.remove_repeats(documents(spark, texts).limit(0)).count() == 0
+
+
+def test_repeats_around_a_frequent_phrase_match_all_windows(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED_RUNS", 8)
+    texts = [prose(i % 50, 9) + prose(99, 12) + prose(i % 40, 9) for i in range(120)] + ["a" * 200, None]
+    rows = repeats.remove_repeats(documents(spark, texts), groups=5).collect()
+    assert {r.doc_id: bytes(r.kept) for r in rows} == repeats_by_brute_force(texts)
+
+
+def test_windows_around_a_frequent_phrase_are_spread_over_the_tasks():
+    def by(column, names, rows):
+        tables = defaultdict(list)
+        for row in rows:
+            tables[row[names.index(column)]].append(row)
+        return {key: pa.table(dict(zip(names, map(list, zip(*held))))) for key, held in tables.items()}
+
+    parts, phrase = 40, prose(99, 12)
+    groups = [repeats.Texts(pa.table({"doc": range(g, 400, 4), "text": [
+        (prose(i, 9) + phrase + prose(i + 400, 9)).encode() for i in range(g, 400, 4)]}), 50) for g in range(4)]
+    asked = by("part", ["part", "grp", "hashes", "several", "runs"],
+               [row for g, texts in enumerate(groups) for row in repeats._ask_hashes(texts, g, parts)])
+
+    def largest_part(crowded_runs):
+        answers = by("grp", ["grp", "part", "repeated", "crowded"],
+                     [row for table in asked.values() for row in repeats._answer_hashes(table, crowded_runs)])
+        windows = Counter()
+        for g, texts in enumerate(groups):
+            for part, _, stretches, sizes, *_ in repeats._ask_windows(texts, answers[g], g, parts):
+                windows[part] += len(stretches) - 49 * (len(sizes) // 8)
+        return max(windows.values()) / sum(windows.values())
+
+    assert 3 * largest_part(10) < largest_part(1_000_000)
