@@ -33,7 +33,10 @@ APART_WORDS = re.compile(
     r"navbar|navigation|breadcrumbs?|footer|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|signup|"
     r"login|search|share|sharing|social|related|recommended|widget|toolbar|complementary|contentinfo|dialog)(?![a-z0-9])",
     re.I)
-COMMENT_WORDS = re.compile(r"(?<![a-z0-9])(?:comments?|replies|reply|respond|disqus|discussion)(?![a-z0-9])", re.I)
+COMMENT_WORDS = re.compile(
+    r"(?<![a-z0-9])(?<!has-)(?<!with-)(?<!no-)(?:comments?|replies|reply|respond|disqus)(?![a-z0-9]|-open|-closed)", re.I)
+#: Reader comments outside an article; within one, a section of its own text.
+DISCUSSION = re.compile(r"(?<![a-z0-9])(?<!has-)(?<!with-)(?<!no-)discussion(?![a-z0-9])", re.I)
 PLAIN, SET_APART, COMMENTS = range(3)
 
 
@@ -97,9 +100,12 @@ def text_blocks(page: str) -> list[Block]:
         elif name in UNREAD:
             unread = name if not tag[3].endswith("/") else ""
         elif name not in VOID and name != "p" and name != "li":
-            open_elements.append((name, kind, article))
             named = " ".join(NAMES.findall(tag[3])) if name not in ("html", "body") else ""
-            if named and COMMENT_WORDS.search(named):
+            # Only an article inside another one can be a comment.
+            whole = name == "main" or name == "article" and all(outer != "article" for outer, _, _ in open_elements)
+            open_elements.append((name, kind, article))
+            if named and not whole and (COMMENT_WORDS.search(named)
+                                        or name != "article" and not article and DISCUSSION.search(named)):
                 kind = COMMENTS
             elif name in ("article", "main"):
                 kind, article = (kind, article) if kind == COMMENTS else (PLAIN, True)
@@ -125,12 +131,12 @@ LABELLED = (
     (5, 0.0, 6, 0.0, 4, 0.0, 1, 0, 1), (4, 0.0, 3, 0.0, 6, 0.0, 1, 0, 1), (7, 0.0, 5, 0.0, 0, 0.0, 1, 0, 1),
     (2, 1.0, 3, 1.0, 2, 1.0, 1, 0, 1), (12, 0.9, 9, 0.8, 14, 1.0, 1, 0, 1), (6, 0.2, 2, 1.0, 1, 1.0, 1, 0, 1),
     (1, 1.0, 1, 1.0, 1, 1.0, 0, 0, 0), (2, 1.0, 3, 1.0, 40, 0.0, 0, 0, 0), (3, 1.0, 90, 0.0, 2, 1.0, 0, 0, 0),
-    (14, 0.8, 2, 1.0, 11, 0.9, 0, 0, 0), (30, 0.7, 12, 0.9, 15, 0.8, 0, 0, 0), (5, 0.0, 2, 1.0, 1, 1.0, 0, 0, 0),
-    (4, 0.0, 1, 1.0, 3, 0.0, 0, 0, 0), (6, 0.0, 5, 0.0, 0, 0.0, 0, 0, 0), (3, 0.0, 4, 0.0, 2, 0.0, 0, 0, 0),
-    (8, 0.1, 6, 0.5, 3, 1.0, 0, 0, 0), (7, 0.0, 2, 1.0, 65, 0.0, 0, 0, 1), (9, 0.0, 3, 0.0, 120, 0.0, 0, 0, 1),
+    (14, 0.8, 2, 1.0, 11, 0.9, 0, 0, 0), (30, 0.7, 12, 0.9, 15, 0.8, 0, 0, 0), (5, 0.0, 2, 1.0, 1, 1.0, 0, 0, 1),
+    (4, 0.0, 1, 1.0, 3, 0.0, 0, 0, 1), (6, 0.0, 5, 0.0, 0, 0.0, 0, 0, 1), (3, 0.0, 4, 0.0, 2, 0.0, 0, 0, 1),
+    (8, 0.1, 6, 0.5, 3, 1.0, 0, 0, 1), (7, 0.0, 2, 1.0, 65, 0.0, 0, 0, 1), (9, 0.0, 3, 0.0, 120, 0.0, 0, 0, 1),
     (65, 0.0, 7, 0.0, 48, 0.0, 0, 0, 1), (48, 0.1, 65, 0.0, 30, 0.0, 0, 0, 1), (30, 0.0, 48, 0.1, 4, 0.0, 0, 0, 1),
     (22, 0.0, 5, 0.0, 8, 0.0, 0, 0, 1), (150, 0.2, 1, 1.0, 2, 1.0, 0, 0, 1), (6, 0.0, 35, 0.0, 42, 0.0, 0, 0, 1),
-    (2, 0.0, 55, 0.0, 0, 0.0, 0, 0, 0), (3, 0.0, 60, 0.0, 4, 0.0, 0, 0, 0), (1, 0.0, 2, 0.0, 3, 0.0, 0, 0, 0),
+    (2, 0.0, 55, 0.0, 0, 0.0, 0, 0, 1), (3, 0.0, 60, 0.0, 4, 0.0, 0, 0, 1), (1, 0.0, 2, 0.0, 3, 0.0, 0, 0, 1),
     (1, 0.0, 60, 0.0, 50, 0.0, 0, 0, 1), (2, 0.0, 70, 0.0, 80, 0.0, 0, 0, 1), (4, 0.0, 45, 0.0, 60, 0.0, 0, 0, 1),
     (40, 0.2, 0, 0.0, 0, 0.0, 0, 0, 1), (18, 0.0, 44, 0.0, 52, 0.0, 0, 0, 1), (26, 0.1, 2, 1.0, 3, 1.0, 0, 0, 1),
 )

@@ -87,6 +87,20 @@ def test_main_text_of_pages(spark):
     assert {r.page_id: r.text for r in rows} == {i: text for i, _, text in pages}
 
 
+def test_main_text_of_articles_that_mention_comments_and_of_short_blocks():
+    tree = html_text.grow_tree()
+    for page, text in [
+            ("<article class='post has-comments'><p>One.</article>", "One."),
+            ("<main class='no-comments'><p>One.</main>", "One."),
+            ("<main><article class='post comments'><p>One.</article></main>", "One."),
+            ("<div class='post with-comments'><p>One.</div>", "One."),
+            ("<article><p>One.<section id='discussion'><p>Two.</section></article>", "One.\nTwo."),
+            ("<article><p>One.<article class=comment><p>Mine.</article></article><div id=discussion><p>Mine.</div>", "One."),
+            ("<div class=content><p>Yes.<p>No?<ul><li>a<li>b c</ul><p>Well.</div>", "Yes.\nNo?\na\nb c\nWell."),
+            ("<div><a href=x>Home</a></div><div class=content><p>Yes.<p>No?</div><div class=footer>(c)</div>", "Yes.\nNo?")]:
+        assert html_text.main_text(page, tree) == text
+
+
 def test_fingerprints_recover_differences():
     first, second = fingerprints.digests(prose(1, 900)), fingerprints.digests(prose(1, 700) + prose(2, 300))
     (only_first, only_second), same = fingerprints.differing([first, first], [second, first])
