@@ -22,11 +22,12 @@ from coachlens.session import shared_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and those without letters."""
+    """Drop null texts and those without letters; others stay even if no language could be learned."""
     plain = [f"column_{i}" for i in range(len(docs.columns))]  # no name clashes with a result
     text = plain[docs.columns.index("text")]
     predicted = identify_language(docs.toDF(*plain), language_profiles(docs), text_column=text, keep=plain)
-    return predicted.where(F.col("lang_pred") != UNKNOWN).select(plain).toDF(*docs.columns)
+    readable = (F.col("lang_pred") != UNKNOWN) | F.col(text).rlike(r"\p{L}")
+    return predicted.where(readable).select(plain).toDF(*docs.columns)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
