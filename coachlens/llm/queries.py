@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachlens.llm import bpe, exact_dedup, html_text, language, mixing, near_dedup, repeats, secret_scan, warc_zip
+from coachlens.llm import (
+    bpe, exact_dedup, html_text, language, lexical_search, mixing, near_dedup, packing, repeats, secret_scan, warc_zip)
 from coachlens.llm.shared import table, text_bytes
 
 
@@ -80,3 +83,16 @@ def near_document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-byte strings of earlier ones."""
     return repeats.remove_repeats(table(spark, folder, "documents")).drop("kept")
+
+
+def document_sequences(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where the pieces of every tokenised document lie in training sequences."""
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(table(spark, folder, "documents"), path)
+    return pieces.select("doc_id", "start", F.expr("octet_length(ids) div 4").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best, to find where the corpus already holds it."""
+    return lexical_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
