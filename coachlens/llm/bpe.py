@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import ahocorasick
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from coachlens.llm.shared import map_rows
 
@@ -31,10 +31,10 @@ CHUNK_CHARS = 1 << 20
 CACHE_ENTRIES = 250_000
 
 
-def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
+def read_ranks(path: str) -> dict[bytes, int]:
     """The vocabulary of a rank file: lines of base64 bytes and id."""
-    lines = spark.read.text(path).where("value <> ''").collect()
-    return {base64.b64decode(token): int(rank) for token, rank in (line.value.split() for line in lines)}
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
 def basic_plane_split() -> re.Pattern:
@@ -191,11 +191,11 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None, id_column: s
     Returns one row per input row: the id, ``n_tokens``, ``ids`` (left out on
     request), ``ids_sha256`` over the ids as little-endian 32-bit integers and
     ``decoded_sha256`` over the decoded bytes.  Null text counts as empty.
-    ``rank_file`` defaults to the English vocabulary in ``TOKENIZER_DIR``.
+    ``rank_file`` is read on the driver and sent to the workers; it defaults to
+    the English vocabulary in ``TOKENIZER_DIR``.  An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    path = rank_file or "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    shared = spark.sparkContext.broadcast(PrefixEncoder(read_ranks(spark, path), split))
+    path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    shared = docs.sparkSession.sparkContext.broadcast(PrefixEncoder(read_ranks(path), split))
 
     def make():
         encoder = shared.value  # one per worker, so its caches outlive a task

@@ -100,8 +100,10 @@ def language_profiles(docs: DataFrame, text_column: str = "text", language_colum
     counts = (labelled.select(F.col(language_column).cast("string").alias("lang"), text_column)
               .mapInArrow(count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1
-    return counts.withColumn("rank", rank).where(F.col("rank") < profile_size).select("lang", "gram", "rank")
+    # A limit on the row number itself lets every task drop what cannot be among the first before the shuffle.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    return counts.withColumn("place", place).where(F.col("place") <= profile_size).select(
+        "lang", "gram", (F.col("place") - 1).alias("rank"))
 
 
 class ProfileTable:

@@ -6,9 +6,9 @@ whole band of it are candidates.  Signatures rule out most of these, the full
 sets confirm the rest, and connected components of the confirmed links are
 found by alternating large-star and small-star steps.
 
-A group of near copies never becomes all its pairs.  Each document is first
-checked against the one partner it shares most bands with, which joins large
-groups together; only documents that are still apart are then compared.
+A group of near copies never becomes all its pairs.  Each document is checked
+against one partner at a time, which joins large groups together after a few
+turns; only documents that are still apart are then compared with each other.
 """
 
 from __future__ import annotations
@@ -32,6 +32,10 @@ BANDS, BAND_ROWS = 32, 4
 LEAST_AGREEING = 0.55
 #: Documents of a bucket that one task compares with as many others.
 BLOCK_ROWS = 500
+#: Turns with one partner each go on while they link this share of the documents compared.
+LEAST_JOINED = 0.1
+#: Partners of a document that are checked before those it has been joined with are left out.
+COMPARED_AT_ONCE = 16
 #: Bytes that are hashed at a time; cuts fall on white space.
 CHUNK_BYTES = 1 << 20
 
@@ -209,7 +213,7 @@ def _partners(rows: DataFrame) -> DataFrame:
     ``rows`` has ``unit, side, id, component, band, bands, signature``.  Rows
     on side 0 are compared with those on side 1, or with each other if there
     are none; a pair counts only in the first band it shares.  Returns ``unit,
-    id, partners`` with each pair under one of its two documents.
+    id, component, partners`` with each pair under one of its two documents.
     """
     def compare(unit: pa.Table) -> pa.RecordBatch:
         ids, component, side = (unit.column(c).to_numpy() for c in ("id", "component", "side"))
@@ -226,35 +230,115 @@ def _partners(rows: DataFrame) -> DataFrame:
                 found[int(i)] = ids[other]
                 for j in other.tolist():
                     found.setdefault(j, ids[:0])
+        rows = list(found)
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(found), unit.column("unit")[0].as_py())), pa.array(ids[list(found)]),
-             pa.array(list(found.values()), pa.list_(pa.int64()))], ["unit", "id", "partners"])
+            [pa.array(np.full(len(found), unit.column("unit")[0].as_py())), pa.array(ids[rows]),
+             pa.array(component[rows]), pa.array(list(found.values()), pa.list_(pa.int64()))],
+            ["unit", "id", "component", "partners"])
 
-    return _by_unit(rows, compare, "unit long, id long, partners array<long>")
+    return _by_unit(rows, compare, "unit long, id long, component long, partners array<long>")
 
 
 def _confirm_partners(rows: DataFrame, least_percent: int, words: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are similar enough; ``rows`` has ``unit, id, partners, text``.
+    """Links ``a, b`` between the components of documents whose full sets are similar enough.
 
-    Pairs exist only within a task, never as rows.
+    ``rows`` has ``unit, id, component, partners, text``.  Pairs exist only
+    within a task.  Components that a unit has joined are not compared again,
+    so it returns fewer links than it has documents.
     """
     def compare(unit: pa.Table) -> pa.RecordBatch:
-        ids = unit.column("id").to_pylist()
-        sets = {i: shingle_set(text, words) for i, text in zip(ids, unit.column("text").to_pylist())}
-        found = []
+        ids, component, texts = (unit.column(c).to_pylist() for c in ("id", "component", "text"))
+        of, text_of = dict(zip(ids, component)), dict(zip(ids, texts))
+        joined, sets, found = {c: c for c in component}, {}, []
+
+        def top(key: int) -> int:
+            while joined[key] != key:
+                key = joined[key]
+            return key
+
+        def shingles(key: int) -> np.ndarray:
+            if key not in sets:
+                sets[key] = shingle_set(text_of.pop(key), words)
+            return sets[key]
+
         for one, partners in zip(ids, unit.column("partners").to_pylist()):
-            if partners:
-                own, other = sets[one], [sets[i] for i in partners]
+            while partners := [i for i in partners or () if top(of[i]) != top(of[one])]:
+                few, partners = partners[:COMPARED_AT_ONCE], partners[COMPARED_AT_ONCE:]
+                own, other = shingles(one), list(map(shingles, few))
                 sizes, every = np.array([len(s) for s in other]), np.concatenate(other)
                 shared = own[np.minimum(np.searchsorted(own, every), len(own) - 1)] == every
                 both = np.add.reduceat(shared.astype(np.int64), np.cumsum(sizes) - sizes)
                 linked = 100 * both >= least_percent * (len(own) + sizes - both)
-                found += [(one, i) for i, link in zip(partners, linked.tolist()) if link]
+                for i, link in zip(few, linked.tolist()):
+                    if link and top(of[i]) != top(of[one]):
+                        found.append((of[one], of[i]))
+                        joined[top(of[i])] = top(of[one])
         return pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     return _by_unit(rows, compare, "a long, b long")
 
 
+def _relabelled(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` with each ``component`` replaced by the smallest one that ``links`` lead to."""
+    moved = components(links).select(F.col("id").alias("old"), F.col("component").alias("new"))
+    return checkpointed(rows.join(checkpointed(moved), F.col("component") == F.col("old"), "left").select(
+        *[c for c in rows.columns if c != "component"], F.coalesce("new", "component").alias("component")))
+
+
+def _still_apart(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members, labelled, of the buckets that hold more than one component."""
+    labelled = checkpointed(members.join(labels, "node").select("bucket", "band", "node", "component"))
+    split = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return checkpointed(labelled.join(checkpointed(split.where("low < high").select("bucket")), "bucket"))
+
+
+def _links_to_centres(apart: DataFrame, texts: DataFrame, turn: int, least_percent: int,
+                      words: int) -> tuple[DataFrame, int]:
+    """Links between the components of documents and of one partner each, and how many documents had one.
+
+    Every turn another member is the centre of a bucket.  A document's
+    partner is the centre of another component that it shares most buckets with.
+    """
+    member = F.struct(F.col("node").alias("b"), F.col("component").alias("to"))
+    centres = apart.groupBy("bucket").agg(F.min_by(member, F.xxhash64("node", F.lit(turn))).alias("centre"))
+    best = checkpointed(
+        apart.join(checkpointed(centres.select("bucket", "centre.*")), "bucket").where("component <> to")
+        .groupBy(F.col("node").alias("a"), "component", "b", "to").count()
+        .groupBy("a", "component").agg(F.max_by(F.struct("b", "to"), F.struct("count", -F.col("b"))).alias("partner"))
+        .select("a", "component", "partner.*"))
+    linked = confirm(best.select("a", "b"), texts, least_percent, words).select(F.col("a").alias("linked"))
+    return checkpointed(best.join(linked, F.col("a") == F.col("linked"), "left_semi").select(
+        F.col("component").alias("a"), F.col("to").alias("b"))), best.count()
+
+
+def _units(apart: DataFrame) -> DataFrame:
+    """Deal the members of each bucket into units in which all pairs of different components meet.
+
+    A bucket's largest component is cut into blocks, and so is the rest; each
+    block of the rest meets every block.  So a few strangers among many copies
+    are copied, not the copies.  Returns ``unit, side, band, node, component``.
+    """
+    sizes = apart.groupBy("bucket", "component").count().groupBy("bucket").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.max("count").alias("large"),
+        (F.sum("count") - F.max("count")).alias("small"))
+    large, small = (F.ceil(F.col(c) / BLOCK_ROWS).cast("int") for c in ("large", "small"))
+    is_main = F.col("component") == F.col("main")
+    rows = (apart.join(checkpointed(sizes), "bucket").withColumns({"large": large, "small": small})
+            .withColumn("own", F.pmod(F.xxhash64("node"), F.when(is_main, F.col("large")).otherwise(F.col("small")))))
+
+    def meet(kind: int, first, second, side):
+        return F.struct(F.xxhash64("bucket", F.lit(kind), first, second).alias("unit"), side.cast("int").alias("side"))
+
+    def each(count: str, unit):
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(count).cast("long") - 1), unit)
+
+    copies = F.when(is_main, each("small", lambda i: meet(0, F.col("own"), i, F.lit(1)))).otherwise(F.concat(
+        each("large", lambda i: meet(0, i, F.col("own"), F.lit(0))),
+        each("small", lambda i: meet(1, F.least("own", i), F.greatest("own", i), F.col("own") > i))))
+    return rows.select("band", "node", "component", F.explode(copies).alias("place")).select(
+        "place.*", "band", "node", "component")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     least_percent: int = LEAST_PERCENT, words: int = SHINGLE_WORDS) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``least_percent`` or more.
@@ -273,33 +357,27 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     held = (sketches.select("id", "bands", "signature").where("bands is not null")
             .join(nodes.select("node"), F.col("id") == F.col("node")).dropDuplicates(["node"]))
     buckets = held.select("node", F.posexplode("bands").alias("band", "bucket"))
-    shared = checkpointed(buckets.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n"))
-                          .where("n > 1"))
+    shared = checkpointed(buckets.groupBy("bucket").count().where("count > 1").select("bucket"))
     members = checkpointed(buckets.join(shared, "bucket"))
 
-    best = (members.where("node <> centre").groupBy("node", "centre").count().groupBy("node")
-            .agg(F.max_by("centre", F.struct("count", -F.col("centre"))).alias("b")))
-    joined = components(checkpointed(confirm(best.select(F.col("node").alias("a"), "b"), texts, least_percent, words)))
-
-    labelled = checkpointed(members.join(checkpointed(joined), F.col("node") == F.col("id"), "left").select(
-        "bucket", "band", "node", "n", F.coalesce("component", "node").alias("component")))
-    split = checkpointed(labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                         .where("low < high").select("bucket"))
-    # A large bucket is cut into blocks, and every two blocks of it meet in a unit of their own.
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    placed = (labelled.join(split, "bucket").withColumn("own", own)
-              .select("*", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-              .select("band", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("unit"),
-                      (F.col("own") > F.col("other")).cast("int").alias("side"), "node", "component"))
-    rows = placed.join(held.select(F.col("node").alias("id"), "bands", "signature"), F.col("node") == F.col("id"))
+    labels = nodes.select("node", F.col("node").alias("component"))
+    apart, turn = _still_apart(members, labels), 0
+    while True:
+        links, compared = _links_to_centres(apart, texts, turn, least_percent, words)
+        found = links.count()
+        if found:
+            labels = _relabelled(labels, links)
+            apart = _still_apart(apart.drop("component"), labels)
+        if found < LEAST_JOINED * compared or not compared:
+            break
+        turn += 1
+    rows = _units(apart).join(held.select(F.col("node").alias("id"), "bands", "signature"), F.col("node") == F.col("id"))
     partners = checkpointed(_partners(rows.drop("node")))
-    more = checkpointed(_confirm_partners(partners.join(texts, "id"), least_percent, words))
-    links = more.unionByName(joined.select(F.col("id").alias("a"), F.col("component").alias("b")))
-    final = checkpointed(components(links)) if more.take(1) else joined
+    links = checkpointed(_confirm_partners(partners.join(texts, "id"), least_percent, words))
+    if links.take(1):
+        labels = _relabelled(labels, links)
 
-    grouped = checkpointed(nodes.join(final, F.col("node") == F.col("id"), "left").select(
-        "digest", F.coalesce("component", "node").alias("component")))
+    grouped = checkpointed(nodes.join(labels, "node").select("digest", "component"))
     out = sketches.select("id", "n_shingles", "digest").join(grouped, "digest", "left")
     component = F.when(F.col("id").isNull(), F.col("id")).otherwise(F.coalesce("component", "id"))
     return out.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),

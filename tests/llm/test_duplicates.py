@@ -124,3 +124,21 @@ def test_windows_around_a_frequent_phrase_are_spread_over_the_tasks():
         return max(windows.values()) / sum(windows.values())
 
     assert 3 * largest_part(10) < largest_part(1_000_000)
+
+
+def test_joined_components_are_not_linked_again(spark):
+    """Near copies in components of their own give fewer links than documents, not all their pairs."""
+    def links(copies):
+        base = prose(8, 200)
+        rows = [(1, i, i, list(range(i)), f"{base} end{i}") for i in range(copies)]
+        units = spark.createDataFrame(rows, "unit long, id long, component long, partners array<long>, text string")
+        return near_dedup._confirm_partners(units, 75, 5).count()
+
+    assert links(40) == 39 and links(80) == 79
+
+
+def test_a_stranger_in_a_large_bucket_is_copied_instead_of_the_bucket(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 10)
+    rows = [(5, 0, i, 0 if i < 1000 else 1000) for i in range(1001)]
+    apart = spark.createDataFrame(rows, "bucket long, band int, node long, component long")
+    assert near_dedup._units(apart).count() == 1000 + 100 + 1
