@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, folder)``, works on all rows that the stage
 before it kept, and returns the documents it keeps.  ``run`` applies them in
 order, with the result of each written to the shared checkpoint folder.
+
+Documents have ``doc_id`` (unique), ``text``, ``lang`` and ``source``, of which
+all but the id may be null; further columns pass through.  Every stage turns an
+empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -21,37 +25,53 @@ from coachlens.llm.shared import table
 from coachlens.session import shared_path
 
 
+def _apart(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with columns named by position, so that none clashes with an operator's, and where each name went."""
+    plain = [f"column_{i}" for i in range(len(docs.columns))]
+    return docs.toDF(*plain), dict(zip(docs.columns, plain))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop null texts and those without letters; others stay even if no language could be learned."""
-    plain = [f"column_{i}" for i in range(len(docs.columns))]  # no name clashes with a result
-    text = plain[docs.columns.index("text")]
-    predicted = identify_language(docs.toDF(*plain), language_profiles(docs), text_column=text, keep=plain)
+    """Drop texts that have no language, and fill in ``lang`` where it is missing.
+
+    Null texts and those without letters go.  A missing ``lang`` becomes the
+    predicted one; it stays null if no row has a language to learn from.
+    """
+    plain, at = _apart(docs)
+    text, lang = at["text"], at["lang"]
+    predicted = identify_language(plain, language_profiles(docs), text_column=text, keep=plain.columns)
     readable = (F.col("lang_pred") != UNKNOWN) | F.col(text).rlike(r"\p{L}")
-    return predicted.where(readable).select(plain).toDF(*docs.columns)
+    filled = F.coalesce(lang, F.nullif("lang_pred", F.lit(UNKNOWN)))
+    return predicted.where(readable).withColumn(lang, filled).select(plain.columns).toDF(*docs.columns)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the newest of each group of equal texts."""
+    """Keep the newest (largest id) of each group of equal texts; null and empty texts are equal."""
     row = F.struct(*docs.columns).alias("document")
     return exact_duplicates(docs, carry=[row]).where("kept").select("document.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the oldest of each group of near copies."""
+    """Keep the oldest (smallest id) of each group of near copies; texts without words all stay."""
+    plain, at = _apart(docs)
     kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return plain.join(kept, F.col(at["doc_id"]).eqNullSafe(F.col("kept_id")), "left_semi").toDF(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take each source's share; a document that is taken several times becomes as many rows."""
+    """Take each source's share; a document that is taken several times becomes as many rows.
+
+    Null is a source like others.  Texts without words take no part.
+    """
+    plain, at = _apart(docs)
     taken = mix_sources(docs).where("repeats > 0").select(F.col("doc_id").alias("taken_id"), "repeats")
-    times = F.explode(F.sequence(F.lit(1), taken["repeats"])).alias("taken_copy")
-    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"]))
-            .select(*[docs[c] for c in docs.columns], times).drop("taken_copy"))
+    rows = plain.join(taken, F.col(at["doc_id"]).eqNullSafe(F.col("taken_id")))
+    copies = rows.select(*plain.columns, F.explode(F.sequence(F.lit(1), "repeats")).alias("taken_copy"))
+    return copies.select(plain.columns).toDF(*docs.columns)
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode every text: ``doc_id, n_tokens, ids`` and digests of the ids and the decoded bytes."""
+    """Encode every text: ``doc_id, n_tokens, ids`` and digests of the ids and the decoded bytes; null is empty."""
     return encode_documents(docs)
 
 
