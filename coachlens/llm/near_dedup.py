@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coachlens.llm.shared import checkpointed, map_rows
+from coachlens.llm.shared import checkpointed, map_rows, written
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 75
@@ -178,12 +178,12 @@ def components(links: DataFrame) -> DataFrame:
     def state(edges: DataFrame) -> tuple:
         return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
-    edges = checkpointed(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-                         .where("u > v").distinct())
+    edges = written(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+                    .where("u > v").distinct())
     before = None
     while (now := state(edges)) != before:
         before = now
-        edges = checkpointed(star(checkpointed(star(edges, large=True)), large=False))
+        edges = written(star(checkpointed(star(edges, large=True)), large=False))
     ends = edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
     return ends.unionByName(edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from coachlens.session import checkpoint_dir
+from coachlens.session import checkpoint_dir, shared_path
 
 #: Texts turned into Python objects at a time; bounds a worker's memory.
 SLICE_ROWS = 256
@@ -27,6 +28,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """As ``checkpointed``, for the results of a loop's steps.
+
+    A checkpoint keeps the size that Spark estimated.  Where every step joins
+    the last one's result with itself, that number soon has millions of digits
+    and planning stops; a written table has its true size.
+    """
+    path = shared_path(df.sparkSession, f"step-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def text_bytes(column: str) -> Column:
     """A text column as UTF-8 bytes; null counts as empty."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
