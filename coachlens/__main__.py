@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--outcomes-target", type=float)
     parser.add_argument("--hot-rows", type=int,
                         help="rows one key may have before its joins are split")
+    parser.add_argument("--exports", help="folder of the raw CSV exports: touchpoints, outcome_sheet, cash_value_sheet")
     parser.add_argument("--out", help="folder for report files")
     parser.add_argument("--save", help="write the returned table as Parquet here")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
@@ -61,6 +62,8 @@ def main(argv: list[str] | None = None) -> None:
         kwargs["p"] = params
     if "out_base" in accepted and args.out:
         kwargs["out_base"] = args.out
+    if "exports" in accepted and args.exports:
+        kwargs["exports"] = args.exports
     result = job(spark, args.tables, **kwargs)
     if args.save:
         result.write.mode("overwrite").parquet(args.save)

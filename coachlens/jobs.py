@@ -29,7 +29,7 @@ from coachlens.plans import reports as rp
 from coachlens.plans import rosters as rs
 from coachlens.session import shared_path
 from coachlens.streaming import meetings as st
-from coachlens.streaming.upsert import read_upserted
+from coachlens.streaming.upsert import merge_changes
 from coachlens.sources.id_ranges import range_sizes
 from coachlens.sources.tables import load_table
 
@@ -248,6 +248,25 @@ def coach_report_files(spark, folder, p: RunParameters = DEFAULTS, out_base=None
     return rp.column_summary(files, "file", empty_text_counts=True)
 
 
+def all_reports(spark, folder, p: RunParameters = DEFAULTS, out_base=None, exports=None):
+    """Build every report file from the CRM tables and the raw CSV exports; returns each file's columns.
+
+    ``exports`` is the folder of the exports, by default ``exports`` beside the tables."""
+    files = rp.all_reports(
+        spark, exports or f"{folder.rstrip('/')}/exports", *_load(spark, folder, "crm_meetings", "crm_customers", "coaches"),
+        _out(spark, out_base), p.as_of, p.year_start, p.since, p.coach_id, p.meetings_target, p.outcomes_target,
+        p.window_days, hot_rows=p.hot_rows)
+    return rp.column_summary(files, "file", empty_text_counts=False)
+
+
+def coach_overview(spark, folder, p: RunParameters = DEFAULTS):
+    """Each active coach's caseload, recent work, no-shows, pacing, late entries and overdue credit pulls."""
+    meetings, customers, coaches, touchpoints = _load(
+        spark, folder, "crm_meetings", "crm_customers", "coaches", "touchpoints")
+    return pg.coach_overview(_clean(spark, folder, p=p), meetings, customers, coaches, touchpoints, p.as_of,
+                             p.year_start, p.meetings_target, p.outcomes_target, p.window_days, p.stale_months)
+
+
 # Customer views ----------------------------------------------------------
 
 def achieving_customers(spark, folder, p: RunParameters = DEFAULTS):
@@ -438,8 +457,8 @@ def meeting_mix_by_coach(spark, folder):
 
 
 def no_show_rate_by_coach(spark, folder, p: RunParameters = DEFAULTS):
-    """Per roster coach, attended and no-show meetings up to the run date and the no-show share."""
-    return qa.no_show_rate_by_coach(*_load(spark, folder, "crm_meetings", "coaches"), p.as_of)
+    """Per roster coach, real customers' attended and no-show meetings up to the run date and the no-show share."""
+    return qa.no_show_rate_by_coach(*_load(spark, folder, "crm_meetings", "crm_customers", "coaches"), p.as_of)
 
 
 def unrostered_coach_meetings(spark, folder):
@@ -462,7 +481,7 @@ def approx_customers_by_coach(spark, folder, p: RunParameters = DEFAULTS):
 
 # Version of the streaming output and checkpoint layout; a new layout gets
 # fresh folders instead of resuming state written in an older one.
-STREAM_LAYOUT = "v3"
+STREAM_LAYOUT = "v4"
 
 
 def _stream_paths(spark, name: str, folder: str) -> tuple[str, str]:
@@ -504,7 +523,7 @@ def streaming_daily_meetings_by_coach(spark, folder):
     stream = st.record_stream(spark, f"{folder.rstrip('/')}/crm_meetings*.parquet", "crm_meetings")
     _finish(st.daily_meetings_by_coach(stream, customers, coaches, output, checkpoint,
                                        hot=_hot_customers(spark, folder)))
-    return read_upserted(spark, output, ["coach", "day"]).select("coach", "day", "meetings", "outcomes")
+    return merge_changes(spark, output, ["coach", "day"]).select("coach", "day", "meetings", "outcomes")
 
 
 def streaming_last_pull(spark, folder, p: RunParameters = DEFAULTS):
@@ -513,7 +532,7 @@ def streaming_last_pull(spark, folder, p: RunParameters = DEFAULTS):
     output, checkpoint = _stream_paths(spark, "last_pull", folder)
     stream = st.record_stream(spark, f"{folder.rstrip('/')}/touchpoints*.parquet", "touchpoints")
     _finish(st.last_pull(stream, coaches, output, checkpoint))
-    return read_upserted(spark, output, ["participant_id"]).select(
+    return merge_changes(spark, output, ["participant_id"]).select(
         "participant_id", "last_pull_date", "pulls",
         days_since("last_pull_date", p.as_of).alias("days_since_last_pull"))
 

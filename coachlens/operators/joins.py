@@ -1,25 +1,24 @@
 """Joins.
 
-Broadcasts happen only behind an explicit row-count check.  The outer merge
-is split into parts so that adaptive execution can split hot keys, and the
-pairing of null keys (which multiplies rows) is spread over many tasks
-instead of landing in the single task that owns the null key.
+Broadcasts happen only behind an explicit row-count check.  Keys with very many
+rows, the null key of an outer merge among them, are cut into blocks that
+several tasks join instead of the one that owns the key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coachlens.operators.copies import COPIES, PIECE, collapse_copies, expand_copies
 from coachlens.session import checkpoint_dir
 
 DEFAULT_BROADCAST_ROWS = 10_000
 DEFAULT_HOT_ROWS = 1_000_000
-#: Null-key rows of the left side that one task pairs with the right side's.
-NULL_ROWS_PER_TASK = 10_000
+#: Pairs of rows with equal keys that one task of an outer merge makes.
+PAIRS_PER_TASK = 5_000_000
 
 
 def _q(name: str) -> Column:
@@ -126,7 +125,7 @@ def enrich(detail: DataFrame, summary: DataFrame, key: str,
 
 def merge_outer(left: DataFrame, right: DataFrame, key: str,
                 suffixes: tuple[str, str] = ("_x", "_y"), match_nulls: bool = True,
-                null_fanout: int | None = None, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                hot_rows: int = DEFAULT_HOT_ROWS, task_pairs: int = PAIRS_PER_TASK) -> DataFrame:
     """Full outer merge on ``key`` with one shared key column.
 
     Every pair of a left and a right row with equal keys gives one row, so
@@ -136,80 +135,82 @@ def merge_outer(left: DataFrame, right: DataFrame, key: str,
     they never match.  Columns: the key, the other left columns, the other
     right columns; clashing names take ``suffixes``.
 
-    Spark cannot split a hot key of a full outer join, so the non-null part
-    is an inner join (adaptive execution splits a key hot on either side)
-    plus, for each side, an anti-join against the other side's distinct
-    keys; these are salted joins over collapsed copies,
-    because their other side is an aggregate that adaptive execution cannot
-    split against.
-    The null-key pairs are spread over ``null_fanout`` tasks: left null rows
-    (exact copies collapsed into pieces first) get a salt from a hash of
-    their content, and right null rows are copied once per salt value.
+    Spark cannot split a hot key of a full outer join, so a key with more than
+    ``hot_rows`` rows on a side, or more than ``task_pairs`` pairs, is cut into
+    blocks of left and of right rows, and every two blocks meet in a task of
+    their own.  Each side is read twice: to count its keys and to join.  Rows
+    of a hot key are dealt out in the order they are read, so an input must
+    come in the same order when a lost task is repeated, as tables do.
     """
     clash = (set(left.columns) & set(right.columns)) - {key}
-    lk, rk = "__merge_lk", "__merge_rk"
     lcols = [c + suffixes[0] if c in clash else c for c in left.columns if c != key]
     rcols = [c + suffixes[1] if c in clash else c for c in right.columns if c != key]
-    ldf = _suffixed(left, key, clash, suffixes[0], lk)
-    rdf = _suffixed(right, key, clash, suffixes[1], rk)
-    null_l = [F.lit(None).cast(ldf.schema[c].dataType).alias(c) for c in lcols]
-    null_r = [F.lit(None).cast(rdf.schema[c].dataType).alias(c) for c in rcols]
-    key_type = ldf.schema[lk].dataType
-
-    ln = ldf.where(F.col(lk).isNotNull())
-    rn = rdf.where(F.col(rk).isNotNull())
-    both = ln.join(rn, F.col(lk) == F.col(rk), "inner").select(
-        F.col(lk).alias(key), *[_q(c) for c in lcols], *[_q(c) for c in rcols])
-    left_only = _unmatched(ln, lk, rn.select(F.col(rk).alias("__merge_seen")).distinct(),
-                           hot_rows).select(F.col(lk).alias(key), *[_q(c) for c in lcols], *null_r)
-    right_only = _unmatched(rn, rk, ln.select(F.col(lk).alias("__merge_seen")).distinct(),
-                            hot_rows).select(F.col(rk).cast(key_type).alias(key), *null_l,
-                                             *[_q(c) for c in rcols])
-    parts = [both, left_only, right_only]
-
-    l0 = ldf.where(F.col(lk).isNull())
-    r0 = rdf.where(F.col(rk).isNull())
-    null_key = F.lit(None).cast(key_type).alias(key)
-    if match_nulls:
-        fanout = null_fanout or 1 + l0.count() // NULL_ROWS_PER_TASK
-        salt = "__merge_salt"
-        l0_pieces = collapse_copies(l0)
-        l0s = l0_pieces.withColumn(salt, F.pmod(
-            F.xxhash64(*[_q(c) for c in l0.columns], F.col(PIECE)), F.lit(fanout)).cast("int"))
-        r0s = r0.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(fanout - 1))))
-        paired = l0s.join(r0s, salt, "inner")
-        pairs = expand_copies(paired, lcols + rcols).select(
-            null_key, *[_q(c) for c in lcols], *[_q(c) for c in rcols])
-        one = "__merge_one"
-        r0_exists = F.broadcast(r0.select(F.lit(1).alias(one)).limit(1))
-        l0_exists = F.broadcast(l0.select(F.lit(1).alias(one)).limit(1))
-        l0_alone = l0.withColumn(one, F.lit(1)).join(r0_exists, one, "left_anti").select(
-            null_key, *[_q(c) for c in lcols], *null_r)
-        r0_alone = r0.withColumn(one, F.lit(1)).join(l0_exists, one, "left_anti").select(
-            null_key, *null_l, *[_q(c) for c in rcols])
-        parts += [pairs, l0_alone, r0_alone]
-    else:
-        parts += [
-            l0.select(null_key, *[_q(c) for c in lcols], *null_r),
-            r0.select(null_key, *null_l, *[_q(c) for c in rcols]),
-        ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def _unmatched(rows: DataFrame, key: str, seen: DataFrame, hot_rows: int) -> DataFrame:
-    """Rows of ``rows`` whose non-null ``key`` is not in ``seen.__merge_seen``."""
-    pieces = collapse_copies(rows)
-    unmatched = salted_join(pieces, seen, key, "__merge_seen", "left_anti",
-                            salt_by=rows.columns + [PIECE], hot_rows=hot_rows, weight=COPIES)
-    return expand_copies(unmatched, rows.columns)
+    ldf = _suffixed(left, key, clash, suffixes[0], "__merge_key")
+    rdf = _suffixed(right, key, clash, suffixes[1], "__merge_key")
+    rdf = rdf.withColumn("__merge_key", F.col("__merge_key").cast(ldf.schema["__merge_key"].dataType))
+    hot = F.broadcast(_merge_blocks(ldf, rdf, match_nulls, hot_rows, task_pairs))
+
+    def placed(df: DataFrame, side: str, own: str, other: str) -> DataFrame:
+        group = F.when(F.col("__merge_key").isNull() & F.lit(not match_nulls), F.lit(side)).otherwise(F.lit(""))
+        named = df.withColumn("__merge_group", group)
+        same = named["__merge_key"].eqNullSafe(hot["__hot_key"]) & (named["__merge_group"] == hot["__hot_group"])
+        one = F.lit(1).cast("long")
+        dealt = named.join(hot, same, "left").select(
+            *[_q(c) for c in named.columns], F.coalesce("__hot_both", F.lit(False)).alias(f"__{side}_both"),
+            F.pmod(F.monotonically_increasing_id(), F.coalesce(own, one)).alias(own), F.coalesce(other, one).alias("__n"))
+        dealt = dealt.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__n") - 1)).alias(other)).drop("__n")
+        return dealt.withColumnsRenamed({c: f"__{side}{c}" for c in JOINED_ON})
+
+    lrows = placed(ldf, "l", "__left_block", "__right_block")
+    rrows = placed(rdf, "r", "__right_block", "__left_block")
+    same = reduce(Column.__and__, [lrows[f"__l{c}"].eqNullSafe(rrows[f"__r{c}"]) for c in JOINED_ON])
+    alone = F.col("__l__left_block").isNull() | F.col("__r__left_block").isNull()
+    # A row of a key that both sides have is alone only where the other side's block happens to be empty.
+    found = lrows.join(rrows, same, "full").where(~(alone & F.coalesce("__l_both", "__r_both")))
+    return found.select(F.coalesce("__l__merge_key", "__r__merge_key").alias(key),
+                        *[_q(c) for c in lcols], *[_q(c) for c in rcols])
+
+
+#: What rows of an outer merge have in common when they meet.
+JOINED_ON = ("__merge_key", "__merge_group", "__left_block", "__right_block")
+
+
+def _merge_blocks(left: DataFrame, right: DataFrame, match_nulls: bool, hot_rows: int, task_pairs: int) -> DataFrame:
+    """The keys that one task should not merge alone, and into how many blocks each side's rows are cut.
+
+    Keys are counted before they move, so a hot key costs one row per task.
+    The most frequent ``DEFAULT_BROADCAST_ROWS`` keys at most are returned.
+    """
+    def counted(df: DataFrame, side: str) -> DataFrame:
+        group = F.when(F.col("__merge_key").isNull() & F.lit(not match_nulls), F.lit(side)).otherwise(F.lit(""))
+        return df.select(F.col("__merge_key").alias("__hot_key"), group.alias("__hot_group"),
+                         *[F.lit(int(side == s)).alias(s) for s in ("l", "r")])
+
+    sizes = (counted(left, "l").unionByName(counted(right, "r")).groupBy("__hot_key", "__hot_group")
+             .agg(F.sum("l").alias("l"), F.sum("r").alias("r")))
+    right_blocks = F.greatest(F.ceil(F.col("r") / hot_rows), F.lit(1))
+    pairs = F.col("l").cast("double") * F.col("r") / F.col("__right_block")
+    left_blocks = F.greatest(F.ceil(F.col("l") / hot_rows), F.ceil(pairs / task_pairs), F.lit(1))
+    hot = (sizes.withColumn("__right_block", right_blocks.cast("long"))
+           .withColumn("__left_block", left_blocks.cast("long"))
+           .where("__left_block * __right_block > 1")
+           .orderBy(F.desc(F.greatest("l", "r")), "__hot_key").limit(DEFAULT_BROADCAST_ROWS))
+    checkpoint_dir(left.sparkSession)
+    return hot.select("__hot_key", "__hot_group", "__left_block", "__right_block",
+                      ((F.col("l") > 0) & (F.col("r") > 0)).alias("__hot_both")).checkpoint()
 
 
 def align_on_key(frames: Sequence[DataFrame], key: str) -> DataFrame:
-    """Put keyed results side by side over the union of their keys."""
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.join(frame, key, "full")
-    return out
+    """Put keyed results side by side over the union of their keys.
+
+    Each frame has at most one row per key.  The frames are stacked and
+    grouped once, so any number of them takes one shuffle.  Null is a key like
+    others; a key that a frame lacks has null in its columns.
+    """
+    names = [[c for c in frame.columns if c != key] for frame in frames]
+    rows = [frame.select(_q(key), F.struct(*map(_q, own)).alias(f"__frame_{i}"))
+            for i, (frame, own) in enumerate(zip(frames, names))]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+    held = [f"__frame_{i}" for i in range(len(frames))]
+    grouped = stacked.groupBy(_q(key)).agg(*[F.first(c, ignorenulls=True).alias(c) for c in held])
+    return grouped.select(_q(key), *[F.col(c)[column].alias(column) for c, own in zip(held, names) for column in own])

@@ -1,11 +1,10 @@
-"""Dense 0-based row numbers without a single-task sort.
+"""Dense 0-based row numbers that follow the keys, without a single-task sort.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-Instead rows are spread over hash buckets of their ordering keys, numbered
-inside each bucket, and each bucket's offset is added.  The offsets come from
-a table with one row per bucket, so its size is bounded by ``buckets`` and it
-is safe to broadcast.  The numbering is deterministic when the ordering keys
-are unique, and always covers 0 to n-1 exactly once.
+Instead rows are dealt into key ranges and sorted there; a row's number is its
+place in its range plus the number of rows in earlier ranges.  That table has
+one row per range, so it is safe to broadcast.  The sorted rows are saved once,
+since another run could choose other ranges.
 """
 
 from __future__ import annotations
@@ -13,33 +12,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "__row_bucket"
-_LOCAL = "__row_local"
-_OFFSET = "__row_offset"
-_SIZE = "__row_size"
+from coachlens.session import checkpoint_dir
+
+_PLACE = "__row_place"
+_RANGE = "__row_range"
+_BEFORE = "__row_before"
+#: ``monotonically_increasing_id`` has the partition above this bit and the place below it.
+_PLACE_BITS = 33
 
 
 def with_row_index(df: DataFrame, name: str, order_by: list[str],
                    buckets: int | None = None) -> DataFrame:
-    """Add column ``name`` numbering the rows 0 to n-1, leading the other columns."""
+    """Add column ``name`` numbering the rows 0 to n-1 in order of the keys, leading the other columns.
+
+    Null keys come first; rows with equal keys are ordered by a hash of all
+    their columns.  ``buckets`` is the number of key ranges.
+    """
     if not order_by:
         raise ValueError("with_row_index needs ordering keys")
     if buckets is None:
         buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    keys = [F.col(f"`{k}`") for k in order_by]
-    bucketed = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-    in_bucket = Window.partitionBy(_BUCKET)
-    local = bucketed.withColumns({
-        _LOCAL: F.row_number().over(in_bucket.orderBy(*keys)) - 1,
-        _SIZE: F.count(F.lit(1)).over(in_bucket),
-    })
-    sizes = local.groupBy(_BUCKET).agg(F.max(_SIZE).alias(_SIZE))
-    offsets = sizes.select(
-        _BUCKET,
-        (F.sum(_SIZE).over(Window.orderBy(_BUCKET)) - F.col(_SIZE)).alias(_OFFSET),
-    )
-    numbered = local.join(F.broadcast(offsets), _BUCKET)
-    return numbered.select(
-        (F.col(_OFFSET) + F.col(_LOCAL)).cast("long").alias(name),
-        *[F.col(f"`{c}`") for c in df.columns],
-    )
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    keys = [*[F.col(f"`{k}`") for k in order_by], F.xxhash64(*columns)]
+    checkpoint_dir(df.sparkSession)
+    placed = (df.repartitionByRange(buckets, *keys).sortWithinPartitions(*keys)
+              .select("*", F.monotonically_increasing_id().alias(_PLACE)).checkpoint()
+              .withColumn(_RANGE, F.shiftright(_PLACE, _PLACE_BITS)))
+    sizes = placed.groupBy(_RANGE).count()
+    before = F.sum("count").over(Window.orderBy(_RANGE)) - F.col("count")
+    offsets = F.broadcast(sizes.select(_RANGE, before.alias(_BEFORE)))
+    place = F.col(_PLACE).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    return placed.join(offsets, _RANGE).select((F.col(_BEFORE) + place).alias(name), *columns)

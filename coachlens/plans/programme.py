@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from coachlens.functions.columns import as_midnight
-from coachlens.plans.meetings import OUTCOMES
+from coachlens.operators.joins import align_on_key, checked_broadcast
+from coachlens.plans import credit_pulls, quality, rosters
+from coachlens.plans.meetings import OUTCOMES, roster_map, target_pacing_year_to_date, trailing_scorecard
 
 #: Export columns that hold the date of each outcome.
 OUTCOME_DATES = {
@@ -156,3 +158,46 @@ def participant_financial_change(touchpoints: DataFrame, outcome_sheet: DataFram
         "participant_id", (-F.col("first.value")).alias("first_income"), F.col("last.value").alias("last_income"),
         (F.col("last.value") + F.col("first.value")).alias("income_change"), F.col("debt.value").alias("debt_change"),
         F.coalesce("banked", F.lit(False)).alias("banking_outcome"))
+
+
+def coach_overview(clean: DataFrame, meetings: DataFrame, customers: DataFrame, coaches: DataFrame,
+                   touchpoints: DataFrame, as_of: dt.date, year_start: dt.date, meetings_target: float = 640,
+                   outcomes_target: float = 235, days: int = 14, stale_months: int = 6) -> DataFrame:
+    """One row per active coach with the figures of six reports side by side.
+
+    A coach with two ids has one row.  ``pulls_due`` counts the participants
+    whose last credit pull is too old, for every coach who made a pull at that
+    time.  What a report does not list is 0, but an unknown no-show rate is null.
+    """
+    roster = roster_map(coaches)
+    ids = checked_broadcast(roster.select(F.col("coach_id").alias("__active_id"), "coach"))
+    caseload = (rosters.caseload_by_primary_coach(customers, coaches)
+                .join(ids, F.col("coach_id") == F.col("__active_id")).groupBy("coach").agg(F.sum("customers").alias("caseload")))
+    late = (quality.late_logged_meetings(meetings, days).groupBy("coach_met_with_c").count()
+            .join(ids, F.col("coach_met_with_c") == F.col("__active_id")).groupBy("coach")
+            .agg(F.sum("count").alias("late_meetings")))
+    names = checked_broadcast(coaches.where("active").select(
+        F.col("export_name").alias("__name"), F.col("full_name").alias("__coach")).distinct())
+    stale = credit_pulls.stale_credit_pulls(touchpoints, coaches, as_of, stale_months).select(
+        F.col("participant_id").alias("__participant"), "last_pull_date")
+    pulls = credit_pulls.credit_pulls(touchpoints, coaches).select("participant_id", "meeting_date", "coach").distinct()
+    due = (pulls.join(stale, (F.col("participant_id") == F.col("__participant"))
+                      & (F.col("meeting_date") == F.col("last_pull_date")))
+           .join(names, F.col("coach") == F.col("__name")).select("participant_id", F.col("__coach").alias("coach"))
+           .distinct().groupBy("coach").agg(F.count("*").alias("pulls_due")))
+    aligned = align_on_key([
+        roster.select("coach", F.lit(True).alias("active")).distinct(), caseload,
+        trailing_scorecard(clean, as_of, days, bounded=True).select(
+            "coach", F.col("total_meetings").alias("recent_meetings"), F.col("total_outcomes").alias("recent_outcomes")),
+        target_pacing_year_to_date(clean, as_of, year_start, meetings_target, outcomes_target).select(
+            "coach", "meetings_progress", "outcomes_progress"),
+        quality.no_show_rate_by_coach(meetings, customers, coaches, as_of).select("coach", "no_show_rate"),
+        late, due], "coach").where("active")
+
+    def known(name: str, kind: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(name)
+
+    return aligned.select(
+        "coach", *[known(c, "long") for c in ("caseload", "recent_meetings", "recent_outcomes")],
+        *[known(c, "double") for c in ("meetings_progress", "outcomes_progress")], "no_show_rate",
+        *[known(c, "long") for c in ("late_meetings", "pulls_due")])

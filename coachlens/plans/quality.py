@@ -53,14 +53,24 @@ def meeting_mix_by_coach(meetings: DataFrame, coaches: DataFrame) -> DataFrame:
             .select("coach_met_with_c", "coach", "status_c", "type_c", "meetings"))
 
 
-def no_show_rate_by_coach(meetings: DataFrame, coaches: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per roster coach, attended and no-show meetings up to the end of ``as_of``."""
+def no_show_rate_by_coach(meetings: DataFrame, customers: DataFrame, coaches: DataFrame,
+                          as_of: dt.date) -> DataFrame:
+    """Per roster coach, attended and no-show meetings of real customers up to the end of ``as_of``.
+
+    Meetings of null, unknown and fake customers do not count, nor those of
+    customers not known to be real.  Meetings are counted per customer and
+    coach before they meet the customers, so a customer with very many
+    meetings costs one row per coach.
+    """
     roster = checked_broadcast(roster_map(coaches))
     upto = meetings.where(F.col("date_time_c") < as_midnight(as_of + dt.timedelta(days=1)))
-    mine = upto.join(roster, F.col("coach_met_with_c") == F.col("coach_id"), "inner")
-    per = mine.groupBy("coach").agg(
+    per_customer = upto.join(roster, F.col("coach_met_with_c") == F.col("coach_id"), "inner").groupBy(
+        "customer_c", "coach").agg(
         F.count_if(F.col("status_c") == "Attended").alias("attended"),
         F.count_if(F.col("status_c") == "No-show").alias("no_shows"))
+    real = customers.where(F.col("fake_customer_c") == F.lit(False)).select(F.col("id").alias("__customer_id"))
+    per = per_customer.join(real, F.col("customer_c") == F.col("__customer_id"), "left_semi").groupBy("coach").agg(
+        F.sum("attended").alias("attended"), F.sum("no_shows").alias("no_shows"))
     rate = F.try_divide(F.col("no_shows").cast("double"),
                         (F.col("attended") + F.col("no_shows")).cast("double"))
     return per.select("coach", "attended", "no_shows", rate.alias("no_show_rate"))

@@ -1,10 +1,11 @@
 """End-to-end report runs: read, compute, write.
 
 Each run takes its run date and parameters explicitly (the date is fixed
-once per run, never read from the clock) and replaces the output of an
-earlier run for the same date.  Intermediate stages are saved as Parquet
-snapshots and later stages continue from the saved copy, which keeps an
-audit trail and cuts the lineage a lost executor would have to replay.
+once per run, never read from the clock) and replaces the report files of an
+earlier run for the same date.  Intermediate stages are saved as new versions
+of Parquet snapshots and later stages continue from the saved copy, which keeps
+an audit trail, cuts the lineage a lost executor would have to replay, and
+leaves the tables that an earlier run returned readable.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from coachlens.plans import outcomes as oc
 from coachlens.plans import rosters as rs
 from coachlens.operators.joins import DEFAULT_HOT_ROWS
 from coachlens.operators.row_index import with_row_index
-from coachlens.sources.exports import CSV_READ_OPTIONS, read_export
+from coachlens.sources.exports import read_export
 from coachlens.sources.sinks import dated_path, snapshot, write_bundle, write_csv, write_dated
 
 ROW_NUMBER = "row_number"
@@ -135,6 +136,38 @@ def export_reports(spark: SparkSession, touchpoints: str, outcomes: str, cash_va
     return {"credit_pulls": labelled(pulls, labels.CREDIT_PULLS)} | sheets
 
 
+def all_reports(spark: SparkSession, exports: str, meetings: DataFrame, customers: DataFrame, coaches: DataFrame,
+                out_base: str, as_of: dt.date, year_start: dt.date, since: dt.date, coach_id: str,
+                meetings_target: float = 640, outcomes_target: float = 235, days: int = 14,
+                hot_rows: int = DEFAULT_HOT_ROWS) -> dict[str, DataFrame]:
+    """Every report file of the programme, each as CSV under the headers its readers know.
+
+    ``exports`` holds the folders ``touchpoints``, ``outcome_sheet`` and
+    ``cash_value_sheet`` with the raw CSV exports; a missing one, or one
+    without a declared column, fails by name before anything is written.
+    Besides the coach report's files and the export reports' sheets there are
+    one coach's ``credit_baseline`` and ``credit_outcome`` rosters, numbered
+    from 0 under an empty header.  Returns the written rows by file name.
+    """
+    paths = [f"{exports.rstrip('/')}/{name}" for name in ("touchpoints", "outcome_sheet", "cash_value_sheet")]
+    for path, (schema, headers) in zip(paths, (
+            (schemas.TOUCHPOINTS, schemas.TOUCHPOINT_EXPORT_HEADERS),
+            (schemas.OUTCOME_SHEET, schemas.OUTCOME_EXPORT_HEADERS),
+            (schemas.CASH_VALUE_SHEET, schemas.CASH_VALUE_EXPORT_HEADERS))):
+        read_export(spark, path, schema, headers=headers)
+    files = coach_report_files(meetings, customers, coaches, out_base, as_of, year_start, meetings_target,
+                               outcomes_target, days, hot_rows)
+    files |= export_reports(spark, *paths, coaches, out_base, since, as_of, hot_rows)
+    rosters = {"credit_baseline": rs.credit_baseline_roster, "credit_outcome": rs.credit_outcome_roster}
+    folder = dated_path(out_base, "credit_rosters", as_of)
+    for name, roster in rosters.items():
+        rows = snapshot(roster(customers, coaches, coach_id), f"{folder}/tables", name)
+        headers = labels.CREDIT_ROSTERS | {ROW_NUMBER: ""}
+        files[name] = rows.toDF(*[headers.get(c, c) for c in rows.columns])
+        write_csv(rows.orderBy(ROW_NUMBER).toDF(*files[name].columns), f"{folder}/files/{name}")
+    return files
+
+
 def clinic_outcomes_report(outcome_sheet: DataFrame, cash_value_sheet: DataFrame,
                            out_base: str, since: dt.date, as_of: dt.date,
                            until: dt.date | None = None, fmt: str = "parquet",
@@ -142,31 +175,14 @@ def clinic_outcomes_report(outcome_sheet: DataFrame, cash_value_sheet: DataFrame
     """The outcome workbook: sheets ``all_outcomes`` and ``01_outcomes`` as two
     datasets under ``{out_base}/clinic_outcomes_{as_of}``.
 
-    The merge is computed once: it is written, and the flag sheet is derived
-    from the written copy.  Returns the flag sheet.
+    The merge is computed once and saved; both sheets are derived from the
+    saved copy.  Returns the flag sheet.
     """
-    spark = outcome_sheet.sparkSession
-    folder = dated_path(out_base, "clinic_outcomes", as_of)
-    merged = oc.all_outcomes(outcome_sheet, cash_value_sheet, since, until, hot_rows=hot_rows)
-    _write(merged, f"{folder}/all_outcomes", fmt)
-    saved = _read(spark, f"{folder}/all_outcomes", fmt, merged.schema)
-    flags = oc.outcome_flags(saved)
-    _write(flags, f"{folder}/01_outcomes", fmt)
-    return _read(spark, f"{folder}/01_outcomes", fmt, flags.schema)
-
-
-def _write(df: DataFrame, path: str, fmt: str) -> None:
-    if fmt == "csv":
-        write_csv(df, path)
-    else:
-        df.write.mode("overwrite").format(fmt).save(path)
-
-
-def _read(spark, path: str, fmt: str, schema) -> DataFrame:
-    if fmt == "csv":
-        opts = dict(CSV_READ_OPTIONS, enforceSchema="true")
-        return spark.read.options(**opts).schema(schema).csv(path)
-    return spark.read.format(fmt).load(path)
+    merged = snapshot(oc.all_outcomes(outcome_sheet, cash_value_sheet, since, until, hot_rows=hot_rows),
+                      dated_path(out_base, "clinic_outcomes_table", as_of), "rows")
+    flags = oc.outcome_flags(merged)
+    write_bundle({"all_outcomes": merged, "01_outcomes": flags}, dated_path(out_base, "clinic_outcomes", as_of), fmt)
+    return flags
 
 
 def coach_scorecard_report(clean: DataFrame, out_base: str) -> DataFrame:

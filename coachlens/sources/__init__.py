@@ -4,6 +4,7 @@ from coachlens.sources.tables import SchemaMismatchError, conform, load_table, r
 from coachlens.sources.exports import read_export
 from coachlens.sources.sinks import (
     dated_path,
+    latest_version,
     snapshot,
     write_bundle,
     write_csv,
@@ -18,6 +19,7 @@ __all__ = [
     "load_table",
     "read_export",
     "read_table",
+    "latest_version",
     "snapshot",
     "table_path",
     "write_bundle",

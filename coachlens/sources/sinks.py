@@ -1,15 +1,19 @@
 """Writers for report output.
 
-Every writer replaces earlier output at its path, so a rerun for the same
-run date gives the same files.  Output is a folder of part files; order is
+Report writers replace earlier output at their path, so a rerun for the same
+run date gives the same files; snapshots add a version.  Output is a folder of part files; order is
 carried by a global sort where a report promises it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from coachlens.operators.row_index import with_row_index
 
@@ -62,15 +66,38 @@ def write_dated(df: DataFrame, base: str, name: str, as_of: dt.date | str,
     return path
 
 
-def snapshot(df: DataFrame, base: str, stage: str) -> DataFrame:
+#: Folder beside a stage's versions that lists the complete ones.
+PUBLISHED = "published"
+
+
+def snapshot(df: DataFrame, base: str, stage: str, **facts: int) -> DataFrame:
     """Save an intermediate table as Parquet and continue from the saved copy.
 
-    Later stages read the files instead of recomputing the lineage, which
-    also keeps an audit copy of each stage and survives lost executors.
+    Every call writes a new version in a folder of its own and publishes it
+    when it is complete, so that a table read from an earlier version stays
+    readable.  Later stages read the files instead of recomputing the lineage,
+    which also keeps an audit copy of each stage and survives lost executors.
+    ``facts`` are numbers to publish with the version.
     """
+    spark, path, version = df.sparkSession, f"{base.rstrip('/')}/{stage}", uuid.uuid4().hex
+    df.write.parquet(f"{path}/{version}")
+    entry = spark.range(1).select(F.lit(time.time_ns()).alias("at"), F.lit(version).alias("version"),
+                                  *[F.lit(value).cast("long").alias(name) for name, value in facts.items()])
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/{PUBLISHED}")
+    return spark.read.parquet(f"{path}/{version}")
+
+
+def latest_version(spark: SparkSession, base: str, stage: str) -> tuple[DataFrame, Row] | None:
+    """The newest complete version of a stage and what was published with it; None if there is none."""
     path = f"{base.rstrip('/')}/{stage}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    try:
+        published = spark.read.parquet(f"{path}/{PUBLISHED}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    newest = published.orderBy(F.desc("at"), "version").first()
+    return (spark.read.parquet(f"{path}/{newest.version}"), newest) if newest else None
 
 
 def write_bundle(frames: dict[str, DataFrame], path: str, fmt: str = "parquet") -> None:

@@ -28,7 +28,7 @@ def _brute_merge(left, right, match_nulls):
 def test_merge_outer(spark, left, right, match_nulls):
     ldf = spark.createDataFrame(left, "k long, a string")
     rdf = spark.createDataFrame(right, "k long, b string")
-    got = merge_outer(ldf, rdf, "k", match_nulls=match_nulls, null_fanout=2).collect()
+    got = merge_outer(ldf, rdf, "k", match_nulls=match_nulls, hot_rows=2).collect()
     assert sorted(map(tuple, got), key=str) == _brute_merge(left, right, match_nulls)
 
 

@@ -4,9 +4,11 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.functions import spark_partition_id
 
 from coachlens.functions import recode, threshold_flag
 from coachlens.operators import (
+    align_on_key,
     drop_column_range,
     drop_columns,
     first_per_key,
@@ -55,6 +57,8 @@ def test_row_index_is_dense_with_ties_and_nulls(spark, buckets):
     got = out.collect()
     assert sorted(r.row_number for r in got) == list(range(200))
     assert sorted((r.k is None, r.k, r.name) for r in got) == sorted((k is None, k, n) for k, n in rows)
+    keys = [r.k for r in sorted(got, key=lambda r: r.row_number)]
+    assert keys == sorted(keys, key=lambda k: (k is not None, k))  # numbers follow the keys, nulls first
 
 
 def _brute_merge(left, right, match_nulls):
@@ -87,11 +91,43 @@ def test_merge_outer_matches_brute_force(spark, seed, match_nulls, hot_rows):
     left, right = side(rnd.randint(0, 12)), side(rnd.randint(0, 12))
     ldf = spark.createDataFrame(left, "k long, a string")
     rdf = spark.createDataFrame(right, "k long, b string")
-    got = merge_outer(ldf, rdf, "k", match_nulls=match_nulls, null_fanout=3,
-                      hot_rows=hot_rows).collect()
+    got = merge_outer(ldf, rdf, "k", match_nulls=match_nulls, hot_rows=hot_rows,
+                      task_pairs=3 * hot_rows).collect()
     assert sorted(map(tuple, got), key=str) == _brute_merge(left, right, match_nulls)
 
 
+def test_merge_outer_splits_a_key_hot_on_both_sides(spark):
+    """Copies of one row on each side, which no hash of their content could spread."""
+    ldf = spark.createDataFrame([(1, "l")] * 60 + [(2, "l")] * 30 + [(None, "l")] * 9, "k long, a string")
+    rdf = spark.createDataFrame([(1, "r")] * 50 + [(3, "r")] * 30 + [(None, "r")] * 9, "k long, b string")
+    merged = merge_outer(ldf, rdf, "k", hot_rows=10)
+    counts = {tuple(r)[:3]: r["count"] for r in merged.groupBy("k", "a", "b").count().collect()}
+    assert counts == {(1, "l", "r"): 3000, (2, "l", None): 30, (3, None, "r"): 30, (None, "l", "r"): 81}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tasks = merge_outer(ldf, rdf, "k", hot_rows=10).where("k = 1").groupBy(spark_partition_id()).count().collect()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) > 3 and max(r["count"] for r in tasks) < 2000
+
+
+def test_merge_outer_reads_each_side_twice(spark, scratch_dir):
+    sides = []
+    for name in ("a", "b"):
+        spark.range(20).selectExpr("id % 7 AS k", f"id AS {name}").write.parquet(f"{scratch_dir}/{name}")
+        sides.append(spark.read.parquet(f"{scratch_dir}/{name}"))
+    merged = merge_outer(*sides, "k", hot_rows=2)  # has counted the keys of both sides
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2
+
+
+def test_aligned_results_take_one_shuffle(spark):
+    frames = [spark.createDataFrame(rows, f"k string, {name} long") for name, rows in (
+        ("a", [("x", 1), ("y", 2)]), ("b", [("y", 3), (None, 4)]), ("c", [("z", None)]))]
+    aligned = align_on_key(frames, "k")
+    assert sorted(map(tuple, aligned.collect()), key=str) == sorted(
+        [("x", 1, None, None), ("y", 2, 3, None), (None, None, 4, None), ("z", None, None, None)], key=str)
+    assert aligned._jdf.queryExecution().sparkPlan().toString().count("Union") == 1
+
+
 def test_merge_outer_suffixes_clashing_columns(spark):
     ldf = spark.createDataFrame([(1, "l")], "k long, v string")
     rdf = spark.createDataFrame([(1, "r")], "k long, v string")

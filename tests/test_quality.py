@@ -43,17 +43,23 @@ def test_meeting_mix_keeps_stored_spellings_and_unknown_coaches(spark):
         ("Coach A", "Attended", 2), ("Coach A", "attended ", 1), (None, None, 1), (None, None, 1)]
 
 
-def test_no_show_rate_ends_with_the_run_date(spark):
-    def meeting(coach, status, when):
-        return {"coach_met_with_c": coach, "status_c": status, "date_time_c": ts(when)}
+def test_no_show_rate_ends_with_the_run_date_and_counts_real_customers(spark):
+    def meeting(coach, status, when, customer="real"):
+        return {"coach_met_with_c": coach, "status_c": status, "date_time_c": ts(when), "customer_c": customer}
 
+    customers = table(spark, "crm_customers", [
+        {"id": "real", "fake_customer_c": False}, {"id": "fake", "fake_customer_c": True}, {"id": "unsure"}])
+    day = "2019-01-01 09:00:00"
     meetings = table(spark, "crm_meetings", [
-        meeting("K0", "Attended", "2019-01-02 23:59:59"), meeting("K0", "No-show", "2019-01-01 09:00:00"),
-        meeting("K0", "No-show", "2019-01-03 00:00:00"), meeting("K1", "Cancelled", "2019-01-01 09:00:00"),
-        meeting("K2", "No-show", "2019-01-01 09:00:00"), meeting("K3", "Attended", "2019-01-01 09:00:00")])
-    rates = quality.no_show_rate_by_coach(meetings, coaches(spark, ROSTER_ROWS), dt.date(2019, 1, 2))
+        meeting("K0", "Attended", "2019-01-02 23:59:59"), meeting("K0", "No-show", day),
+        meeting("K0", "No-show", "2019-01-03 00:00:00"), meeting("K1", "Cancelled", day),
+        meeting("K2", "No-show", day), meeting("K3", "Attended", day),
+        *[meeting("K0", "Attended", day, who) for who in ("fake", "unsure", "unknown", None)]])
+    rates = quality.no_show_rate_by_coach(meetings, customers, coaches(spark, ROSTER_ROWS), dt.date(2019, 1, 2))
     assert rows(rates, *rates.columns) == [
         ("Coach A", 1, 1, 0.5), ("Coach B", 0, 0, None), ("Coach C", 1, 1, 0.5)]
+    others = meetings.where("customer_c is null or customer_c <> 'real'")
+    assert quality.no_show_rate_by_coach(others, customers, coaches(spark, ROSTER_ROWS), dt.date(2019, 1, 2)).count() == 0
 
 
 def test_credit_changes_that_disagree_with_the_scores(spark):

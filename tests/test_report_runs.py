@@ -4,13 +4,15 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from coachlens import jobs, schemas
+from coachlens.__main__ import main
 from coachlens.plans import meetings as mt
 from coachlens.plans import outcomes as oc
 from coachlens.plans import reports
-from coachlens.sources import load_table, write_csv
+from coachlens.sources import latest_version, load_table, snapshot, write_csv
 from tests.compare import spark_rows
 from tests.conftest import data_root
 
@@ -34,7 +36,7 @@ def test_service_delivery_report_outputs(spark, scratch_dir):
     pacing = jobs.service_delivery_report(spark, folder, out_base=scratch_dir)
     base = os.path.join(scratch_dir, f"service_delivery_{p.as_of.isoformat()}")
     for stage in ("raw", "cleaned", "master"):
-        assert os.path.exists(os.path.join(base, stage, "_SUCCESS"))
+        assert latest_version(spark, base, stage)[0].count() > 0
     header, rows = _header_and_rows(os.path.join(base, "table1"))
     assert header.split(",")[0] == "coach"
     coaches_written = [r.split(",")[0] for r in rows]
@@ -42,7 +44,7 @@ def test_service_delivery_report_outputs(spark, scratch_dir):
     card = jobs.coach_scorecard(spark, folder)
     assert len(rows) == card.count()
     assert pacing.count() == card.count()
-    cleaned = spark.read.parquet(os.path.join(base, "cleaned"))
+    cleaned = latest_version(spark, base, "cleaned")[0]
     assert sorted(map(tuple, cleaned.collect()), key=str) == sorted(
         map(tuple, jobs.clean_meetings(spark, folder).collect()), key=str)
     expected = pacing.count()
@@ -139,3 +141,47 @@ def test_reports_from_wide_exports(spark, scratch_dir):
     header, rows = _header_and_rows(os.path.join(scratch_dir, f"clinic_outcomes_files_{p.as_of}", "01_outcomes"))
     assert header.startswith("Subject Identifier,Customer Name,Coach Met With,Most Recent Meeting Date,asset_outcome")
     assert len(rows) == sheets["01_outcomes"].count()
+
+
+@pytest.mark.parametrize("name", [
+    "coach_scorecard", "credit_pull_recency", "credit_baseline_roster", "credit_outcome_roster",
+    "clinic_outcomes_report", "service_delivery_report", "coach_report_files"])
+def test_an_earlier_result_stays_readable_after_a_rerun(spark, scratch_dir, name):
+    root, job = data_root(), getattr(jobs, name)
+    first = job(spark, os.path.join(root, "sf0.001"), out_base=scratch_dir)
+    rows = first.count()
+    second = job(spark, os.path.join(root, "sf0.01"), out_base=scratch_dir)
+    assert first.count() == rows == len(first.collect()) and second.count() >= rows
+
+
+def test_readers_see_only_complete_versions(spark, scratch_dir):
+    assert latest_version(spark, scratch_dir, "stage") is None
+    old = snapshot(spark.range(3), scratch_dir, "stage", upto=4)
+    spark.range(9).write.parquet(os.path.join(scratch_dir, "stage", "unpublished"))
+    rows, entry = latest_version(spark, scratch_dir, "stage")
+    assert rows.count() == 3 and entry.upto == 4
+    snapshot(spark.range(5), scratch_dir, "stage", upto=7)
+    assert old.count() == 3 and latest_version(spark, scratch_dir, "stage")[0].count() == 5
+
+
+def test_every_report_from_one_command(spark, scratch_dir):
+    folder, exports, out = (os.path.join(*p) for p in ((data_root(), FOLDER), (scratch_dir, "exports"), (scratch_dir, "out")))
+    for name, headers in (("touchpoints", schemas.TOUCHPOINT_EXPORT_HEADERS),
+                          ("outcome_sheet", schemas.OUTCOME_EXPORT_HEADERS),
+                          ("cash_value_sheet", schemas.CASH_VALUE_EXPORT_HEADERS)):
+        raw, rows = {v: k for k, v in headers.items()}, load_table(spark, folder, name)
+        if name == "cash_value_sheet":
+            with pytest.raises(Exception, match=name):  # nothing is written while an export is missing
+                main(["all_reports", folder, "--exports", exports, "--as-of", "2019-06-21", "--out", out])
+            assert not os.path.exists(out)
+        write_csv(rows.toDF(*[raw.get(c, c) for c in rows.columns]), os.path.join(exports, name))
+    coach = jobs.DEFAULTS.coach_id
+    main(["all_reports", folder, "--exports", exports, "--as-of", "2019-06-21", "--since", "2019-01-01",
+          "--coach-id", coach, "--out", out, "--save", os.path.join(scratch_dir, "summary")])
+    summary = spark.read.parquet(os.path.join(scratch_dir, "summary")).collect()
+    assert len({r.file for r in summary}) == 12
+    header, rows = _header_and_rows(os.path.join(out, "credit_rosters_2019-06-21", "files", "credit_baseline"))
+    assert header.replace('""', "") == (
+        ",name,primary_coach_c,credit_score_baseline_meeting_date_c,credit_baseline_amount_c,"
+        "credit_active_meeting_amount_c,credit_score_change_c")
+    assert [int(r.split(",")[0]) for r in rows] == list(range(jobs.credit_baseline_roster(spark, folder).count()))

@@ -4,12 +4,14 @@ batching, stops and restarts."""
 import os
 import random
 
+import pytest
+
 from coachlens.functions.columns import days_since
 from coachlens.plans import credit_pulls as cp
 from coachlens.plans import meetings as mt
-from coachlens.sources import load_table
+from coachlens.sources import latest_version, load_table
 from coachlens.streaming import meetings as st
-from coachlens.streaming.upsert import read_upserted, upsert
+from coachlens.streaming.upsert import TABLE, merge_changes, upsert
 from tests.conftest import data_root
 
 import datetime as dt
@@ -72,7 +74,7 @@ def test_last_pull_upserts_to_the_batch_result(spark, scratch_dir):
         st.last_pull(stream, coaches, out, ckpt).awaitTermination()
     for day in (as_of, as_of + dt.timedelta(days=30)):
         want = cp.last_pull_per_participant(touchpoints, coaches, day)
-        got = read_upserted(spark, out, ["participant_id"]).withColumn(
+        got = merge_changes(spark, out, ["participant_id"]).withColumn(
             "days_since_last_pull", days_since("last_pull_date", day))
         assert _rows(got.select(*want.columns)) == _rows(want)
 
@@ -81,9 +83,27 @@ def test_upsert_replaces_and_inserts_by_key(spark, scratch_dir):
     out = os.path.join(scratch_dir, "table")
     upsert(spark.createDataFrame([(i, i * 10) for i in range(100)], "k long, v long"), out, 0)
     upsert(spark.createDataFrame([(1, -1), (500, 5)], "k long, v long"), out, 1)
+    assert merge_changes(spark, out, ["k"]).count() == 101
     for _ in range(2):  # a batch that is replayed after a stop changes nothing
         upsert(spark.createDataFrame([(1, -2), (2, None)], "k long, v long"), out, 10)
     want = {i: i * 10 for i in range(100)}
     want.update({1: -2, 500: 5, 2: None})
-    assert {r.k: r.v for r in read_upserted(spark, out, ["k"]).collect()} == want
-    assert read_upserted(spark, out, ["k"]).count() == len(want)
+    assert {r.k: r.v for r in merge_changes(spark, out, ["k"]).collect()} == want
+    assert latest_version(spark, out, TABLE)[0].count() == len(want)
+
+
+def test_a_stop_before_publishing_loses_nothing(spark, scratch_dir, monkeypatch):
+    out = os.path.join(scratch_dir, "table")
+    upsert(spark.createDataFrame([(1, 1), (2, 2)], "k long, v long"), out, 0)
+    merge_changes(spark, out, ["k"])
+    upsert(spark.createDataFrame([(2, 5), (3, 3)], "k long, v long"), out, 1)
+
+    def stopped(df, base, stage, **facts):
+        df.write.parquet(f"{base}/{stage}/unpublished")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr("coachlens.streaming.upsert.snapshot", stopped)
+        merge_changes(spark, out, ["k"])
+    assert _rows(latest_version(spark, out, TABLE)[0]) == [(1, 1), (2, 2)]
+    assert _rows(merge_changes(spark, out, ["k"])) == [(1, 1), (2, 5), (3, 3)]
