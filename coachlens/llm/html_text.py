@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from coachlens.llm.shared import map_rows
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s<>/]*)((?:[^<>"']|"[^"<]*"|'[^'<]*'|["'])*+)>""",
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s<>/]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^<>"'=]|"[^"<]*"|'[^'<]*'|["'=])*+)>""",
                  re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.I)
 #: Elements whose content is never text of the page.
@@ -33,6 +33,10 @@ APART_WORDS = re.compile(
     r"navbar|navigation|breadcrumbs?|footer|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|signup|"
     r"login|search|share|sharing|social|related|recommended|widget|toolbar|complementary|contentinfo|dialog)(?![a-z0-9])",
     re.I)
+#: What a name within an article may hold besides such a word to set its element apart: a share-box, no share-price.
+NEUTRAL_WORDS = set("area articles bar block body box btn button buttons card container content form group icons inline "
+                    "inner items left links list message module outer panel posts right row section signup site slot "
+                    "stories strip top bottom unit wrap wrapper".split())
 COMMENT_WORDS = re.compile(
     r"(?<![a-z0-9])(?<!has-)(?<!with-)(?<!no-)(?:comments?|replies|reply|respond|disqus)(?![a-z0-9]|-open|-closed)", re.I)
 #: Reader comments outside an article; within one, a section of its own text.
@@ -40,6 +44,16 @@ DISCUSSION = re.compile(r"(?<![a-z0-9])(?<!has-)(?<!with-)(?<!no-)discussion(?![
 PLAIN, SET_APART, COMMENTS = range(3)
 
 
+def sets_apart(named: str, in_article: bool) -> bool:
+    """Whether class, id or role names stand for something that is no article text."""
+    if not in_article:
+        return bool(APART_WORDS.search(named))
+    names = (re.split("[-_]+", name.lower()) for name in re.findall(r"[^\s\"']+", named))
+    return any(any(map(APART_WORDS.fullmatch, parts))
+               and all(part in NEUTRAL_WORDS or part.isdigit() or APART_WORDS.fullmatch(part) for part in parts if part)
+               for parts in names)
+
+
 @dataclass
 class Block:
     """A run of text between block-level tags."""
@@ -61,7 +75,7 @@ def text_blocks(page: str) -> list[Block]:
     parts: list[str] = []
     linked: list[str] = []
     open_elements: list[tuple[str, int, bool]] = []
-    kind, article, in_link, unread, at = PLAIN, False, False, "", 0
+    kind, article, in_link, at = PLAIN, False, False, 0
 
     def flush() -> None:
         text = " ".join(unescape("".join(parts)).split())
@@ -71,11 +85,7 @@ def text_blocks(page: str) -> list[Block]:
         parts.clear()
         linked.clear()
 
-    for tag in TAG.finditer(page):
-        if unread:
-            if tag[1] and tag[2].lower() == unread:
-                unread, at = "", tag.end()
-            continue
+    while tag := TAG.search(page, at):
         parts.append(page[at:tag.start()])
         if in_link:
             linked.append(parts[-1])
@@ -98,7 +108,9 @@ def text_blocks(page: str) -> list[Block]:
                     del open_elements[depth:]
                     break
         elif name in UNREAD:
-            unread = name if not tag[3].endswith("/") else ""
+            if not tag[3].endswith("/"):  # whatever it holds, it ends at its closing tag
+                end = re.compile(rf"</{name}(?![^\s/>])[^>]*>", re.I).search(page, at)
+                at = end.end() if end else len(page)
         elif name not in VOID and name != "p" and name != "li":
             named = " ".join(NAMES.findall(tag[3])) if name not in ("html", "body") else ""
             # Only an article inside another one can be a comment.
@@ -110,11 +122,10 @@ def text_blocks(page: str) -> list[Block]:
             elif name in ("article", "main"):
                 kind, article = (kind, article) if kind == COMMENTS else (PLAIN, True)
             elif kind == PLAIN and (name in APART or name == "header" and not article
-                                    or named and APART_WORDS.search(named)):
+                                    or named and sets_apart(named, article)):
                 kind = SET_APART
-    if not unread:
-        parts.append(page[at:])
-        flush()
+    parts.append(page[at:])
+    flush()
     return blocks
 
 

@@ -162,3 +162,17 @@ def test_zip_directory_with_more_members_than_plain_zip_counts(scratch_dir):
         assert len(found) == 65_600
         file.seek(found[-1].start)
         assert file.read(found[-1].size) == b"65599"
+
+
+def test_page_text_with_awkward_markup():
+    tree = html_text.grow_tree()
+    pages = {
+        "<script>var a='<!--';</script><article><p>One.</article>": "One.",
+        "<article><p data-x=\"<b>hi</b>\">Two <b title='a > b'>words</b>.</p></article>": "Two words.",
+        "<article><style>p { } <p>no</p></style><p>Three.</p><script>unclosed": "Three.",
+        "<article><section class='share-price'><p>Four.</p></section><div class='search-results'>Five.</div>"
+        "<div id=social-history>Six.</div><div class='share-buttons'>Send</div><div class='big ads'>Buy</div></article>":
+            "Four.\nFive.\nSix.",
+    }
+    for page, text in pages.items():
+        assert html_text.main_text(page, tree) == text
