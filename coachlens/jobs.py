@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from coachlens.functions.columns import days_since
 from coachlens.operators.joins import DEFAULT_HOT_ROWS, hot_keys
+from coachlens.plans import analysis as an
 from coachlens.plans import approx as ap
 from coachlens.plans import credit_pulls as cp
 from coachlens.plans import customers as cu
@@ -267,6 +268,32 @@ def coach_overview(spark, folder, p: RunParameters = DEFAULTS):
                              p.year_start, p.meetings_target, p.outcomes_target, p.window_days, p.stale_months)
 
 
+# Figures for planning ----------------------------------------------------
+
+def months_to_mission(spark, folder, p: RunParameters = DEFAULTS):
+    """How many months customers take to achieve mission, allowing for those who started recently."""
+    return an.months_to_mission(_clean(spark, folder, mt.CORRECTED, p), p.as_of)
+
+
+def credit_gain_per_meeting(spark, folder, p: RunParameters = DEFAULTS):
+    """Credit score points that go with each further attended meeting, per primary coach."""
+    return an.credit_gain_per_meeting(*_load(spark, folder, "crm_customers", "crm_meetings", "coaches"), p.as_of)
+
+
+def unduplicated_people_by_coach(spark, folder, p: RunParameters = DEFAULTS):
+    """The fewest and most different people each coach can have served this year, in both systems."""
+    return an.unduplicated_people_by_coach(
+        _clean(spark, folder, mt.CORRECTED, p), *_load(spark, folder, "crm_customers", "coaches", "touchpoints"),
+        p.year_start, p.as_of)
+
+
+def year_end_forecast_by_coach(spark, folder, p: RunParameters = DEFAULTS):
+    """Each coach's expected meetings and outcomes for the whole year, with last year's forecast beside it."""
+    tables = _load(spark, folder, "crm_meetings", "crm_customers", "coaches")
+    clean = mt.clean_meetings(*tables, hot_rows=p.hot_rows, carry=("createddate",))
+    return an.year_end_forecast_by_coach(clean, p.as_of, p.meetings_target, p.outcomes_target)
+
+
 # Customer views ----------------------------------------------------------
 
 def achieving_customers(spark, folder, p: RunParameters = DEFAULTS):
