@@ -564,11 +564,11 @@ def streaming_last_pull(spark, folder, p: RunParameters = DEFAULTS):
         days_since("last_pull_date", p.as_of).alias("days_since_last_pull"))
 
 
-def credit_outcome_propensity(spark, folder):
-    """Each real customer's modelled chance of reaching the credit outcome."""
+def credit_outcome_propensity(spark, folder, p: RunParameters = DEFAULTS):
+    """Each real customer's modelled chance of reaching the credit outcome within a year."""
     from coachlens.plans import propensity
     customers, meetings = _load(spark, folder, "crm_customers", "crm_meetings")
-    return propensity.credit_outcome_propensity(customers, meetings)
+    return propensity.credit_outcome_propensity(customers, meetings, p.as_of)
 
 
 def credit_change_mismatches(spark, folder):
