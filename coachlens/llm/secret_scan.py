@@ -10,6 +10,7 @@ then finds how far the longest match reaches.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from re import _constants as op
@@ -205,19 +206,27 @@ class Scanner:
         """The spans as (kind, start, end) in code points, by start and then by rule."""
         data = text.encode()
         step, first_final, state = self.starts.step, self.starts.first_final, self.starts.start
-        places, at = [], len(data)
+        # Neighbouring bytes where the same matches may begin are one entry, as (first, end, state), last ones first.
+        places, at, before = array("I"), len(data), -1
         for byte in reversed(data):
             at -= 1
             state = step[state + byte]
             if state >= first_final:
-                places.append((at, state))
+                if state == before:
+                    places[-3] = at
+                else:
+                    places.extend((at, at + 1, state))
+            before = state
         taken, found = [0] * len(self.rules), []
-        for at, state in reversed(places):
+        for i in range(len(places) - 3, -1, -3):
+            first, stop, state = places[i:i + 3]
             for number in self.starts.accepts[state]:
-                if at >= taken[number]:
+                at = max(first, taken[number])
+                while at < stop:
                     end = taken[number] = self._reach(number, data, at)
                     if self.keep[number] is None or self.keep[number].fullmatch(data, at, end):
                         found.append((at, number, end))
+                    at = max(end, at + 1)
         if not found:
             return []
         if len(data) != len(text):

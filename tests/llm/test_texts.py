@@ -2,6 +2,7 @@ import base64
 import os
 import random
 import re
+import tracemalloc
 import zipfile
 
 import numpy as np
@@ -75,6 +76,19 @@ def test_secret_spans_match_the_plain_expressions(spark):
     assert {r.doc_id: [tuple(s) for s in r.spans] for r in rows} == {i: plain(t) for i, t in enumerate(texts)}
 
 
+def test_secrets_in_a_long_dump_take_little_memory():
+    """A megabyte of made-up hex digits, in one run and then in lines."""
+    digits = "".join(random.Random(1).choices("0123456789abcdef", k=1_000_000))
+    lines = "\n".join(digits[i:i + 64] for i in range(0, len(digits), 64))
+    scanner = secret_scan.Scanner(secret_scan.BASE_RULES + secret_scan.MORE_RULES)
+    for text, count in ((digits, 1), (lines, 15_625)):
+        tracemalloc.start()
+        assert len(scanner.scan(text)) == count
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 20_000_000
+
+
 def test_main_text_of_pages(spark):
     long = prose(1, 60)
     pages = [
