@@ -110,17 +110,18 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     return joined.drop("__salt_l", "__salt_r")
 
 
-def enrich(detail: DataFrame, summary: DataFrame, key: str,
-           suffixes: tuple[str, str] = ("key_df", "key_x")) -> DataFrame:
-    """Attach per-key columns of ``summary`` to every ``detail`` row (left join).
+def enrich(detail: DataFrame, summary: DataFrame, key: str, suffixes: tuple[str, str] = ("key_df", "key_x"),
+           salt_by: list[str] | None = None, hot_rows: int = DEFAULT_HOT_ROWS,
+           hot: DataFrame | None = None) -> DataFrame:
+    """Attach the columns of ``summary``, one row per key, to every ``detail`` row (left join).
 
-    Clashing column names get the two suffixes.
+    Clashing column names get the two suffixes.  Keys with very many detail
+    rows are split as in :func:`salted_join`, which explains the other parameters.
     """
     clash = (set(detail.columns) & set(summary.columns)) - {key}
     left = _suffixed(detail, key, clash, suffixes[0], key)
     right = _suffixed(summary, key, clash, suffixes[1], "__enrich_key")
-    joined = left.join(right, left[f"`{key}`"] == right["__enrich_key"], "left")
-    return joined.drop("__enrich_key")
+    return salted_join(left, right, key, "__enrich_key", "left", salt_by, hot_rows, hot=hot).drop("__enrich_key")
 
 
 def merge_outer(left: DataFrame, right: DataFrame, key: str,

@@ -32,7 +32,7 @@ from coachlens.functions.columns import (
     prorated_fraction,
     threshold_flag,
 )
-from coachlens.operators.joins import DEFAULT_HOT_ROWS, checked_broadcast, salted_join
+from coachlens.operators.joins import DEFAULT_HOT_ROWS, checked_broadcast, enrich, salted_join
 
 ESTABLISHED = "established"
 CORRECTED = "corrected"
@@ -229,9 +229,8 @@ def mission_master(clean: DataFrame, semantics: str = ESTABLISHED,
     customers' keys when they are known already.
     """
     flags = flags if flags is not None else customer_mission_flags(clean, semantics)
-    per_customer = flags.select(F.col("customer_c").alias("__flag_customer"), *FLAG_COLUMNS)
-    joined = salted_join(clean, per_customer, "customer_c", "__flag_customer", "inner",
-                         salt_by=["id"], hot_rows=hot_rows, hot=hot)
+    joined = enrich(clean, flags.select("customer_c", *FLAG_COLUMNS), "customer_c", salt_by=["id"],
+                    hot_rows=hot_rows, hot=hot)
     return joined.select(*CLEAN_COLUMNS, *FLAG_COLUMNS)
 
 
