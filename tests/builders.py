@@ -30,3 +30,15 @@ ROSTER_ROWS = [
     {"coach_id": "K3", "full_name": "Coach C", "export_name": "C , Coach", "active": True},
     {"coach_id": "K9", "full_name": "Coach Z", "export_name": "Z, Coach", "active": False},
 ]
+
+
+CLEAN = ("id string, date_time_c timestamp_ntz, customer_c string, coach string, debt int, credit int, banking int,"
+         " assets int, taxes int, goals int, createddate timestamp_ntz")
+
+
+def cleaned(spark, rows):
+    """Cleaned meetings M00000, M00001, ... from (customer, coach, date, outcomes reached, date entered)."""
+    names = ("debt", "credit", "banking", "assets", "taxes", "goals")
+    return spark.createDataFrame(
+        [(f"M{i:05}", ts(day) if day else None, who, coach, *[int(o in reached) for o in names], ts(entered or day or "2019-01-01"))
+         for i, (who, coach, day, reached, entered) in enumerate(rows)], CLEAN)

@@ -8,24 +8,14 @@ import pytest
 
 from coachlens import jobs
 from coachlens.plans import analysis
-from tests.builders import ROSTER_ROWS, coaches, table, ts
+from tests.builders import ROSTER_ROWS, cleaned, coaches, table, ts
 from tests.conftest import data_root
 
 AS_OF = dt.date(2019, 6, 21)
-CLEAN = ("id string, date_time_c timestamp_ntz, customer_c string, coach string, debt int, credit int, banking int,"
-         " assets int, taxes int, goals int, createddate timestamp_ntz")
-
-
-def clean(spark, rows):
-    """Cleaned meetings from (customer, coach, date, outcomes reached, date entered)."""
-    names = ("debt", "credit", "banking", "assets", "taxes", "goals")
-    return spark.createDataFrame(
-        [(f"M{i:05}", ts(day) if day else None, who, coach, *[int(o in reached) for o in names], ts(entered or day or "2019-01-01"))
-         for i, (who, coach, day, reached, entered) in enumerate(rows)], CLEAN)
 
 
 def test_months_to_mission_follow_each_customer_as_long_as_possible(spark):
-    rows = clean(spark, [
+    rows = cleaned(spark, [
         ("at once", "A", "2019-01-31", ("debt", "taxes"), None),
         ("later", "A", "2019-01-31", ("debt",), None), ("later", "A", "2019-03-01", ("assets",), None),
         ("new", "A", "2019-05-01", (), None),
@@ -78,7 +68,7 @@ def test_people_with_equal_names_may_be_one(spark):
     customers = table(spark, "crm_customers", [
         {"id": "C1", "name": "  JOSÉ  Ruiz "}, {"id": "C2", "name": "José Ruiz"}, {"id": "C3", "name": "Ann Lee"},
         {"id": "C4", "name": None}, {"id": "C5", "name": " "}, {"id": "C6", "name": "Bo"}])
-    meetings = clean(spark, [(f"C{i}", "Coach A", "2019-02-01", (), None) for i in (1, 1, 2, 3, 4, 5)]
+    meetings = cleaned(spark, [(f"C{i}", "Coach A", "2019-02-01", (), None) for i in (1, 1, 2, 3, 4, 5)]
                      + [("C6", "Coach A", "2018-12-31", (), None)])
 
     def touch(who, name, day="2019-03-01", coach="A, Coach"):
@@ -101,7 +91,7 @@ def test_steady_coach_is_forecast_to_go_on(spark):
         day = first + dt.timedelta(days=i)
         rows += [("C", "steady", str(day), ("debt",), None), ("C", "steady", str(day), (), str(day + dt.timedelta(days=10)))]
     rows += [("C", "gone", "2017-02-01", ("debt",), None), ("C", "future", "2019-06-22", (), "2019-06-01")]
-    found = {(str(r.as_of), r.coach): r for r in analysis.year_end_forecast_by_coach(clean(spark, rows), AS_OF, 700, 400).collect()}
+    found = {(str(r.as_of), r.coach): r for r in analysis.year_end_forecast_by_coach(cleaned(spark, rows), AS_OF, 700, 400).collect()}
     assert sorted(found) == [(f"{year}-06-21", coach) for year in (2018, 2019) for coach in ("gone", "steady")]
     for year in ("2018", "2019"):
         steady = found[f"{year}-06-21", "steady"]
