@@ -32,7 +32,7 @@ from coachlens.functions.columns import (
     prorated_fraction,
     threshold_flag,
 )
-from coachlens.operators.joins import DEFAULT_HOT_ROWS, checked_broadcast, enrich, salted_join
+from coachlens.operators.joins import DEFAULT_HOT_ROWS, checked_broadcast, enrich, hot_keys, salted_join
 
 ESTABLISHED = "established"
 CORRECTED = "corrected"
@@ -80,6 +80,15 @@ def _meeting_side(semantics: str) -> Column:
     return (status == "Attended") & kind.isin(*MEETING_TYPES)
 
 
+def _real_only(semantics: str) -> Column:
+    """Whether a meeting that passes its own half of the predicate still needs a real customer."""
+    return F.col("type_c") == "Light-touch" if semantics == ESTABLISHED else F.lit(True)
+
+
+def _customer_side(real_only: Column) -> Column:
+    return ~real_only | (F.col("fake_customer_c") == F.lit(False))
+
+
 def eligibility(semantics: str = ESTABLISHED) -> Column:
     """The eligibility predicate over a meeting joined to its customer.
 
@@ -90,24 +99,20 @@ def eligibility(semantics: str = ESTABLISHED) -> Column:
     are exact and a null fails its test.
     """
     _check(semantics)
-    status, kind, fake = F.col("status_c"), F.col("type_c"), F.col("fake_customer_c")
-    if semantics == ESTABLISHED:
-        return (((status == "Attended") & (kind == "In-person"))
-                | kind.isin("Phone Call", "Taxes", "Inquiry", "Workshop")
-                | ((kind == "Light-touch") & (fake == F.lit(False))))
-    return (status == "Attended") & kind.isin(*MEETING_TYPES) & (fake == F.lit(False))
+    return _meeting_side(semantics) & _customer_side(_real_only(semantics))
 
 
 def _eligible_join(meetings: DataFrame, customers: DataFrame, semantics: str,
                    roster: DataFrame | None, hot_rows: int = DEFAULT_HOT_ROWS,
-                   hot: DataFrame | None = None) -> DataFrame:
-    m = meetings.where(_meeting_side(semantics))
+                   hot: DataFrame | None = None, of_customer: tuple[str, ...] = ()) -> DataFrame:
+    # The join then moves one boolean instead of the meeting's status and type.
+    m = meetings.where(_meeting_side(semantics)).withColumn("__real_only", _real_only(semantics))
     if roster is not None:
         m = m.join(roster, F.col("coach_met_with_c") == F.col("coach_id"), "inner")
-    c = customers.select(F.col("id").alias("__customer_id"), "fake_customer_c")
+    c = customers.select(F.col("id").alias("__customer_id"), "fake_customer_c", *of_customer)
     joined = salted_join(m, c, "customer_c", "__customer_id", "inner", salt_by=["id"],
                          hot_rows=hot_rows, hot=hot)
-    return joined.where(eligibility(semantics))
+    return joined.where(_customer_side(F.col("__real_only")))
 
 
 def eligible_meetings(meetings: DataFrame, customers: DataFrame,
@@ -141,11 +146,33 @@ def clean_meetings(meetings: DataFrame, customers: DataFrame, coaches: DataFrame
     return _cleaned(_eligible_join(meetings, customers, semantics, roster, hot_rows, hot), carry)
 
 
-def clean_from_eligible(eligible: DataFrame, coaches: DataFrame) -> DataFrame:
-    """Cleaned meetings from already-eligible meetings (e.g. a saved snapshot)."""
-    roster = checked_broadcast(roster_map(coaches))
+def eligible_with_flags(meetings: DataFrame, customers: DataFrame, coaches: DataFrame,
+                        semantics: str = ESTABLISHED, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """The rows of :func:`eligible_meetings`, each carrying its customer's all-time mission flags.
+
+    The flags come from the cleaned meetings, as in :func:`mission_master`.
+    They are put beside the customers, so that one join brings them to the
+    meetings together with what eligibility asks of a customer.  A customer
+    without cleaned meetings has null flags.
+    """
+    hot = hot_keys(meetings, "customer_c", hot_rows)
+    clean = clean_meetings(meetings, customers, coaches, semantics, hot_rows, hot)
+    flags = customer_mission_flags(clean, semantics).select("customer_c", *FLAG_COLUMNS)
+    known = customers.join(flags, F.col("id") == F.col("customer_c"), "left")
+    return _eligible_join(meetings, known, semantics, None, hot_rows, hot, FLAG_COLUMNS).select(
+        *MEETING_COLUMNS, *FLAG_COLUMNS)
+
+
+def clean_from_eligible(eligible: DataFrame, coaches: DataFrame, carry: tuple[str, ...] = (),
+                        in_place: bool = False) -> DataFrame:
+    """Cleaned meetings from already-eligible meetings (e.g. a saved snapshot).
+
+    ``carry`` names columns to keep after the others.  With ``in_place`` the
+    staff list is always broadcast, so that rows stay in the order they have.
+    """
+    roster = F.broadcast(roster_map(coaches)) if in_place else checked_broadcast(roster_map(coaches))
     joined = eligible.join(roster, F.col("coach_met_with_c") == F.col("coach_id"), "inner")
-    return _cleaned(joined)
+    return _cleaned(joined, carry)
 
 
 def _cleaned(joined: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -254,13 +281,20 @@ def scorecard(clean: DataFrame, semantics: str = ESTABLISHED, start: dt.date | N
     corrected: distinct achieving customers), distinct customers and
     meetings.  With ``period`` (a column expression such as the month of the
     meeting) there is one row per coach and period, the period last.
-    A coach without rows in the window has no row.
+    A coach without rows in the window has no row.  Meetings that carry their
+    customer's flags already, as in :func:`mission_master` under the same
+    semantics, are cut to the window before they are grouped.
     """
     _check(semantics)
     in_window = _in_window(start, end)
     if period is not None:
         in_window = in_window & F.col("date_time_c").isNotNull()
     extra = [period.alias(period_name)] if period is not None else []
+    if "achieved" in clean.columns:
+        flagged = clean.where(in_window).groupBy("customer_c", "coach", *extra).agg(
+            *[F.sum(o).alias(f"win_{o}") for o in OUTCOMES], F.count("id").alias("win_meetings"),
+            F.max("achieved").alias("achieved"))
+        return _coach_totals(flagged, semantics, [period_name] if period is not None else [])
     pairs = clean.groupBy("customer_c", "coach", *extra).agg(
         *[F.sum(o).alias(f"all_{o}") for o in OUTCOMES],
         *[F.sum(F.when(in_window, F.col(o))).alias(f"win_{o}") for o in OUTCOMES],
@@ -297,7 +331,11 @@ def scorecard_from_pairs(pairs: DataFrame, semantics: str = ESTABLISHED,
     by_customer = Window.partitionBy("customer_c")
     customer_sums = {o: F.coalesce(F.sum(f"all_{o}").over(by_customer), F.lit(0)) for o in OUTCOMES}
     achieved = _flag_exprs(customer_sums, semantics)["achieved"]
-    flagged = pairs.withColumn("achieved", achieved).where(F.col("win_meetings") > 0)
+    return _coach_totals(pairs.withColumn("achieved", achieved), semantics, extra_keys)
+
+
+def _coach_totals(pairs: DataFrame, semantics: str, extra_keys: list[str]) -> DataFrame:
+    flagged = pairs.where(F.col("win_meetings") > 0)
     if semantics == ESTABLISHED:
         achieving = F.sum(F.when(F.col("achieved"), F.col("win_meetings")).otherwise(F.lit(0)))
     else:

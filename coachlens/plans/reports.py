@@ -23,7 +23,7 @@ from coachlens.plans import meetings as mt
 from coachlens.plans import outcomes as oc
 from coachlens.plans import rosters as rs
 from coachlens.operators.joins import DEFAULT_HOT_ROWS
-from coachlens.operators.row_index import with_row_index
+from coachlens.operators.row_index import number_in_place, with_row_index
 from coachlens.sources.exports import read_export
 from coachlens.sources.sinks import dated_path, snapshot, write_bundle, write_csv, write_dated
 
@@ -74,28 +74,29 @@ def coach_report_files(meetings: DataFrame, customers: DataFrame, coaches: DataF
     The files lie under ``{out_base}/coach_report_{as_of}/files``.  Meeting
     files lead with a row number under an empty header: ``raw`` and ``master``
     are numbered from 0 without gaps, ``cleaned`` rows keep their number from
-    ``raw`` and ``date_filtered`` rows theirs from ``master``.  Returns the
-    written rows by file name.
+    ``raw`` and ``date_filtered`` rows theirs from ``master``.  Meetings are
+    sorted and saved once, with their customers' mission flags, and all four
+    files are read from there in that order.  Returns the written rows by file
+    name.
     """
     base = dated_path(out_base, "coach_report", as_of)
-    stages = _service_delivery(meetings, customers, coaches, base, as_of, year_start, meetings_target,
-                               outcomes_target, days, hot_rows)
-    raw = snapshot(with_row_index(stages["eligible_meetings_raw"], ROW_NUMBER, ["id"]), base, "raw_numbered")
-    numbers = raw.select(F.col(ROW_NUMBER).alias("raw_number"), F.col("id").alias("raw_id"))
+    flagged = with_row_index(mt.eligible_with_flags(meetings, customers, coaches, hot_rows=hot_rows), ROW_NUMBER, ["id"])
+    clean = mt.clean_from_eligible(flagged, coaches, (ROW_NUMBER, *mt.FLAG_COLUMNS), in_place=True)
+    card = snapshot(mt.coach_scorecard(clean), base, "scorecard")
     outcomes = ["coach", *mt.OUTCOMES]
     unset = [F.lit(None).cast("boolean").alias(name) for name in labels.UNSET_FLAGS]
-    cleaned = stages["clean_meetings"].join(numbers, F.col("id") == F.col("raw_id")).select(
-        F.col("raw_number").alias(ROW_NUMBER), "id", "date_time_c", "customer_c", *outcomes, *unset)
-    master = snapshot(with_row_index(stages["mission_master"], ROW_NUMBER, ["id"]).select(
-        ROW_NUMBER, "customer_c", "id", "date_time_c", *outcomes, *mt.FLAG_COLUMNS), base, "master_numbered")
+    master = number_in_place(clean.drop(ROW_NUMBER), ROW_NUMBER).select(
+        ROW_NUMBER, "customer_c", "id", "date_time_c", *outcomes, *mt.FLAG_COLUMNS)
     files = {
-        "raw": raw, "cleaned": cleaned, "master": master,
-        "date_filtered": mt.trailing_master_rows(master, as_of, days),
-        "table1": stages["coach_scorecard"], "table2": stages["trailing_scorecard"], "table3": stages["pacing"],
+        "raw": flagged.drop(*mt.FLAG_COLUMNS),
+        "cleaned": clean.select(ROW_NUMBER, "id", "date_time_c", "customer_c", *outcomes, *unset),
+        "master": master, "date_filtered": mt.trailing_master_rows(master, as_of, days), "table1": card,
+        "table2": snapshot(mt.trailing_scorecard(clean, as_of, days), base, "trailing_scorecard"),
+        "table3": mt.pacing(card, as_of, year_start, meetings_target, outcomes_target),
     }
     names = labels.SERVICE_DELIVERY | {ROW_NUMBER: ""}
     for name, rows in files.items():
-        ordered = rows.orderBy(ROW_NUMBER if ROW_NUMBER in rows.columns else "coach")
+        ordered = rows if ROW_NUMBER in rows.columns else rows.orderBy("coach")
         files[name] = rows.toDF(*[names.get(c, c) for c in rows.columns])
         write_csv(ordered.toDF(*files[name].columns), f"{base}/files/{name}")
     return files

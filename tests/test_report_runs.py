@@ -13,6 +13,7 @@ from coachlens.plans import meetings as mt
 from coachlens.plans import outcomes as oc
 from coachlens.plans import reports
 from coachlens.sources import latest_version, load_table, snapshot, write_csv
+from tests.builders import ROSTER_ROWS, coaches, table
 from tests.compare import spark_rows
 from tests.conftest import data_root
 
@@ -121,6 +122,43 @@ def test_coach_report_files(spark, scratch_dir):
     assert recent and set(recent) < set(master)
 
 
+def test_coach_report_files_read_meetings_that_were_sorted_once(spark, scratch_dir):
+    """Every meeting file follows from one saved table without moving meetings again.  The rows are made up."""
+    day = dt.datetime(2019, 6, 1)
+    meetings = table(spark, "crm_meetings", [
+        {"id": f"M{i * 37 % 100:03}", "date_time_c": day + dt.timedelta(days=i % 40), "createddate": day,
+         "customer_c": f"C{0 if i % 3 else i % 11}", "coach_met_with_c": f"K{i % 5}", "status_c": "Attended",
+         "type_c": "Light-touch" if i % 4 else "In-person", "debt_outcomes_c": float(i in (1, 42)),
+         "banking_outcome_c": i in (5, 75)} for i in range(100)])
+    customers = table(spark, "crm_customers", [
+        {"id": f"C{i}", "fake_customer_c": i == 4} for i in range(10)])
+    staff, p = coaches(spark, ROSTER_ROWS), jobs.DEFAULTS
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        files = reports.coach_report_files(meetings, customers, staff, scratch_dir, p.as_of, p.year_start, hot_rows=20)
+        for name in ("raw", "cleaned", "master", "date_filtered"):
+            plan = files[name]._jdf.queryExecution().executedPlan().toString()
+            assert "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan, name
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    clean = mt.clean_meetings(meetings, customers, staff)
+    master = mt.mission_master(clean)
+    assert {r.achieved for r in master.collect()} == {True, False}
+    numbers = {r.id: i for i, r in enumerate(mt.eligible_meetings(meetings, customers).orderBy("id").collect())}
+    want = {"raw": [(i, name) for name, i in numbers.items()],
+            "cleaned": [(numbers[r.id], r.id) for r in clean.orderBy("id").collect()],
+            "master": [(i, r.customer_c, r.id, *r[4:]) for i, r in enumerate(
+                master.select("id", "date_time_c", "customer_c", "coach", *mt.FLAG_COLUMNS).orderBy("id").collect())]}
+    assert [tuple(r[:2]) for r in files["raw"].collect()] == want["raw"]
+    assert [tuple(r[:2]) for r in files["cleaned"].collect()] == want["cleaned"]
+    assert [(*r[:3], *r[-3:]) for r in files["master"].collect()] == want["master"]
+    base = os.path.join(scratch_dir, f"coach_report_{p.as_of}", "files")
+    assert [int(r.split(",")[0]) for r in _header_and_rows(os.path.join(base, "cleaned"))[1]] == [n for n, _ in want["cleaned"]]
+    assert spark_rows(files["table1"].toDF(*mt.SCORECARD_COLUMNS)) == spark_rows(mt.coach_scorecard(clean))
+    assert spark_rows(files["table2"].toDF(*mt.SCORECARD_COLUMNS)) == spark_rows(mt.trailing_scorecard(clean, p.as_of))
+
+
 def test_reports_from_wide_exports(spark, scratch_dir):
     """Exports with more columns, in another order, give the rows that the tables give."""
     folder = os.path.join(data_root(), FOLDER)
