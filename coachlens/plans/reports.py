@@ -2,7 +2,8 @@
 
 Each run takes its run date and parameters explicitly (the date is fixed
 once per run, never read from the clock) and replaces the report files of an
-earlier run for the same date.  Intermediate stages are saved as new versions
+earlier run for the same date.  CSV files with more rows than a spreadsheet
+program opens are gzipped.  Intermediate stages are saved as new versions
 of Parquet snapshots and later stages continue from the saved copy, which keeps
 an audit trail, cuts the lineage a lost executor would have to replay, and
 leaves the tables that an earlier run returned readable.
@@ -98,7 +99,7 @@ def coach_report_files(meetings: DataFrame, customers: DataFrame, coaches: DataF
     for name, rows in files.items():
         ordered = rows if ROW_NUMBER in rows.columns else rows.orderBy("coach")
         files[name] = rows.toDF(*[names.get(c, c) for c in rows.columns])
-        write_csv(ordered.toDF(*files[name].columns), f"{base}/files/{name}")
+        write_csv(ordered.toDF(*files[name].columns), f"{base}/files/{name}", saved=ROW_NUMBER in rows.columns)
     return files
 
 
@@ -133,7 +134,7 @@ def export_reports(spark: SparkSession, touchpoints: str, outcomes: str, cash_va
         since, hot_rows=hot_rows), dated_path(out_base, "clinic_outcomes_table", as_of), "rows")
     sheets = {"all_outcomes": labelled(merged, labels.CLINIC_OUTCOMES),
               "01_outcomes": labelled(oc.outcome_flags(merged), labels.CLINIC_OUTCOMES)}
-    write_bundle(sheets, dated_path(out_base, "clinic_outcomes_files", as_of), "csv")
+    write_bundle(sheets, dated_path(out_base, "clinic_outcomes_files", as_of), "csv", saved=True)
     return {"credit_pulls": labelled(pulls, labels.CREDIT_PULLS)} | sheets
 
 
@@ -165,7 +166,7 @@ def all_reports(spark: SparkSession, exports: str, meetings: DataFrame, customer
         rows = snapshot(roster(customers, coaches, coach_id), f"{folder}/tables", name)
         headers = labels.CREDIT_ROSTERS | {ROW_NUMBER: ""}
         files[name] = rows.toDF(*[headers.get(c, c) for c in rows.columns])
-        write_csv(rows.orderBy(ROW_NUMBER).toDF(*files[name].columns), f"{folder}/files/{name}")
+        write_csv(rows.orderBy(ROW_NUMBER).toDF(*files[name].columns), f"{folder}/files/{name}", saved=True)
     return files
 
 
@@ -182,7 +183,8 @@ def clinic_outcomes_report(outcome_sheet: DataFrame, cash_value_sheet: DataFrame
     merged = snapshot(oc.all_outcomes(outcome_sheet, cash_value_sheet, since, until, hot_rows=hot_rows),
                       dated_path(out_base, "clinic_outcomes_table", as_of), "rows")
     flags = oc.outcome_flags(merged)
-    write_bundle({"all_outcomes": merged, "01_outcomes": flags}, dated_path(out_base, "clinic_outcomes", as_of), fmt)
+    write_bundle({"all_outcomes": merged, "01_outcomes": flags}, dated_path(out_base, "clinic_outcomes", as_of), fmt,
+                 saved=True)
     return flags
 
 
@@ -201,7 +203,7 @@ def credit_pull_report(touchpoints: DataFrame, coaches: DataFrame, out_base: str
     pulls = snapshot(cp.credit_pull_recency(touchpoints, coaches, as_of, hot_rows),
                      dated_path(out_base, "credit_pulls_table", as_of), "rows")
     write_dated(labelled(pulls, labels.CREDIT_PULLS if headers else None), out_base,
-                "credit_pulls", as_of)
+                "credit_pulls", as_of, saved=True)
     return pulls
 
 

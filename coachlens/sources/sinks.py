@@ -30,14 +30,22 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
+#: Rows that spreadsheet programs open, the header included.
+SPREADSHEET_ROWS = 1_048_576
+
+
+def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None, saved: bool = False) -> None:
     """Write CSV with a header, replacing earlier output.
 
     With ``order_by`` the rows are range-partitioned and sorted, so the part
-    files read in name order give the sorted report.
+    files read in name order give the sorted report.  ``saved`` says that the
+    rows come from a saved table and are cheap to count: with more rows than
+    a spreadsheet program opens, the part files are gzipped, which programs
+    that read CSV undo by themselves.
     """
     out = df.orderBy(*order_by) if order_by else df
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    packed = {"compression": "gzip"} if saved and df.count() >= SPREADSHEET_ROWS else {}
+    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS, **packed).csv(path)
 
 
 def write_csv_indexed(df: DataFrame, path: str, order_by: list[str],
@@ -59,10 +67,10 @@ def dated_path(base: str, name: str, as_of: dt.date | str) -> str:
 
 
 def write_dated(df: DataFrame, base: str, name: str, as_of: dt.date | str,
-                order_by: list[str] | None = None) -> str:
+                order_by: list[str] | None = None, saved: bool = False) -> str:
     """Write CSV to ``{base}/{name}_{as_of}``, replacing that day's earlier output."""
     path = dated_path(base, name, as_of)
-    write_csv(df, path, order_by)
+    write_csv(df, path, order_by, saved)
     return path
 
 
@@ -100,11 +108,13 @@ def latest_version(spark: SparkSession, base: str, stage: str) -> tuple[DataFram
     return (spark.read.parquet(f"{path}/{newest.version}"), newest) if newest else None
 
 
-def write_bundle(frames: dict[str, DataFrame], path: str, fmt: str = "parquet") -> None:
-    """Write several named tables as one report: one dataset per name under ``path``."""
+def write_bundle(frames: dict[str, DataFrame], path: str, fmt: str = "parquet", saved: bool = False) -> None:
+    """Write several named tables as one report: one dataset per name under ``path``.
+
+    ``saved`` is for CSV and as in :func:`write_csv`.
+    """
     for name, frame in frames.items():
-        writer = frame.write.mode("overwrite")
         if fmt == "csv":
-            writer.options(**CSV_WRITE_OPTIONS).csv(f"{path.rstrip('/')}/{name}")
+            write_csv(frame, f"{path.rstrip('/')}/{name}", saved=saved)
         else:
-            writer.format(fmt).save(f"{path.rstrip('/')}/{name}")
+            frame.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/{name}")

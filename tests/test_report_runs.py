@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import gzip
 import os
 
 import pytest
@@ -13,6 +14,7 @@ from coachlens.plans import meetings as mt
 from coachlens.plans import outcomes as oc
 from coachlens.plans import reports
 from coachlens.sources import latest_version, load_table, snapshot, write_csv
+from coachlens.sources.exports import CSV_READ_OPTIONS
 from tests.builders import ROSTER_ROWS, coaches, table
 from tests.compare import spark_rows
 from tests.conftest import data_root
@@ -223,3 +225,41 @@ def test_every_report_from_one_command(spark, scratch_dir):
         ",name,primary_coach_c,credit_score_baseline_meeting_date_c,credit_baseline_amount_c,"
         "credit_active_meeting_amount_c,credit_score_change_c")
     assert [int(r.split(",")[0]) for r in rows] == list(range(jobs.credit_baseline_roster(spark, folder).count()))
+
+
+def test_sheets_that_no_spreadsheet_opens_are_gzipped(spark, scratch_dir, monkeypatch):
+    """All pairs of rows without a subject id are written, in little space.  The rows are made up."""
+    day, n = dt.datetime(2019, 3, 1), 150
+    left = table(spark, "outcome_sheet", [
+        {"customer_name": f"Person {i}", "coach_met_with": "A, Coach", "most_recent_meeting_date": day,
+         "tax_outcome_date": day + dt.timedelta(days=i), "total_meetings": i} for i in range(n)])
+    right = table(spark, "cash_value_sheet", [
+        {"date_taken": day, "banking_binary": 1, "banking_outcome_date": day + dt.timedelta(days=i)} for i in range(n)])
+    since, size = dt.date(2019, 1, 1), {}
+    for limit, ending in ((n * n, ".csv.gz"), (n * n + 1, ".csv")):
+        monkeypatch.setattr("coachlens.sources.sinks.SPREADSHEET_ROWS", limit)
+        reports.clinic_outcomes_report(left, right, scratch_dir, since, since, fmt="csv")
+        for name, want in (("all_outcomes", oc.all_outcomes(left, right, since)),
+                           ("01_outcomes", oc.outcome_flags(oc.all_outcomes(left, right, since)))):
+            path = os.path.join(scratch_dir, f"clinic_outcomes_{since}", name)
+            parts = glob.glob(os.path.join(path, "part-*"))
+            assert parts and all(p.endswith(ending) for p in parts)
+            size[name, ending] = sum(map(os.path.getsize, parts))
+            read = spark.read.options(**CSV_READ_OPTIONS).schema(want.schema).csv(path)
+            assert read.count() == n * n and spark_rows(read) == spark_rows(want)
+    for name in ("all_outcomes", "01_outcomes"):
+        assert size[name, ".csv.gz"] * 10 < size[name, ".csv"]
+
+
+def test_gzipped_meeting_files_keep_their_numbers(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("coachlens.sources.sinks.SPREADSHEET_ROWS", 100)
+    folder, p = os.path.join(data_root(), FOLDER), jobs.DEFAULTS
+    jobs.coach_report_files(spark, folder, out_base=scratch_dir)
+    base = os.path.join(scratch_dir, f"coach_report_{p.as_of}", "files")
+    for name, job in (("raw", jobs.eligible_meetings_raw), ("master", jobs.mission_master)):
+        lines = []
+        for part in sorted(glob.glob(os.path.join(base, name, "part-*.csv.gz"))):
+            with gzip.open(part, "rt") as fh:
+                lines += fh.read().splitlines()[1:]
+        assert [int(line.split(",")[0]) for line in lines] == list(range(job(spark, folder).count()))
+    assert glob.glob(os.path.join(base, "table1", "part-*.csv"))
